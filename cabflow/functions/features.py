@@ -45,3 +45,22 @@ def rounded_mean_of_seconds_as_minutes(total_seconds: Column, n: Column, places:
     quotient = F.when(count > 0, F.call_function("div", numerator, denominator))
     signed = F.when(s < 0, -quotient).otherwise(quotient)
     return signed.cast("double") / F.lit(float(scale))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wallclock_to_instant(c: Column | str) -> Column:
+    """A TIMESTAMP_NTZ wall-clock reading as a TIMESTAMP, read as if in UTC.
+
+    The mapping involves no time zone, so it keeps order and differences
+    exactly (the hour a spring clock change skips stays distinct). Streaming
+    watermarks need such an instant-typed event time.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(c))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_wallclock(c: Column | str) -> Column:
+    """Inverse of :func:`wallclock_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

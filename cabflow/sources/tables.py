@@ -217,3 +217,33 @@ def require_source_schemas(trips: DataFrame, weather: DataFrame) -> None:
     if bad:
         detail = ", ".join(f"{s}.{c} is {t or 'missing'}" for s, c, t, _ in bad)
         raise SchemaMismatchError(f"sources do not fit the job: {detail}")
+
+
+# Reference SQL (DuckDB) over views named after the sources.
+SOURCE_INGEST_SQL = """
+SELECT 'trips' AS source, (SELECT CAST(count(*) AS BIGINT) FROM taxi_trips) AS row_count,
+       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'taxi_trips')
+         AS column_count
+UNION ALL
+SELECT 'weather', (SELECT CAST(count(*) AS BIGINT) FROM weather_daily),
+       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'weather_daily')
+UNION ALL
+SELECT 'zones', (SELECT CAST(count(*) AS BIGINT) FROM taxi_zones),
+       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'taxi_zones')
+"""
+
+SOURCE_SCHEMA_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{source}' AS source, '{name}' AS column_name,
+       (SELECT CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                              WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                              ELSE lower(data_type) END
+        FROM information_schema.columns
+        WHERE table_name = '{source}' AND column_name = '{name}') AS found_type,
+       coalesce((SELECT CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                                       WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                                       ELSE lower(data_type) END
+                 FROM information_schema.columns
+                 WHERE table_name = '{source}' AND column_name = '{name}') = '{wanted}', false) AS ok"""
+    for source, required in REQUIRED_COLUMNS.items()
+    for name, wanted in required.items()
+)

@@ -1,0 +1,63 @@
+"""An exactly-once upsert sink for streaming aggregations, on plain Parquet.
+
+A streaming aggregation in ``update`` mode emits, per micro-batch, the new
+values of the groups that batch changed. Each batch is written to its own
+``batch_id=N`` folder with a dynamic partition overwrite, so a batch replayed
+after a failure replaces its own earlier attempt instead of adding to it.
+Readers take, per key, the row of the highest batch: the current value.
+
+Spark's state store (checkpointed with the query) holds one row per group,
+not per record, and the log grows by at most the changed groups per batch.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
+
+BATCH_COLUMN = "batch_id"
+
+
+def log_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows under ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(path)
+        )
+
+    return write
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Current value per key: the row written by the highest batch."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        log = spark.read.schema(full).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, in as many batches as it takes, then stop.
+
+    The checkpoint records source offsets and state, so a later run resumes
+    where this one stopped, and a run killed midway replays only the
+    unfinished batch.
+    """
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
