@@ -23,9 +23,21 @@ def keyed_bucket(salt: str, key: Column | str, low: int, high: int) -> Column:
     return (F.lit(low) + F.pmod(h, F.lit(high - low + 1))).cast("int")
 
 
+def wallclock_seconds(c: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ reading, zone-free.
+
+    Built from the calendar date and the clock fields, so no session time
+    zone ever enters: on a spring-forward day, 01:50 to 03:10 is 80 minutes
+    of wall clock whatever ``spark.sql.session.timeZone`` says.
+    """
+    c = _col(c)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60) + F.second(c)
+
+
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
     """Signed whole seconds from ``start`` to ``end`` on the wall clock."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return wallclock_seconds(end) - wallclock_seconds(start)
 
 
 def rounded_mean_of_seconds_as_minutes(total_seconds: Column, n: Column, places: int = 4) -> Column:
@@ -57,10 +69,9 @@ def wallclock_to_instant(c: Column | str) -> Column:
     exactly (the hour a spring clock change skips stays distinct). Streaming
     watermarks need such an instant-typed event time.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(c))
-    return F.timestamp_micros(micros)
+    return F.timestamp_seconds(wallclock_seconds(c))
 
 
 def instant_to_wallclock(c: Column | str) -> Column:
     """Inverse of :func:`wallclock_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", F.unix_seconds(_col(c)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

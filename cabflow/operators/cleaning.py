@@ -84,8 +84,13 @@ def with_trip_features(trips: DataFrame, key: str = "trip_id") -> DataFrame:
 
 
 def clean_trips(trips: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Kept trips with their derived features, repeats included."""
-    return with_trip_features(trips.where(valid_trip()), key)
+    """Kept trips with their derived features, repeats included.
+
+    The keep-filter is written as a plain conjunction (a NULL comparison
+    fails a WHERE clause) so Parquet can skip row groups on min/max stats.
+    """
+    keep = (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0)
+    return with_trip_features(trips.where(keep), key)
 
 
 def reject_reason() -> Column:

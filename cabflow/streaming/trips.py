@@ -138,8 +138,11 @@ def streaming_late_trip_watermark(
     """Hourly pickup counts that drop trips arriving more than ``delay``
     behind the latest pickup seen.
 
-    The watermark also lets Spark evict the state of closed windows, so the
-    state stays bounded however long the stream runs.
+    The watermark is the latest pickup seen minus ``delay``. As in any
+    Spark stateful query, a micro-batch drops records older than the
+    watermark reached by the batches before it, and the watermark also lets
+    Spark evict the state of closed windows, so the state stays bounded
+    however long the stream runs.
     """
     loc = _location(spark, "streaming_late_trip_watermark", source, output)
     trips = clean_trips(read_trip_stream(spark, source, file_glob, max_files_per_trigger))

@@ -90,3 +90,18 @@ def test_wallclock_instant_round_trip(spark):
     t = parse_wallclock_timestamp("v")
     out = df.select(t.alias("t"), instant_to_wallclock(wallclock_to_instant(t)).alias("u")).collect()
     assert all(r.t == r.u for r in out)
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame([("2016-03-13 01:50:00", "2016-03-13 03:10:00")], "a string, b string")
+    expr = duration_seconds(parse_wallclock_timestamp("a"), parse_wallclock_timestamp("b")) / 60.0
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(expr.alias("m")).first().m == 80.0
+            t = parse_wallclock_timestamp("a")
+            back = df.select(t.alias("t"), instant_to_wallclock(wallclock_to_instant(t)).alias("u")).first()
+            assert back.t == back.u
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
