@@ -1,9 +1,11 @@
 """Approximate statistics of kept trips: quantiles and distinct counts.
 
 Both use Spark's mergeable sketches (Greenwald-Khanna quantile summaries for
-``percentile_approx``, HyperLogLog++ for ``approx_count_distinct``). Every
+``percentile_approx``, Apache DataSketches HLL for ``hll_sketch_agg``). Every
 task builds one small sketch per group and only sketches are shuffled, so a
-group holding a third of all trips costs no more memory than any other.
+group holding a third of all trips costs no more memory than any other. The
+HLL sketch keeps an exact list of hashed ids while a group is small, so small
+dates are counted exactly, and switches to registers as the group grows.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 # n / QUANTILE_ACCURACY of the requested one.
 QUANTILE_ACCURACY = 10_000
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+# log2 of the number of HLL registers: 2^14 gives about 0.8% relative
+# standard error on large groups.
+DISTINCT_LG_K = 14
 
 
 def _quantiles(df: DataFrame, key: str, value: str, prefix: str, accuracy: int) -> DataFrame:
@@ -45,15 +48,16 @@ def hourly_duration_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURAC
     return _quantiles(timed, "pickup_hour", "trip_duration_min", "duration", accuracy)
 
 
-def daily_distinct_trips(trips: DataFrame, rsd: float = DISTINCT_RSD, key: str = "trip_id") -> DataFrame:
+def daily_distinct_trips(trips: DataFrame, lg_k: int = DISTINCT_LG_K, key: str = "trip_id") -> DataFrame:
     """Kept rows and an estimate of distinct trip ids per pickup date.
 
     The estimate is capped by the exact row count, so it never exceeds it
     and a date with one trip reports exactly 1.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k))
     return (
         trips.where(F.col("pickup_date").isNotNull())
         .groupBy("pickup_date")
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, rsd).alias("_est"))
+        .agg(F.count(F.lit(1)).alias("rows"), estimate.alias("_est"))
         .select("pickup_date", "rows", F.least(F.col("_est"), F.col("rows")).alias("distinct_trips"))
     )

@@ -90,16 +90,8 @@ def _counts(df: DataFrame) -> tuple[int, int]:
     return int(row["record_count"]), int(row["partition_count"])
 
 
-def _summarize(trips_raw: DataFrame, weather_raw: DataFrame, metrics: RunMetrics) -> DataFrame:
-    read = Observation("trips_read")
-    kept_obs = Observation("trips_kept")
-    trips = trips_raw.observe(read, F.count(F.lit(1)).alias("rows"))
-    kept = clean_trips(trips).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
-    summary = _materialize(daily_summary(kept, clean_weather(weather_raw)))
-    metrics.rows_read = int(read.get.get("rows", 0) or 0)
-    metrics.rows_kept = int(kept_obs.get.get("rows", 0) or 0)
-    metrics.rows_joined = int(summary.agg(F.coalesce(F.sum("total_trips"), F.lit(0))).first()[0])
-    return summary
+def _observed(obs: Observation) -> int:
+    return int(obs.get.get("rows", 0) or 0)
 
 
 def _verify(spark: SparkSession, path: str, rows: int, partitions: int, metrics: RunMetrics) -> DataFrame:
@@ -113,6 +105,14 @@ def _verify(spark: SparkSession, path: str, rows: int, partitions: int, metrics:
     return back
 
 
+def _observed_summary(trips_raw: DataFrame, weather_raw: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+    read = Observation("trips_read")
+    kept = Observation("trips_kept")
+    trips = trips_raw.observe(read, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_trips(trips).observe(kept, F.count(F.lit(1)).alias("rows"))
+    return daily_summary(cleaned, clean_weather(weather_raw)), read, kept
+
+
 def run_trip_weather_etl(
     spark: SparkSession,
     trips_raw: DataFrame,
@@ -128,8 +128,10 @@ def run_trip_weather_etl(
     """
     require_source_schemas(trips_raw, weather_raw)
     metrics = RunMetrics()
-    summary = _summarize(trips_raw, weather_raw, metrics)
-    return publish_summary(spark, summary, output, metrics), metrics
+    summary, read, kept = _observed_summary(trips_raw, weather_raw)
+    back = publish_summary(spark, summary, output, metrics)
+    metrics.rows_read, metrics.rows_kept = _observed(read), _observed(kept)
+    return back, metrics
 
 
 def publish_summary(
@@ -140,14 +142,19 @@ def publish_summary(
 ) -> DataFrame:
     """Write a daily summary to ``output``, replacing everything there, and verify it.
 
-    NULL dates land in the default partition and read back as NULL; NaN stays
-    NaN; an empty summary leaves a location that reads back as zero rows with
-    the summary's schema. Returns the rows read back.
+    The summary is computed once and checkpointed; its row, partition and
+    joined-trip counts come from one aggregation of that copy, and the write
+    reads the same copy. NULL dates land in the default partition and read
+    back as NULL; NaN stays NaN; an empty summary leaves a location that
+    reads back as zero rows with the summary's schema. Returns the rows read
+    back.
     """
     metrics = metrics if metrics is not None else RunMetrics()
-    summary = summary.select(*SUMMARY_COLUMNS)
-    rows, partitions = _counts(summary)
-    metrics.rows_written = write_partitioned(summary, output, replace="all")
+    summary = _materialize(summary.select(*SUMMARY_COLUMNS))
+    stats = load_counts(summary, extra={"joined": F.coalesce(F.sum("total_trips"), F.lit(0))}).first()
+    rows, partitions = int(stats["record_count"]), int(stats["partition_count"])
+    metrics.rows_joined = int(stats["joined"])
+    metrics.rows_written = write_partitioned(summary, output, replace="all", spread="hash")
     metrics.partitions_written = partitions
     if metrics.rows_written != rows:
         raise LoadVerificationError(f"wrote {metrics.rows_written} rows, summary has {rows}")
@@ -180,15 +187,16 @@ def refresh_dates(
     """
     require_source_schemas(new_trips_raw, weather_raw)
     metrics = RunMetrics()
-    delivery = _summarize(new_trips_raw, weather_raw, metrics)
-    rows, _ = _counts(delivery)
+    summary, read, kept = _observed_summary(new_trips_raw, weather_raw)
+    delivery = _materialize(summary.select(*SUMMARY_COLUMNS))
+    rows, delivered_partitions = _counts(delivery)
     dates = delivery.select("pickup_date").distinct()
     existing = read_published(spark, output)
     others = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_anti")
     kept_rows, kept_partitions = _counts(others)
-    delivered_partitions = dates.count()
-    metrics.rows_written = write_partitioned(delivery, output, replace="dates")
+    metrics.rows_written = write_partitioned(delivery, output, replace="dates", spread="hash")
     metrics.partitions_written = delivered_partitions
+    metrics.rows_read, metrics.rows_kept = _observed(read), _observed(kept)
     metrics.extra["rows_kept_from_before"] = kept_rows
     return _verify(spark, output, kept_rows + rows, kept_partitions + delivered_partitions, metrics), metrics
 

@@ -1,11 +1,22 @@
 """The date-partitioned Parquet store the summary and cleaned trips go to.
 
 Writes use Hive-style folders (``pickup_date=2016-03-01``); a NULL date lands
-in Spark's default partition folder and reads back as NULL. Output is
-distributed with a ``rebalance`` on the partition column: adaptive execution
-then keeps one task per date where a date is small and splits a date that
-holds a large share of the rows, so one hot date never becomes one huge task
-or one huge file, and small dates do not scatter into many tiny files.
+in Spark's default partition folder and reads back as NULL.
+
+How rows reach the writers is chosen per write (``spread``):
+
+* ``local``: no shuffle. Each task sorts its rows by date and writes one file
+  per date it holds. Right for trip feeds, which arrive roughly in pickup
+  order, so each input split holds few dates: no trip data crosses the
+  network just to be written.
+* ``rebalance``: a shuffle on the date that adaptive execution balances: it
+  merges small dates into one task and splits a date holding a large share
+  of the rows across several, so no hot date becomes one huge task. Right
+  for input in no particular order, where ``local`` would scatter every date
+  over every task as tiny files.
+* ``hash``: one task per date (hash partitioning into a fixed number of
+  tasks), giving exactly one file per date in parallel. Only for outputs
+  bounded per date, such as the summary (at most one row per bus per date).
 """
 
 from __future__ import annotations
@@ -32,18 +43,31 @@ class LoadVerificationError(RuntimeError):
     """What was read back differs from what was written."""
 
 
+def _spread(df: DataFrame, partition_by: str, spread: str) -> DataFrame:
+    if spread == "local":
+        return df
+    if spread == "rebalance":
+        return df.hint("rebalance", partition_by)
+    if spread == "hash":
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(tasks, partition_by)
+    raise ValueError("spread must be 'local', 'rebalance' or 'hash'")
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: str = "pickup_date",
     replace: str = "all",
+    spread: str = "local",
 ) -> int:
     """Write ``df`` as Parquet partitioned by ``partition_by``; return rows written.
 
     ``replace="all"`` replaces everything at ``path`` (static overwrite, the
     partitions absent from ``df`` disappear too). ``replace="dates"`` replaces
     only the partitions ``df`` has rows for and keeps all others (dynamic
-    overwrite). ``replace="none"`` appends. The row count comes from an
+    overwrite). ``replace="none"`` appends. ``spread`` picks how rows reach
+    the writers (see the module notes). The row count comes from an
     observation on the write itself, so no extra pass over the data is made.
     """
     modes = {"all": ("overwrite", "static"), "dates": ("overwrite", "dynamic"), "none": ("append", "static")}
@@ -51,7 +75,7 @@ def write_partitioned(
         raise ValueError(f"replace must be one of {sorted(modes)}")
     save_mode, overwrite_mode = modes[replace]
     written = Observation(f"rows_written_{id(df)}")
-    out = df.hint("rebalance", partition_by).observe(written, F.count(F.lit(1)).alias("rows"))
+    out = _spread(df, partition_by, spread).observe(written, F.count(F.lit(1)).alias("rows"))
     (
         out.write.mode(save_mode)
         .option("partitionOverwriteMode", overwrite_mode)
@@ -87,18 +111,21 @@ def read_partitioned(
     return df
 
 
-def load_counts(df: DataFrame, date_column: str = "pickup_date") -> DataFrame:
+def load_counts(df: DataFrame, date_column: str = "pickup_date", extra: dict | None = None) -> DataFrame:
     """One row: stored rows and distinct partition values, NULL counted once.
 
     ``count(DISTINCT ...)`` skips NULL, so a NULL-date partition is added back
-    through a flag. Both are 0 for an empty store.
+    through a flag. Both are 0 for an empty store. ``extra`` adds more
+    aggregates, by name, to the same pass.
     """
     c = F.col(date_column)
+    more = [e.alias(n) for n, e in (extra or {}).items()]
     return df.agg(
         F.count(F.lit(1)).alias("record_count"),
         (
             F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
         ).cast("bigint").alias("partition_count"),
+        *more,
     )
 
 
