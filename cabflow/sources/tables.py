@@ -122,14 +122,34 @@ def _snake(name: str) -> str:
     return "_".join(name.strip().lower().split())
 
 
-def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
+def _csv_reader(spark: SparkSession, null_value: str | None, multiline: bool):
+    # Values are kept exactly as written: no whitespace trimming. Quoted
+    # values spanning lines need ``multiline``, which makes each file one
+    # unsplittable task, so it is off unless asked for.
+    reader = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader
+
+
+def read_trips_csv(
+    spark: SparkSession, path: str, null_value: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Trip records from CSV with a header; numbers converted by column name.
 
     Every column is read as text first (no inference pass over the data),
     then the known numeric columns are converted with ``try_cast`` so a bad
     value becomes NULL instead of failing the scan. Unknown columns stay text.
+    ``null_value`` names the text that stands for NULL, if not an empty field;
+    ``multiline`` allows quoted values that span lines.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = _csv_reader(spark, null_value, multiline).csv(path)
     cols = []
     for c in raw.columns:
         name = _snake(c)
@@ -139,12 +159,14 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(cols)
 
 
-def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_weather_csv(
+    spark: SparkSession, path: str, null_value: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Daily weather from CSV with a header, all text, names in snake_case.
 
     Headers such as ``snow fall`` become ``snow_fall``.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = _csv_reader(spark, null_value, multiline).csv(path)
     return raw.select([F.col(f"`{c}`").alias(_snake(c)) for c in raw.columns])
 
 
