@@ -201,13 +201,17 @@ def refresh_dates(
     return _verify(spark, output, kept_rows + rows, kept_partitions + delivered_partitions, metrics), metrics
 
 
-def publish_cleaned_trips(spark: SparkSession, trips_raw: DataFrame, output: str) -> tuple[DataFrame, int]:
+def publish_cleaned_trips(
+    spark: SparkSession, trips_raw: DataFrame, output: str, spread: str = "local"
+) -> tuple[DataFrame, int]:
     """Publish kept trips partitioned by pickup date, replacing ``output``.
 
-    Returns the table read back and the number of rows written; fails if the
-    count read back differs.
+    ``spread="local"`` (the default) writes without a shuffle, which suits a
+    feed that arrives roughly in pickup order; use ``"rebalance"`` for input
+    in no date order. Returns the table read back and the number of rows
+    written; fails if the count read back differs.
     """
-    written = write_partitioned(clean_trips(trips_raw), output, replace="all")
+    written = write_partitioned(clean_trips(trips_raw), output, replace="all", spread=spread)
     if not success_marker_exists(spark, output):
         raise LoadVerificationError(f"no completed write at {output}")
     schema = clean_trips(trips_raw).schema
@@ -219,9 +223,14 @@ def publish_cleaned_trips(spark: SparkSession, trips_raw: DataFrame, output: str
 
 
 def quarantine_rejects(spark: SparkSession, rejects: DataFrame, output: str) -> DataFrame:
-    """Write dropped trips with their reasons to ``output`` and read them back."""
+    """Write dropped trips with their reasons to ``output`` and read them back.
+
+    Rejected rows are few and scattered over every input split, so they are
+    rebalanced into a handful of reasonably sized files before writing.
+    """
     written = Observation("rejects_written")
-    rejects.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(output)
+    out = rejects.hint("rebalance").observe(written, F.count(F.lit(1)).alias("rows"))
+    out.write.mode("overwrite").parquet(output)
     back = spark.read.schema(rejects.schema).parquet(output)
     n = int(written.get.get("rows", 0) or 0)
     if back.count() != n:

@@ -130,3 +130,16 @@ def test_cleaned_trips_publish_round_trip(spark, odd, scratch):
     assert back.columns == kept.columns
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in kept.collect()])
     assert math.isfinite(written)
+
+
+def test_command_line_publishes_and_prints_metrics(spark, sf001, scratch, capsys):
+    from cabflow.cli import main
+
+    out = f"{scratch}/summary"
+    assert main(["etl", "--trips", f"{sf001}/taxi_trips.parquet", "--weather", f"{sf001}/weather_daily.parquet",
+                 "--output", out]) == 0
+    import json
+
+    metrics = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert metrics["rows_written"] == metrics["rows_read_back"] == read_published(spark, out).count()
+    assert metrics["rows_read"] == spark.read.parquet(f"{sf001}/taxi_trips.parquet").count()
