@@ -5,7 +5,8 @@ aggregation of :func:`cabflow.operators.reports.daily_weather_demand`. The
 models then train on that per-date table: the line fit is a single
 aggregation (Spark's ``regr_*`` functions), the forecast uses MLlib's
 ``LinearRegression``, whose normal-equation solver also aggregates across
-partitions.
+partitions. The forecast checkpoints the per-date table first, so its
+several passes never re-read the trips.
 """
 
 from __future__ import annotations
@@ -90,8 +91,13 @@ def daily_demand_forecast(
     actual trips (NULL where unknown), the model's trips, and a role of
     ``train``, ``holdout`` or ``forecast``.
     """
-    known = daily.where(_valid("precipitation") & _valid("snow_fall") & _valid("snow_depth")).select(
-        "pickup_date", F.col("trips").cast("double").alias("trips"), *WEATHER_FEATURES
+    # One row per date: small whatever the trip volume. Checkpointing it to
+    # the shared checkpoint folder means the trip table is scanned once,
+    # not once for every pass the model fit and scoring make.
+    known = (
+        daily.where(_valid("precipitation") & _valid("snow_fall") & _valid("snow_depth"))
+        .select("pickup_date", F.col("trips").cast("double").alias("trips"), *WEATHER_FEATURES)
+        .checkpoint(eager=True)
     )
     ordered = known.select("pickup_date").orderBy(F.desc("pickup_date"))
     held = ordered.limit(holdout) if holdout > 0 else ordered.limit(0)
