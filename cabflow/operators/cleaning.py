@@ -118,7 +118,7 @@ def clean_weather(weather: DataFrame, invalid_as_null: bool = False) -> DataFram
     return df.select(*CLEAN_WEATHER_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the cleaned, kept trips over a raw ``taxi_trips``
+# Equivalent SQL (DuckDB) for the cleaned, kept trips over a raw ``taxi_trips``
 # view: same columns, order and values as :func:`clean_trips`.
 CLEANED_TRIPS_SQL = """
 SELECT trip_id, vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime,
@@ -146,7 +146,7 @@ FROM (
 WHERE trip_distance > 0 AND fare_amount > 0
 """
 
-# Reference SQL (DuckDB) for the cleaned weather over a raw ``weather_daily`` view.
+# Equivalent SQL (DuckDB) for the cleaned weather over a raw ``weather_daily`` view.
 CLEANED_WEATHER_SQL = """
 SELECT CASE WHEN regexp_full_match(date, '(0?[1-9]|1[0-2])-(0?[1-9]|[12][0-9]|3[01])-[0-9]{4}')
             THEN CAST(try_strptime(date, '%m-%d-%Y') AS DATE) END AS date,
@@ -160,7 +160,7 @@ SELECT CASE WHEN regexp_full_match(date, '(0?[1-9]|1[0-2])-(0?[1-9]|[12][0-9]|3[
 FROM weather_daily
 """
 
-# Reference SQL (DuckDB) for the quarantined trips over a raw ``taxi_trips`` view.
+# Equivalent SQL (DuckDB) for the quarantined trips over a raw ``taxi_trips`` view.
 REJECTED_TRIPS_SQL = """
 SELECT trip_id, tpep_pickup_datetime, trip_distance, fare_amount, total_amount,
        CASE WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'distance' ELSE 'fare' END AS reason

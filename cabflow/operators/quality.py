@@ -155,7 +155,7 @@ def duplicate_trip_records(trips_raw: DataFrame, key: str = "trip_id") -> DataFr
     )
 
 
-# Reference SQL (DuckDB) for the quality checks over raw views.
+# Equivalent SQL (DuckDB) for the quality checks over raw views.
 TRIP_QUALITY_METRICS_SQL = f"""
 WITH parsed AS (
   SELECT *,

@@ -131,7 +131,7 @@ def zone_daily_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for each report, over raw ``taxi_trips``,
+# Equivalent SQL (DuckDB) for each report, over raw ``taxi_trips``,
 # ``weather_daily`` and ``taxi_zones`` views.
 DAILY_REVENUE_SQL = f"""
 WITH summary AS ({DAILY_SUMMARY_SQL})

@@ -94,7 +94,7 @@ def daily_summary(trips: DataFrame, weather: DataFrame) -> DataFrame:
     return finish_summary(trip_partials(trips, SUMMARY_KEYS), weather_dates)
 
 
-# Reference SQL (DuckDB): the trip-level left join of kept trips to cleaned weather.
+# Equivalent SQL (DuckDB): the trip-level left join of kept trips to cleaned weather.
 TRIPS_WITH_WEATHER_SQL = f"""
 WITH trips AS ({CLEANED_TRIPS_SQL}),
      weather AS ({CLEANED_WEATHER_SQL})
@@ -104,7 +104,7 @@ SELECT trips.*, weather.date AS weather_date, weather.maximum_temperature,
 FROM trips LEFT JOIN weather ON trips.pickup_date = weather.date
 """
 
-# Reference SQL (DuckDB): the summary computed literally, by aggregating the
+# Equivalent SQL (DuckDB): the summary computed literally, by aggregating the
 # trip-level join row by row.
 DAILY_SUMMARY_SQL = f"""
 WITH joined AS ({TRIPS_WITH_WEATHER_SQL}),

@@ -241,7 +241,7 @@ def require_source_schemas(trips: DataFrame, weather: DataFrame) -> None:
         raise SchemaMismatchError(f"sources do not fit the job: {detail}")
 
 
-# Reference SQL (DuckDB) over views named after the sources.
+# Equivalent SQL (DuckDB) over views named after the sources.
 SOURCE_INGEST_SQL = """
 SELECT 'trips' AS source, (SELECT CAST(count(*) AS BIGINT) FROM taxi_trips) AS row_count,
        (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'taxi_trips')

@@ -184,7 +184,7 @@ def streaming_partitioned_sink(
     return spark.read.schema(trips.schema).parquet(f"{loc}/trips").select(*CLEAN_TRIP_COLUMNS)
 
 
-# Reference SQL (DuckDB): kept trips per whole wall-clock pickup hour.
+# Equivalent SQL (DuckDB): kept trips per whole wall-clock pickup hour.
 HOURLY_PICKUPS_SQL = f"""
 WITH trips AS ({CLEANED_TRIPS_SQL})
 SELECT date_trunc('hour', pickup_datetime) AS window_start, CAST(count(*) AS BIGINT) AS trips

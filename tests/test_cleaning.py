@@ -67,17 +67,17 @@ def _compare(spark, folder, df, sql):
     assert_same_rows([tuple(r) for r in df.collect()], duck(folder).sql(sql).fetchall())
 
 
-def test_cleaned_trips_match_reference_sql(spark, sf001, odd):
+def test_cleaned_trips_match_equivalent_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         _compare(spark, folder, clean_trips(read_trips(spark, folder)), CLEANED_TRIPS_SQL)
 
 
-def test_cleaned_weather_match_reference_sql(spark, sf001, odd):
+def test_cleaned_weather_match_equivalent_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         _compare(spark, folder, clean_weather(read_weather(spark, folder)), CLEANED_WEATHER_SQL)
 
 
-def test_rejects_match_reference_sql_and_partition_the_input(spark, odd):
+def test_rejects_match_equivalent_sql_and_partition_the_input(spark, odd):
     raw = read_trips(spark, odd)
     _compare(spark, odd, rejected_trips(raw), REJECTED_TRIPS_SQL)
     assert rejected_trips(raw).count() + clean_trips(raw).count() == raw.count()

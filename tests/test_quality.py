@@ -1,4 +1,4 @@
-"""Data-quality checks against reference SQL and hand-made rows."""
+"""Data-quality checks against equivalent SQL and hand-made rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports over the summary and over kept trips, against reference SQL."""
+"""Reports over the summary and over kept trips, against equivalent SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The daily summary: hand-made edge cases and the literal reference SQL."""
+"""The daily summary: hand-made edge cases and the literal equivalent SQL."""
 
 from __future__ import annotations
 
