@@ -1,8 +1,9 @@
 """Where jobs put their outputs when the caller names no location.
 
 A cluster names one shared folder in ``spark.checkpoint.dir``; job outputs
-and streaming checkpoints default to a sub-folder of it, keyed by job and by
-input, so runs over different inputs never share files.
+and streaming checkpoints default to a sub-folder of it, keyed by library
+version, job and input, so runs over different inputs never share files and
+a new version never resumes from state an older one wrote.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from cabflow import __version__
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -25,4 +28,4 @@ def shared_root(spark: SparkSession) -> str:
 def job_location(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over the input at ``source``."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/cabflow/{job}/{digest}"
+    return f"{shared_root(spark)}/cabflow/{__version__}/{job}/{digest}"

@@ -44,3 +44,11 @@ def test_zone_lookup_is_broadcast_after_partial_aggregation(spark, sf001):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_summary_aggregates_partially_before_its_shuffle(spark, sf001):
+    df = daily_summary(clean_trips(read_trips(spark, sf001)), clean_weather(read_weather(spark, sf001)))
+    plan = _plan(df)
+    partial = plan.index("partial_count(1)")
+    exchange = plan.index("hashpartitioning(pickup_date")
+    assert partial < exchange
