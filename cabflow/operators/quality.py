@@ -122,16 +122,25 @@ def unmatched_trip_dates(trips: DataFrame, weather: DataFrame) -> DataFrame:
     return per_date.join(dates, per_date["pickup_date"] == dates["date"], "left_anti")
 
 
+# Candidate ids a semi-join may broadcast: one long each, about 8 MB.
+CANDIDATE_BROADCAST_ROWS = 1_000_000
+
+
 def duplicate_trip_records(trips_raw: DataFrame, key: str = "trip_id") -> DataFrame:
     """Trip ids delivered more than once, how often, and whether copies agree.
 
     First pass: per id, the number of rows and the smallest and largest
     64-bit hash of the whole row. Only ``(id, hash)`` pairs are shuffled, and
-    partial aggregation folds repeats of a hot id before the shuffle. Ids
-    whose hashes differ certainly have differing copies. Ids whose hashes all
-    agree are confirmed exactly in a second pass over just their rows: all
-    copies are equal if and only if the smallest and largest whole row (as a
-    struct, NULL equal to NULL) coincide.
+    partial aggregation folds repeats of a hot id before the shuffle. The
+    repeated ids (a small share of all ids) are checkpointed, so this pass
+    runs once. Ids whose hashes differ certainly have differing copies. Ids
+    whose hashes all agree are confirmed exactly in a second pass over just
+    their rows: all copies are equal if and only if the smallest and largest
+    whole row (as a struct, NULL equal to NULL) coincide. When the candidate
+    ids are few enough they are broadcast, so the second pass filters rows
+    where they are read and shuffles only the candidates' rows; otherwise it
+    is a shuffle semi-join on the id, whose skewed partitions adaptive
+    execution splits.
     """
     cols = [F.col(f"`{c}`") for c in trips_raw.columns]
     hashed = trips_raw.select(F.col(key).alias("_id"), F.xxhash64(*cols).alias("_h"))
@@ -139,8 +148,10 @@ def duplicate_trip_records(trips_raw: DataFrame, key: str = "trip_id") -> DataFr
         hashed.groupBy("_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
         .where(F.col("copies") > 1)
+        .checkpoint(eager=True)
     )
     candidates = ids.where(F.col("_lo") == F.col("_hi")).select(F.col("_id").alias(key))
+    candidates = broadcast_if_bounded(candidates, CANDIDATE_BROADCAST_ROWS)
     row = F.struct(*cols)
     confirmed = (
         trips_raw.join(candidates, key, "left_semi")
