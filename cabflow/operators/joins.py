@@ -17,10 +17,20 @@ from pyspark.sql import functions as F
 DIMENSION_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; reads no further than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
+
+    ``bounded_by`` checks another frame with at least as many rows instead,
+    such as the input of an aggregation, which is cheaper than computing it.
+    """
+    return F.broadcast(df) if has_at_most(bounded_by if bounded_by is not None else df, max_rows) else df
 
 
 def attach_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:

@@ -118,7 +118,8 @@ def unmatched_trip_dates(trips: DataFrame, weather: DataFrame) -> DataFrame:
         .groupBy("pickup_date")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    dates = broadcast_if_bounded(weather.where(F.col("date").isNotNull()).select("date").distinct())
+    dates = weather.where(F.col("date").isNotNull()).select("date").distinct()
+    dates = broadcast_if_bounded(dates, bounded_by=weather)
     return per_date.join(dates, per_date["pickup_date"] == dates["date"], "left_anti")
 
 

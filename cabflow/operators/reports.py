@@ -79,7 +79,7 @@ def daily_weather_demand(trips: DataFrame, weather: DataFrame) -> DataFrame:
             F.max("snow_depth").alias("d"),
         )
     )
-    days = broadcast_if_bounded(days)
+    days = broadcast_if_bounded(days, bounded_by=weather)
     j = per_date.join(days, per_date["pickup_date"] == days["date"], "left")
     single = F.col("weather_rows") == 1
     return j.select(

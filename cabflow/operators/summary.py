@@ -90,7 +90,7 @@ def finish_summary(partials: DataFrame, weather_dates: DataFrame) -> DataFrame:
 
 def daily_summary(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Summary per ``(pickup_date, bus_number)`` of kept trips and cleaned weather."""
-    weather_dates = broadcast_if_bounded(weather_by_date(weather))
+    weather_dates = broadcast_if_bounded(weather_by_date(weather), bounded_by=weather)
     return finish_summary(trip_partials(trips, SUMMARY_KEYS), weather_dates)
 
 

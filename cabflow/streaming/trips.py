@@ -49,7 +49,8 @@ def _location(spark: SparkSession, job: str, source: str, output: str | None) ->
 
 
 def _weather_dates(spark: SparkSession, source: str) -> DataFrame:
-    return broadcast_if_bounded(weather_by_date(clean_weather(read_weather(spark, source))))
+    weather = clean_weather(read_weather(spark, source))
+    return broadcast_if_bounded(weather_by_date(weather), bounded_by=weather)
 
 
 def streaming_trip_summary(
