@@ -25,6 +25,7 @@ from cabflow.sources.store import (
     SUMMARY_SCHEMA,
     LoadVerificationError,
     load_counts,
+    observed_count,
     read_partitioned,
     success_marker_exists,
     write_partitioned,
@@ -90,10 +91,6 @@ def _counts(df: DataFrame) -> tuple[int, int]:
     return int(row["record_count"]), int(row["partition_count"])
 
 
-def _observed(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
-
-
 def _verify(spark: SparkSession, path: str, rows: int, partitions: int, metrics: RunMetrics) -> DataFrame:
     back = read_published(spark, path)
     metrics.rows_read_back, metrics.partitions_read_back = _counts(back)
@@ -130,7 +127,8 @@ def run_trip_weather_etl(
     metrics = RunMetrics()
     summary, read, kept = _observed_summary(trips_raw, weather_raw)
     back = publish_summary(spark, summary, output, metrics)
-    metrics.rows_read, metrics.rows_kept = _observed(read), _observed(kept)
+    metrics.rows_read = observed_count(read, trips_raw.count)
+    metrics.rows_kept = observed_count(kept, clean_trips(trips_raw).count)
     return back, metrics
 
 
@@ -196,7 +194,8 @@ def refresh_dates(
     kept_rows, kept_partitions = _counts(others)
     metrics.rows_written = write_partitioned(delivery, output, replace="dates", spread="hash")
     metrics.partitions_written = delivered_partitions
-    metrics.rows_read, metrics.rows_kept = _observed(read), _observed(kept)
+    metrics.rows_read = observed_count(read, new_trips_raw.count)
+    metrics.rows_kept = observed_count(kept, clean_trips(new_trips_raw).count)
     metrics.extra["rows_kept_from_before"] = kept_rows
     return _verify(spark, output, kept_rows + rows, kept_partitions + delivered_partitions, metrics), metrics
 
@@ -232,7 +231,7 @@ def quarantine_rejects(spark: SparkSession, rejects: DataFrame, output: str) ->
     out = rejects.hint("rebalance").observe(written, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").parquet(output)
     back = spark.read.schema(rejects.schema).parquet(output)
-    n = int(written.get.get("rows", 0) or 0)
+    n = observed_count(written, rejects.count)
     if back.count() != n:
         raise LoadVerificationError(f"quarantine at {output} does not hold the {n} rows written")
     return back

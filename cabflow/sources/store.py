@@ -21,6 +21,8 @@ How rows reach the writers is chosen per write (``spread``):
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +56,19 @@ def _spread(df: DataFrame, partition_by: str, spread: str) -> DataFrame:
     raise ValueError("spread must be 'local', 'rebalance' or 'hash'")
 
 
+def observed_count(obs: Observation, fallback: Callable[[], int]) -> int:
+    """The ``rows`` count an observation collected, or ``fallback()`` without one.
+
+    An observation reports nothing when the stage that holds it ran no task
+    (an input with no files or no row groups left after pruning); the exact
+    count is then taken by ``fallback``, which only happens on such inputs.
+    """
+    try:
+        return int(obs.get.get("rows", 0) or 0)
+    except Exception:
+        return int(fallback())
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -82,7 +97,7 @@ def write_partitioned(
         .partitionBy(partition_by)
         .parquet(path)
     )
-    return int(written.get.get("rows", 0) or 0)
+    return observed_count(written, df.count)
 
 
 def read_partitioned(

@@ -143,3 +143,12 @@ def test_command_line_publishes_and_prints_metrics(spark, sf001, scratch, capsys
     metrics = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert metrics["rows_written"] == metrics["rows_read_back"] == read_published(spark, out).count()
     assert metrics["rows_read"] == spark.read.parquet(f"{sf001}/taxi_trips.parquet").count()
+
+
+def test_etl_on_trips_with_no_rows(spark, sf001, scratch):
+    trips = read_trips(spark, sf001).where(F.col("trip_id") < 0)
+    back, metrics = run_trip_weather_etl(spark, trips, read_weather(spark, sf001), f"{scratch}/summary")
+    assert back.count() == 0
+    assert (metrics.rows_read, metrics.rows_kept, metrics.rows_written, metrics.partitions_written) == (0, 0, 0, 0)
+    _, written = publish_cleaned_trips(spark, trips, f"{scratch}/trips")
+    assert written == 0
