@@ -10,6 +10,7 @@ where it stopped and counts each record once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from cabflow.functions.features import instant_to_wallclock, wallclock_to_instant
@@ -31,13 +32,16 @@ def read_trip_stream(
     folder: str,
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Trip records from the files in ``folder`` matching ``file_glob``, as a stream.
 
-    The schema is taken once from the files already there (footers only).
+    Without ``schema`` it is taken once from the files already there
+    (footers only), so a folder with no files yet needs one.
     ``max_files_per_trigger`` bounds how many new files one micro-batch takes.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
