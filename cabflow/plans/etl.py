@@ -152,7 +152,7 @@ def publish_summary(
     stats = load_counts(summary, extra={"joined": F.coalesce(F.sum("total_trips"), F.lit(0))}).first()
     rows, partitions = int(stats["record_count"]), int(stats["partition_count"])
     metrics.rows_joined = int(stats["joined"])
-    metrics.rows_written = write_partitioned(summary, output, replace="all", spread="hash")
+    metrics.rows_written = write_partitioned(summary, output, replace="all", spread="hash", tasks=partitions)
     metrics.partitions_written = partitions
     if metrics.rows_written != rows:
         raise LoadVerificationError(f"wrote {metrics.rows_written} rows, summary has {rows}")
@@ -192,7 +192,9 @@ def refresh_dates(
     existing = read_published(spark, output)
     others = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_anti")
     kept_rows, kept_partitions = _counts(others)
-    metrics.rows_written = write_partitioned(delivery, output, replace="dates", spread="hash")
+    metrics.rows_written = write_partitioned(
+        delivery, output, replace="dates", spread="hash", tasks=delivered_partitions
+    )
     metrics.partitions_written = delivered_partitions
     metrics.rows_read = observed_count(read, new_trips_raw.count)
     metrics.rows_kept = observed_count(kept, clean_trips(new_trips_raw).count)

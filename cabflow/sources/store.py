@@ -45,14 +45,14 @@ class LoadVerificationError(RuntimeError):
     """What was read back differs from what was written."""
 
 
-def _spread(df: DataFrame, partition_by: str, spread: str) -> DataFrame:
+def _spread(df: DataFrame, partition_by: str, spread: str, tasks: int | None) -> DataFrame:
     if spread == "local":
         return df
     if spread == "rebalance":
         return df.hint("rebalance", partition_by)
     if spread == "hash":
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(tasks, partition_by)
+        limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(max(1, min(tasks or limit, limit)), partition_by)
     raise ValueError("spread must be 'local', 'rebalance' or 'hash'")
 
 
@@ -75,6 +75,7 @@ def write_partitioned(
     partition_by: str = "pickup_date",
     replace: str = "all",
     spread: str = "local",
+    tasks: int | None = None,
 ) -> int:
     """Write ``df`` as Parquet partitioned by ``partition_by``; return rows written.
 
@@ -82,7 +83,9 @@ def write_partitioned(
     partitions absent from ``df`` disappear too). ``replace="dates"`` replaces
     only the partitions ``df`` has rows for and keeps all others (dynamic
     overwrite). ``replace="none"`` appends. ``spread`` picks how rows reach
-    the writers (see the module notes). The row count comes from an
+    the writers (see the module notes); with ``"hash"``, ``tasks`` caps the
+    number of writing tasks, for instance at the number of dates, so a small
+    output does not fan out over every shuffle partition. The row count comes from an
     observation on the write itself, so no extra pass over the data is made.
     """
     modes = {"all": ("overwrite", "static"), "dates": ("overwrite", "dynamic"), "none": ("append", "static")}
@@ -90,7 +93,7 @@ def write_partitioned(
         raise ValueError(f"replace must be one of {sorted(modes)}")
     save_mode, overwrite_mode = modes[replace]
     written = Observation(f"rows_written_{id(df)}")
-    out = _spread(df, partition_by, spread).observe(written, F.count(F.lit(1)).alias("rows"))
+    out = _spread(df, partition_by, spread, tasks).observe(written, F.count(F.lit(1)).alias("rows"))
     (
         out.write.mode(save_mode)
         .option("partitionOverwriteMode", overwrite_mode)
