@@ -72,3 +72,18 @@ def test_summary_survives_repartitioning(spark, sf001):
     a = daily_summary(kept, w).collect()
     b = daily_summary(kept.repartition(17), w).collect()
     assert_same_rows([tuple(r) for r in a], [tuple(r) for r in b])
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    from cabflow.operators.cleaning import CLEANED_TRIPS_SQL
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        kept = clean_trips(read_trips(spark, odd))
+        s = daily_summary(kept, clean_weather(read_weather(spark, odd)))
+        con = duck(odd)
+        assert_same_rows([tuple(r) for r in s.collect()], con.sql(DAILY_SUMMARY_SQL).fetchall())
+        assert_same_rows([tuple(r) for r in kept.collect()], con.sql(CLEANED_TRIPS_SQL).fetchall())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
