@@ -60,11 +60,14 @@ def valid_trip(distance: str = "trip_distance", fare: str = "fare_amount") -> Co
     return F.coalesce((F.col(distance) > 0) & (F.col(fare) > 0), F.lit(False))
 
 
-def with_trip_features(trips: DataFrame, key: str = "trip_id") -> DataFrame:
+def with_trip_features(trips: DataFrame, key: str | Column = "trip_id") -> DataFrame:
     """Add parsed times, date, hour, duration and bus; replace passenger count.
 
     Works on any trip frame with the raw pickup and dropoff text columns; it
-    drops no row. ``passenger_count`` keeps its position.
+    drops no row. ``passenger_count`` keeps its position. ``key`` is what the
+    bus and passenger assignments hash: a column name, or for feeds without
+    a record id any deterministic expression such as
+    ``F.concat_ws("|", *raw_columns)``.
     """
     df = trips.withColumns(
         {
@@ -83,7 +86,7 @@ def with_trip_features(trips: DataFrame, key: str = "trip_id") -> DataFrame:
     )
 
 
-def clean_trips(trips: DataFrame, key: str = "trip_id") -> DataFrame:
+def clean_trips(trips: DataFrame, key: str | Column = "trip_id") -> DataFrame:
     """Kept trips with their derived features, repeats included.
 
     The keep-filter is written as a plain conjunction (a NULL comparison

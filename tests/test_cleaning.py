@@ -81,3 +81,14 @@ def test_rejects_match_equivalent_sql_and_partition_the_input(spark, odd):
     raw = read_trips(spark, odd)
     _compare(spark, odd, rejected_trips(raw), REJECTED_TRIPS_SQL)
     assert rejected_trips(raw).count() + clean_trips(raw).count() == raw.count()
+
+
+def test_bucket_key_can_be_an_expression(spark):
+    from pyspark.sql import functions as F
+
+    raw = builders.trips(spark, {"trip_id": 7}, {"trip_id": 8})
+    by_name = [r.bus_number for r in clean_trips(raw).collect()]
+    by_expr = [r.bus_number for r in clean_trips(raw, F.col("trip_id")).collect()]
+    assert by_name == by_expr == [119, by_name[1]]
+    composite = clean_trips(raw, F.concat_ws("|", "trip_id", "tpep_pickup_datetime")).collect()
+    assert all(100 <= r.bus_number <= 200 for r in composite)

@@ -107,3 +107,30 @@ def test_watermark_drops_trips_later_than_the_delay(spark, scratch):
         dt.datetime(2016, 3, 1, 20): 1,
         dt.datetime(2016, 3, 1, 21): 1,
     }
+
+
+def test_batch_replayed_after_a_crash_is_counted_once(spark, sf001, delivered):
+    from cabflow.operators.summary import SUMMARY_KEYS, finish_summary, trip_partials, weather_by_date
+    from cabflow.streaming.trips import read_trip_stream
+    from cabflow.streaming.upsert_log import latest_rows, log_writer, run_until_caught_up
+
+    trips, folder, scratch = delivered
+    _deliver(trips, folder, [2, 3])
+    log, checkpoint = f"{scratch}/log", f"{scratch}/ck"
+    write = log_writer(log)
+
+    def crash_after_second_write(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated loss of the query after its write")  # made up for the test
+
+    def partials():
+        return trip_partials(clean_trips(read_trip_stream(spark, folder, GLOB, 1)), SUMMARY_KEYS)
+
+    with pytest.raises(Exception):
+        run_until_caught_up(partials().writeStream.outputMode("update").foreachBatch(crash_after_second_write), checkpoint)
+    run_until_caught_up(partials().writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+    weather = clean_weather(read_weather(spark, sf001))
+    got = finish_summary(latest_rows(spark, log, SUMMARY_KEYS, partials().schema), weather_by_date(weather))
+    assert_same_rows(_rows(got), _rows(daily_summary(clean_trips(trips), weather)))
