@@ -152,3 +152,19 @@ def test_etl_on_trips_with_no_rows(spark, sf001, scratch):
     assert (metrics.rows_read, metrics.rows_kept, metrics.rows_written, metrics.partitions_written) == (0, 0, 0, 0)
     _, written = publish_cleaned_trips(spark, trips, f"{scratch}/trips")
     assert written == 0
+
+
+def test_command_line_publishes_from_csv(spark, odd, scratch, capsys):
+    from cabflow.cli import main
+
+    trips, weather = read_trips(spark, odd), read_weather(spark, odd)
+    csv = dict(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    trips.write.options(**csv).csv(f"{scratch}/trips_csv")
+    weather.withColumnsRenamed({"snow_fall": "snow fall", "snow_depth": "snow depth"}).write.options(**csv).csv(
+        f"{scratch}/weather_csv"
+    )
+    out = f"{scratch}/summary"
+    assert main(["etl", "--trips", f"{scratch}/trips_csv", "--weather", f"{scratch}/weather_csv",
+                 "--output", out, "--format", "csv"]) == 0
+    expected = daily_summary(clean_trips(trips), clean_weather(weather))
+    assert_same_rows([tuple(r) for r in read_published(spark, out).collect()], [tuple(r) for r in expected.collect()])
