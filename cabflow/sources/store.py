@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,8 +149,15 @@ def load_counts(df: DataFrame, date_column: str = "pickup_date", extra: dict | N
 
 
 def success_marker_exists(spark: SparkSession, path: str) -> bool:
-    """True if a completed Spark write left its ``_SUCCESS`` marker at ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    """True if a completed Spark write left its ``_SUCCESS`` marker at ``path``.
+
+    Resolving a reader over the marker lists it on the driver and runs no
+    job; a missing marker fails that resolution.
+    """
+    try:
+        _ = spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+    return True

@@ -95,7 +95,9 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
 def _read_parquet_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     path = source_path(base, name)
     try:
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path)
+        _ = df.schema  # resolve now, so a missing source fails here by name
+        return df
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingSourceError(f"source '{name}' not found at {path}") from exc

@@ -19,7 +19,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext
+            root = None
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; pass an explicit output location")
     return root.rstrip("/")
