@@ -94,6 +94,20 @@ def daily_summary(trips: DataFrame, weather: DataFrame) -> DataFrame:
     return finish_summary(trip_partials(trips, SUMMARY_KEYS), weather_dates)
 
 
+def joined_row_count(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """One row: how many rows the trip-level weather join has.
+
+    Each kept trip counts once per weather row of its date, and once if its
+    date has none or is NULL. Computed from per-date trip counts and per-date
+    weather row counts, so the join itself is never materialised.
+    """
+    per_date = trips.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
+    dates = broadcast_if_bounded(weather_by_date(weather), bounded_by=weather)
+    j = per_date.join(dates, per_date["pickup_date"] == dates["date"], "left")
+    k = F.coalesce(F.col("weather_rows"), F.lit(1))
+    return j.agg(F.coalesce(F.sum(F.col("trips") * k), F.lit(0)).cast("bigint").alias("joined_rows"))
+
+
 # Equivalent SQL (DuckDB): the trip-level left join of kept trips to cleaned weather.
 TRIPS_WITH_WEATHER_SQL = f"""
 WITH trips AS ({CLEANED_TRIPS_SQL}),
@@ -122,3 +136,7 @@ SELECT pickup_date, bus_number,
 FROM timed
 GROUP BY pickup_date, bus_number
 """
+
+JOINED_ROW_COUNT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS joined_rows FROM ({TRIPS_WITH_WEATHER_SQL}) AS joined
+"""

@@ -15,6 +15,7 @@ from cabflow.operators import approx, models, quality, reports
 from cabflow.operators.cleaning import clean_trips, clean_weather, rejected_trips
 from cabflow.operators.joins import attach_weather
 from cabflow.operators.summary import daily_summary
+from cabflow.operators.summary import joined_row_count as count_joined_rows
 from cabflow.plans.etl import (
     publish_cleaned_trips,
     quarantine_rejects,
@@ -53,6 +54,11 @@ def trips_with_weather(spark: SparkSession, source: str) -> DataFrame:
     return attach_weather(_kept(spark, source), _weather(spark, source))
 
 
+def joined_row_count(spark: SparkSession, source: str) -> DataFrame:
+    """How many rows attaching weather to kept trips gives."""
+    return count_joined_rows(_kept(spark, source), _weather(spark, source))
+
+
 def trip_weather_transform(spark: SparkSession, source: str) -> DataFrame:
     """The daily summary per pickup date and bus."""
     return daily_summary(_kept(spark, source), _weather(spark, source))

@@ -7,7 +7,13 @@ import math
 
 from cabflow.operators.cleaning import clean_trips, clean_weather
 from cabflow.operators.joins import attach_weather
-from cabflow.operators.summary import DAILY_SUMMARY_SQL, TRIPS_WITH_WEATHER_SQL, daily_summary
+from cabflow.operators.summary import (
+    DAILY_SUMMARY_SQL,
+    JOINED_ROW_COUNT_SQL,
+    TRIPS_WITH_WEATHER_SQL,
+    daily_summary,
+    joined_row_count,
+)
 from cabflow.sources.tables import read_trips, read_weather
 from tests import builders
 from tests.conftest import duck
@@ -63,7 +69,10 @@ def test_trips_with_weather_matches_sql_and_law(spark, odd):
     joined = attach_weather(kept, w)
     assert_same_rows([tuple(r) for r in joined.collect()], duck(odd).sql(TRIPS_WITH_WEATHER_SQL).fetchall())
     s = daily_summary(kept, w)
-    assert s.agg({"total_trips": "sum"}).first()[0] == joined.count()
+    n = joined.count()
+    assert s.agg({"total_trips": "sum"}).first()[0] == n
+    assert joined_row_count(kept, w).first().joined_rows == n
+    assert duck(odd).sql(JOINED_ROW_COUNT_SQL).fetchall()[0][0] == n
 
 
 def test_summary_survives_repartitioning(spark, sf001):
