@@ -10,8 +10,9 @@ where it stopped and counts each record once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from cabflow.functions.features import instant_to_wallclock, wallclock_to_instant
 from cabflow.operators.cleaning import CLEANED_TRIPS_SQL, clean_trips, clean_weather
@@ -21,7 +22,7 @@ from cabflow.operators.summary import SUMMARY_KEYS, finish_summary, trip_partial
 from cabflow.plans.etl import CLEAN_TRIP_COLUMNS
 from cabflow.sources.tables import TRIPS, read_weather
 from cabflow.sources.workspace import job_location
-from cabflow.streaming.upsert_log import latest_rows, log_writer, run_until_caught_up
+from cabflow.streaming.upsert_log import latest_rows, log_writer
 
 # File names of trip deliveries in a folder shared with other sources.
 TRIP_FILE_GLOB = f"{TRIPS}*.parquet"
@@ -57,6 +58,57 @@ def _weather_dates(spark: SparkSession, source: str) -> DataFrame:
     return broadcast_if_bounded(weather_by_date(weather), bounded_by=weather)
 
 
+# Rows of each job's upsert log (see :mod:`cabflow.streaming.upsert_log`).
+SUMMARY_PARTIALS_DDL = (
+    "pickup_date date, bus_number int, trips bigint, fare_sum double, fare_n bigint, "
+    "tip_sum double, tip_n bigint, amount_sum double, seconds_sum bigint, seconds_n bigint"
+)
+DAILY_AMOUNT_DDL = "pickup_date date, amount_sum double"
+HOURLY_COUNT_DDL = "window_start timestamp_ntz, trips bigint"
+
+
+def _schema(spark: SparkSession, ddl: str) -> StructType:
+    return spark.createDataFrame([], ddl).schema
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, processing_time: str | None) -> StreamingQuery:
+    """Start ``writer``: every ``processing_time``, or once over what is available now."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
+
+
+def _trips(spark: SparkSession, source: str, file_glob: str, max_files: int | None) -> DataFrame:
+    return clean_trips(read_trip_stream(spark, source, file_glob, max_files))
+
+
+def start_trip_summary(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    file_glob: str = TRIP_FILE_GLOB,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start keeping per (date, bus) summary partials of the trip stream at ``output``.
+
+    Spark's state store holds additive partials per group and each batch
+    logs the groups it changed. With ``processing_time`` (for example
+    ``"1 minute"``) the query keeps running; without, it processes what is
+    there and stops. Read the current summary with :func:`read_trip_summary`.
+    """
+    partials = trip_partials(_trips(spark, source, file_glob, max_files_per_trigger), SUMMARY_KEYS)
+    writer = partials.writeStream.outputMode("update").foreachBatch(log_writer(f"{output}/partials"))
+    return _start(writer, f"{output}/_checkpoint", processing_time)
+
+
+def read_trip_summary(spark: SparkSession, output: str, weather_source: str) -> DataFrame:
+    """The current daily summary kept at ``output``, finished against the fixed weather."""
+    current = latest_rows(spark, f"{output}/partials", SUMMARY_KEYS, _schema(spark, SUMMARY_PARTIALS_DDL))
+    return finish_summary(current, _weather_dates(spark, weather_source))
+
+
 def streaming_trip_summary(
     spark: SparkSession,
     source: str,
@@ -67,39 +119,37 @@ def streaming_trip_summary(
 ) -> DataFrame:
     """Keep the daily summary per date and bus current as trips stream in.
 
-    The stream keeps additive partials per (date, bus) in Spark's state
-    store and logs changed groups per batch; the summary is finished against
-    the fixed weather table when read. Nothing is dropped for being late.
+    Processes every trip file not yet seen, then returns the summary. Late
+    trips for an old date update that date; nothing is dropped for being late.
     """
     loc = _location(spark, "streaming_trip_summary", source, output)
-    trips = clean_trips(read_trip_stream(spark, source, file_glob, max_files_per_trigger))
-    partials = trip_partials(trips, SUMMARY_KEYS)
-    writer = partials.writeStream.outputMode("update").foreachBatch(log_writer(f"{loc}/partials"))
-    run_until_caught_up(writer, f"{loc}/_checkpoint")
-    current = latest_rows(spark, f"{loc}/partials", SUMMARY_KEYS, partials.schema)
-    return finish_summary(current, _weather_dates(spark, weather_source or source))
+    start_trip_summary(spark, source, loc, file_glob, max_files_per_trigger).awaitTermination()
+    return read_trip_summary(spark, loc, weather_source or source)
 
 
-def streaming_daily_revenue(
+def start_daily_revenue(
     spark: SparkSession,
     source: str,
-    output: str | None = None,
+    output: str,
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
-    weather_source: str | None = None,
-) -> DataFrame:
-    """Keep the daily revenue report current as trips stream in.
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start keeping the revenue of kept trips per pickup date at ``output``."""
+    trips = _trips(spark, source, file_glob, max_files_per_trigger)
+    per_date = trips.groupBy("pickup_date").agg(F.sum("total_amount").alias("amount_sum"))
+    writer = per_date.writeStream.outputMode("update").foreachBatch(log_writer(f"{output}/per_date"))
+    return _start(writer, f"{output}/_checkpoint", processing_time)
+
 
-    Per date the stream keeps the revenue of kept trips; a date with ``k``
-    weather rows reports ``k`` times it, as the summary does.
+def read_daily_revenue(spark: SparkSession, output: str, weather_source: str) -> DataFrame:
+    """The current daily revenue report kept at ``output``.
+
+    A date with ``k`` weather rows reports ``k`` times its revenue, as the
+    summary does.
     """
-    loc = _location(spark, "streaming_daily_revenue", source, output)
-    trips = clean_trips(read_trip_stream(spark, source, file_glob, max_files_per_trigger))
-    per_date = trips.groupBy("pickup_date").agg(F.sum("total_amount").alias("amount_sum"))
-    writer = per_date.writeStream.outputMode("update").foreachBatch(log_writer(f"{loc}/per_date"))
-    run_until_caught_up(writer, f"{loc}/_checkpoint")
-    current = latest_rows(spark, f"{loc}/per_date", ["pickup_date"], per_date.schema)
-    w = _weather_dates(spark, weather_source or source)
+    current = latest_rows(spark, f"{output}/per_date", ["pickup_date"], _schema(spark, DAILY_AMOUNT_DDL))
+    w = _weather_dates(spark, weather_source)
     j = current.join(w, current["pickup_date"] == w["date"], "left")
     scaled = j.select(
         "pickup_date",
@@ -108,12 +158,56 @@ def streaming_daily_revenue(
     return daily_revenue(scaled)
 
 
+def streaming_daily_revenue(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    file_glob: str = TRIP_FILE_GLOB,
+    max_files_per_trigger: int | None = None,
+    weather_source: str | None = None,
+) -> DataFrame:
+    """Keep the daily revenue report current as trips stream in."""
+    loc = _location(spark, "streaming_daily_revenue", source, output)
+    start_daily_revenue(spark, source, loc, file_glob, max_files_per_trigger).awaitTermination()
+    return read_daily_revenue(spark, loc, weather_source or source)
+
+
 def _hourly_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy(F.window("pickup_datetime", "1 hour")).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def _window_rows(df: DataFrame) -> DataFrame:
-    return df.select(F.col("window.start").alias("window_start"), "trips")
+def start_hourly_pickups(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    file_glob: str = TRIP_FILE_GLOB,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+    delay: str | None = None,
+) -> StreamingQuery:
+    """Start counting kept trips per one-hour pickup window at ``output``.
+
+    With ``delay`` a watermark of the latest pickup seen minus ``delay`` is
+    kept: as in any Spark stateful query, a micro-batch drops records older
+    than the watermark reached by the batches before it, and closed windows
+    leave the state, so the state stays bounded however long the stream
+    runs. Without it, late records always count.
+    """
+    trips = _trips(spark, source, file_glob, max_files_per_trigger).where(F.col("pickup_datetime").isNotNull())
+    if delay:
+        timed = trips.select(wallclock_to_instant("pickup_datetime").alias("pickup_datetime"))
+        counts = _hourly_counts(timed.withWatermark("pickup_datetime", delay)).select(
+            instant_to_wallclock(F.col("window.start")).alias("window_start"), "trips"
+        )
+    else:
+        counts = _hourly_counts(trips).select(F.col("window.start").alias("window_start"), "trips")
+    writer = counts.writeStream.outputMode("update").foreachBatch(log_writer(f"{output}/windows"))
+    return _start(writer, f"{output}/_checkpoint", processing_time)
+
+
+def read_hourly_pickups(spark: SparkSession, output: str) -> DataFrame:
+    """The current kept-trip count per one-hour pickup window kept at ``output``."""
+    return latest_rows(spark, f"{output}/windows", ["window_start"], _schema(spark, HOURLY_COUNT_DDL))
 
 
 def streaming_hourly_pickups(
@@ -125,11 +219,8 @@ def streaming_hourly_pickups(
 ) -> DataFrame:
     """Kept trips per one-hour pickup window as trips stream in; late rows still count."""
     loc = _location(spark, "streaming_hourly_pickups", source, output)
-    trips = clean_trips(read_trip_stream(spark, source, file_glob, max_files_per_trigger))
-    counts = _window_rows(_hourly_counts(trips.where(F.col("pickup_datetime").isNotNull())))
-    writer = counts.writeStream.outputMode("update").foreachBatch(log_writer(f"{loc}/windows"))
-    run_until_caught_up(writer, f"{loc}/_checkpoint")
-    return latest_rows(spark, f"{loc}/windows", ["window_start"], counts.schema)
+    start_hourly_pickups(spark, source, loc, file_glob, max_files_per_trigger).awaitTermination()
+    return read_hourly_pickups(spark, loc)
 
 
 def streaming_late_trip_watermark(
@@ -141,52 +232,53 @@ def streaming_late_trip_watermark(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly pickup counts that drop trips arriving more than ``delay``
-    behind the latest pickup seen.
-
-    The watermark is the latest pickup seen minus ``delay``. As in any
-    Spark stateful query, a micro-batch drops records older than the
-    watermark reached by the batches before it, and the watermark also lets
-    Spark evict the state of closed windows, so the state stays bounded
-    however long the stream runs.
-    """
+    behind the latest pickup seen (see :func:`start_hourly_pickups`)."""
     loc = _location(spark, "streaming_late_trip_watermark", source, output)
-    trips = clean_trips(read_trip_stream(spark, source, file_glob, max_files_per_trigger))
-    timed = (
-        trips.where(F.col("pickup_datetime").isNotNull())
-        .select(wallclock_to_instant("pickup_datetime").alias("pickup_datetime"))
-        .withWatermark("pickup_datetime", delay)
-    )
-    counts = _hourly_counts(timed).select(
-        instant_to_wallclock(F.col("window.start")).alias("window_start"), "trips"
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(log_writer(f"{loc}/windows"))
-    run_until_caught_up(writer, f"{loc}/_checkpoint")
-    return latest_rows(spark, f"{loc}/windows", ["window_start"], counts.schema)
+    start_hourly_pickups(spark, source, loc, file_glob, max_files_per_trigger, delay=delay).awaitTermination()
+    return read_hourly_pickups(spark, loc)
 
 
-def streaming_partitioned_sink(
+def start_partitioned_sink(
     spark: SparkSession,
     source: str,
-    output: str | None = None,
+    output: str,
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Clean trips as they arrive and append kept ones to a date-partitioned store.
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start appending cleaned, kept trips to a pickup-date-partitioned store at ``output``.
 
     Spark's file sink records each batch's files in its metadata log, so a
     restarted query neither loses nor repeats a row, and readers see only
     committed batches.
     """
-    loc = _location(spark, "streaming_partitioned_sink", source, output)
-    trips = clean_trips(read_trip_stream(spark, source, file_glob, max_files_per_trigger))
+    trips = _trips(spark, source, file_glob, max_files_per_trigger)
     writer = (
         trips.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("pickup_date")
-        .option("path", f"{loc}/trips")
+        .option("path", f"{output}/trips")
     )
-    run_until_caught_up(writer, f"{loc}/_checkpoint")
-    return spark.read.schema(trips.schema).parquet(f"{loc}/trips").select(*CLEAN_TRIP_COLUMNS)
+    return _start(writer, f"{output}/_checkpoint", processing_time)
+
+
+def read_partitioned_sink(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """The cleaned trips committed to the store at ``output``."""
+    return spark.read.schema(schema).parquet(f"{output}/trips").select(*CLEAN_TRIP_COLUMNS)
+
+
+def streaming_partitioned_sink(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    file_glob: str = TRIP_FILE_GLOB,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Clean trips as they arrive and append kept ones to a date-partitioned store."""
+    loc = _location(spark, "streaming_partitioned_sink", source, output)
+    start_partitioned_sink(spark, source, loc, file_glob, max_files_per_trigger).awaitTermination()
+    schema = _trips(spark, source, file_glob, max_files_per_trigger).schema
+    return read_partitioned_sink(spark, loc, schema)
 
 
 # Equivalent SQL (DuckDB): kept trips per whole wall-clock pickup hour.

@@ -18,7 +18,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COLUMN = "batch_id"
 
@@ -50,14 +49,3 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: T.Struc
         return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, in as many batches as it takes, then stop.
-
-    The checkpoint records source offsets and state, so a later run resumes
-    where this one stopped, and a run killed midway replays only the
-    unfinished batch.
-    """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()

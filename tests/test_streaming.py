@@ -112,7 +112,7 @@ def test_watermark_drops_trips_later_than_the_delay(spark, scratch):
 def test_batch_replayed_after_a_crash_is_counted_once(spark, sf001, delivered):
     from cabflow.operators.summary import SUMMARY_KEYS, finish_summary, trip_partials, weather_by_date
     from cabflow.streaming.trips import read_trip_stream
-    from cabflow.streaming.upsert_log import latest_rows, log_writer, run_until_caught_up
+    from cabflow.streaming.upsert_log import latest_rows, log_writer
 
     trips, folder, scratch = delivered
     _deliver(trips, folder, [2, 3])
@@ -127,6 +127,9 @@ def test_batch_replayed_after_a_crash_is_counted_once(spark, sf001, delivered):
     def partials():
         return trip_partials(clean_trips(read_trip_stream(spark, folder, GLOB, 1)), SUMMARY_KEYS)
 
+    def run_until_caught_up(writer, ck):
+        writer.option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination()
+
     with pytest.raises(Exception):
         run_until_caught_up(partials().writeStream.outputMode("update").foreachBatch(crash_after_second_write), checkpoint)
     run_until_caught_up(partials().writeStream.outputMode("update").foreachBatch(write), checkpoint)
@@ -134,3 +137,20 @@ def test_batch_replayed_after_a_crash_is_counted_once(spark, sf001, delivered):
     weather = clean_weather(read_weather(spark, sf001))
     got = finish_summary(latest_rows(spark, log, SUMMARY_KEYS, partials().schema), weather_by_date(weather))
     assert_same_rows(_rows(got), _rows(daily_summary(clean_trips(trips), weather)))
+
+
+def test_continuous_summary_picks_up_new_deliveries(spark, sf001, delivered):
+    from cabflow.streaming import read_trip_summary, start_trip_summary
+
+    trips, folder, scratch = delivered
+    out = f"{scratch}/live"
+    query = start_trip_summary(spark, folder, out, GLOB, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(trips, folder, [2, 3])
+        query.processAllAvailable()
+        got = read_trip_summary(spark, out, sf001)
+        expected = daily_summary(clean_trips(trips), clean_weather(read_weather(spark, sf001)))
+        assert_same_rows(_rows(got), _rows(expected))
+    finally:
+        query.stop()
