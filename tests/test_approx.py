@@ -20,17 +20,18 @@ def _rank_ok(values, v, q):
     return v in values and below <= target + slack and at_or_below >= target - slack
 
 
-def test_fare_percentiles_within_rank_bounds(spark, sf01):
-    kept = clean_trips(read_trips(spark, sf01))
-    fares = defaultdict(list)
-    for r in kept.where("pickup_date IS NOT NULL").select("pickup_date", "fare_amount").collect():
-        fares[r.pickup_date].append(r.fare_amount)
-    out = approx.daily_fare_percentiles(kept).collect()
-    assert len(out) == len(fares)
-    for r in out:
-        assert r.trips == len(fares[r.pickup_date])
-        assert _rank_ok(fares[r.pickup_date], r.fare_p50, 0.5)
-        assert _rank_ok(fares[r.pickup_date], r.fare_p90, 0.9)
+def test_fare_percentiles_within_rank_bounds(spark, sf01, odd):
+    for folder in (sf01, odd):
+        kept = clean_trips(read_trips(spark, folder))
+        fares = defaultdict(list)
+        for r in kept.where("pickup_date IS NOT NULL").select("pickup_date", "fare_amount").collect():
+            fares[r.pickup_date].append(r.fare_amount)
+        out = approx.daily_fare_percentiles(kept).collect()
+        assert len(out) == len(fares)
+        for r in out:
+            assert r.trips == len(fares[r.pickup_date])
+            assert _rank_ok(fares[r.pickup_date], r.fare_p50, 0.5)
+            assert _rank_ok(fares[r.pickup_date], r.fare_p90, 0.9)
 
 
 def test_duration_quantiles_within_rank_bounds(spark, sf01):
