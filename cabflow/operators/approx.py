@@ -5,7 +5,7 @@ values: KLL for quantiles, HLL for distinct counts. Every task builds one
 small sketch per group and only sketches are shuffled, so a group holding a
 third of all trips costs no more memory per task than any other.
 
-Quantile sketches are also merged in a two-level tree. A first aggregation
+Sketches are also merged in a two-level tree. A first aggregation
 keys each group's sketches by the group and a bucket of the task that built
 them; a second merges the at most ``TREE_BUCKETS`` results per group. No
 reducer has to fold in one sketch from every map task that saw a hot group.
@@ -61,13 +61,20 @@ def hourly_duration_quantiles(trips: DataFrame, k: int = QUANTILE_K) -> DataFram
 def daily_distinct_trips(trips: DataFrame, lg_k: int = DISTINCT_LG_K, key: str = "trip_id") -> DataFrame:
     """Kept rows and an estimate of distinct trip ids per pickup date.
 
-    The estimate is capped by the exact row count, so it never exceeds it
-    and a date with one trip reports exactly 1.
+    Sketches are merged in the same two-level tree as the quantiles. The
+    estimate is capped by the exact row count, so it never exceeds it and a
+    date with one trip reports exactly 1.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k))
-    return (
+    first = (
         trips.where(F.col("pickup_date").isNotNull())
-        .groupBy("pickup_date")
-        .agg(F.count(F.lit(1)).alias("rows"), estimate.alias("_est"))
-        .select("pickup_date", "rows", F.least(F.col("_est"), F.col("rows")).alias("distinct_trips"))
+        .withColumn("_bucket", F.spark_partition_id() % F.lit(TREE_BUCKETS))
+        .groupBy("pickup_date", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg(key, lg_k).alias("_s"))
+    )
+    merged = first.groupBy("pickup_date").agg(F.sum("_n").alias("rows"), F.hll_union_agg("_s").alias("_s"))
+    estimate = F.hll_sketch_estimate("_s")
+    return merged.select(
+        "pickup_date",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.least(estimate, F.col("rows")).cast("bigint").alias("distinct_trips"),
     )
