@@ -9,7 +9,13 @@ from cabflow.operators.cleaning import (
     with_trip_features,
 )
 from cabflow.operators.joins import attach_weather, broadcast_if_bounded
-from cabflow.operators.summary import daily_summary, finish_summary, trip_partials, weather_by_date
+from cabflow.operators.summary import (
+    daily_summary,
+    finish_summary,
+    joined_row_count,
+    trip_partials,
+    weather_by_date,
+)
 from cabflow.operators.reports import (
     bus_ranking,
     daily_revenue,
@@ -43,6 +49,7 @@ __all__ = [
     "broadcast_if_bounded",
     "daily_summary",
     "finish_summary",
+    "joined_row_count",
     "trip_partials",
     "weather_by_date",
     "bus_ranking",
