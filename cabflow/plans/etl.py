@@ -91,9 +91,19 @@ def _counts(df: DataFrame) -> tuple[int, int]:
     return int(row["record_count"]), int(row["partition_count"])
 
 
+def _stored_partitions(df: DataFrame) -> int:
+    """Distinct partition folders among the files a stored frame reads."""
+    return len({f.rsplit("/", 2)[-2] for f in df.inputFiles()})
+
+
 def _verify(spark: SparkSession, path: str, rows: int, partitions: int, metrics: RunMetrics) -> DataFrame:
+    """Read ``path`` back and check its rows and date folders against what was written.
+
+    Rows are counted from Parquet footers; partitions from the folders of the
+    files Spark listed, NULL's default folder included.
+    """
     back = read_published(spark, path)
-    metrics.rows_read_back, metrics.partitions_read_back = _counts(back)
+    metrics.rows_read_back, metrics.partitions_read_back = back.count(), _stored_partitions(back)
     if (metrics.rows_read_back, metrics.partitions_read_back) != (rows, partitions):
         raise LoadVerificationError(
             f"read back {metrics.rows_read_back} rows in {metrics.partitions_read_back} partitions "
