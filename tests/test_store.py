@@ -168,3 +168,24 @@ def test_command_line_publishes_from_csv(spark, odd, scratch, capsys):
                  "--output", out, "--format", "csv"]) == 0
     expected = daily_summary(clean_trips(trips), clean_weather(weather))
     assert_same_rows([tuple(r) for r in read_published(spark, out).collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_rebalanced_write_splits_a_hot_date(spark, scratch):
+    rows = spark.range(0, 300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("2016-03-01"))
+        .otherwise(F.date_format(F.date_add(F.lit("2016-01-01").cast("date"), (F.col("id") % 50).cast("int")), "yyyy-MM-dd"))
+        .cast("date")
+        .alias("pickup_date"),
+        F.col("id").alias("trip_id"),
+        (F.col("id") * 7 % 1000).cast("double").alias("total_amount"),
+    )
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        assert write_partitioned(rows, f"{scratch}/t", spread="rebalance") == 300_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    hot = [f for f in os.listdir(f"{scratch}/t/pickup_date=2016-03-01") if f.endswith(".parquet")]
+    assert len(hot) > 1
+    back = spark.read.parquet(f"{scratch}/t")
+    assert back.count() == 300_000 and back.where("pickup_date = '2016-03-01'").count() == 100_000
