@@ -22,7 +22,7 @@ from cabflow.operators.summary import SUMMARY_KEYS, finish_summary, trip_partial
 from cabflow.plans.etl import CLEAN_TRIP_COLUMNS
 from cabflow.sources.tables import TRIPS, read_weather
 from cabflow.sources.workspace import job_location
-from cabflow.streaming.upsert_log import latest_rows, log_writer
+from cabflow.streaming.upsert_log import COMPACT_EVERY, latest_rows, log_writer
 
 # File names of trip deliveries in a folder shared with other sources.
 TRIP_FILE_GLOB = f"{TRIPS}*.parquet"
@@ -90,16 +90,19 @@ def start_trip_summary(
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping per (date, bus) summary partials of the trip stream at ``output``.
 
     Spark's state store holds additive partials per group and each batch
-    logs the groups it changed. With ``processing_time`` (for example
+    logs the groups it changed, snapshotting all current values every
+    ``compact_every`` batches. With ``processing_time`` (for example
     ``"1 minute"``) the query keeps running; without, it processes what is
     there and stops. Read the current summary with :func:`read_trip_summary`.
     """
     partials = trip_partials(_trips(spark, source, file_glob, max_files_per_trigger), SUMMARY_KEYS)
-    writer = partials.writeStream.outputMode("update").foreachBatch(log_writer(f"{output}/partials"))
+    log = log_writer(f"{output}/partials", SUMMARY_KEYS, compact_every)
+    writer = partials.writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, f"{output}/_checkpoint", processing_time)
 
 
@@ -134,11 +137,13 @@ def start_daily_revenue(
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping the revenue of kept trips per pickup date at ``output``."""
     trips = _trips(spark, source, file_glob, max_files_per_trigger)
     per_date = trips.groupBy("pickup_date").agg(F.sum("total_amount").alias("amount_sum"))
-    writer = per_date.writeStream.outputMode("update").foreachBatch(log_writer(f"{output}/per_date"))
+    log = log_writer(f"{output}/per_date", ["pickup_date"], compact_every)
+    writer = per_date.writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, f"{output}/_checkpoint", processing_time)
 
 
@@ -184,6 +189,7 @@ def start_hourly_pickups(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
     delay: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start counting kept trips per one-hour pickup window at ``output``.
 
@@ -201,7 +207,8 @@ def start_hourly_pickups(
         )
     else:
         counts = _hourly_counts(trips).select(F.col("window.start").alias("window_start"), "trips")
-    writer = counts.writeStream.outputMode("update").foreachBatch(log_writer(f"{output}/windows"))
+    log = log_writer(f"{output}/windows", ["window_start"], compact_every)
+    writer = counts.writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, f"{output}/_checkpoint", processing_time)
 
 

@@ -6,6 +6,13 @@ values of the groups that batch changed. Each batch is written to its own
 after a failure replaces its own earlier attempt instead of adding to it.
 Readers take, per key, the row of the highest batch: the current value.
 
+Every ``compact_every`` batches the writer also stores a snapshot of all
+current values in ``<log>_snapshots/upto=N``. Readers start from the newest
+complete snapshot (one with Spark's ``_SUCCESS`` marker) and read only the
+log batches after it, so reading stays proportional to the state, not to
+how long the stream has run. Nothing is ever deleted; old batches and
+snapshots can be expired by the storage's own retention rules.
+
 Spark's state store (checkpointed with the query) holds one row per group,
 not per record, and the log grows by at most the changed groups per batch.
 """
@@ -19,33 +26,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.sources.store import success_marker_exists
+
 BATCH_COLUMN = "batch_id"
 
+# Batches between snapshots of the current values.
+COMPACT_EVERY = 100
 
-def log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's rows under ``path``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(path)
-        )
+def snapshot_root(path: str) -> str:
+    """Folder holding the snapshots of the log at ``path``."""
+    return f"{path.rstrip('/')}_snapshots"
 
-    return write
+
+def _missing(exc: AnalysisException) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the newest complete snapshot of the log at ``path``, if any."""
+    root = snapshot_root(path)
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException as exc:
+        if _missing(exc):
+            return None
+        raise
+    ids = {int(part[len("upto="):]) for f in files for part in f.split("/") if part.startswith("upto=")}
+    for upto in sorted(ids, reverse=True):
+        if success_marker_exists(spark, f"{root}/upto={upto}"):
+            return upto
+    return None
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current value per key: the row written by the highest batch."""
     values = [f.name for f in schema.fields if f.name not in keys]
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    upto = latest_snapshot(spark, path)
     try:
         log = spark.read.schema(full).parquet(path)
+        _ = log.schema
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+        if not _missing(exc):
             raise
-        return spark.createDataFrame([], schema)
+        log = spark.createDataFrame([], full)
+    if upto is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{snapshot_root(path)}/upto={upto}")
+        log = log.where(F.col(BATCH_COLUMN) > F.lit(upto)).unionByName(
+            snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
+        )
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def log_writer(
+    path: str, keys: list[str] | None = None, compact_every: int = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows under ``path``.
+
+    With ``keys``, every ``compact_every`` batches it also snapshots the
+    current values. A replayed batch rewrites its own log folder and snapshot.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(path)
+        )
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            current = latest_rows(batch.sparkSession, path, keys, batch.schema)
+            current.write.mode("overwrite").parquet(f"{snapshot_root(path)}/upto={batch_id}")
+
+    return write

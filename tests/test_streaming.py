@@ -154,3 +154,26 @@ def test_continuous_summary_picks_up_new_deliveries(spark, sf001, delivered):
         assert_same_rows(_rows(got), _rows(expected))
     finally:
         query.stop()
+
+
+def test_log_snapshots_bound_reads_and_skip_incomplete_ones(spark, sf001, delivered):
+    import os
+
+    from cabflow.streaming import read_trip_summary, start_trip_summary
+    from cabflow.streaming.upsert_log import latest_snapshot, snapshot_root
+
+    trips, folder, scratch = delivered
+    out = f"{scratch}/compacted"
+    start_trip_summary(spark, folder, out, GLOB, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    _deliver(trips, folder, [2, 3])
+    start_trip_summary(spark, folder, out, GLOB, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    log = f"{out}/partials"
+    assert sorted(os.listdir(snapshot_root(log))) == ["upto=1", "upto=3"]
+    assert latest_snapshot(spark, log) == 3
+    # A snapshot whose write never finished: wrong values and no completion marker.
+    spark.read.parquet(f"{snapshot_root(log)}/upto=3").withColumn("trips", F.lit(0).cast("bigint")).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{snapshot_root(log)}/upto=9")
+    assert latest_snapshot(spark, log) == 3
+    expected = daily_summary(clean_trips(trips), clean_weather(read_weather(spark, sf001)))
+    assert_same_rows(_rows(read_trip_summary(spark, out, sf001)), _rows(expected))
