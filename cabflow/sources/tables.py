@@ -120,6 +120,15 @@ def read_zones(spark: SparkSession, base: str) -> DataFrame:
     return _read_parquet_source(spark, base, ZONES)
 
 
+# Header spellings used by published taxi trip files, and the column each means.
+TRIP_HEADER_ALIASES = {
+    "vendorid": "vendor_id",
+    "ratecodeid": "ratecode_id",
+    "pulocationid": "pu_location_id",
+    "dolocationid": "do_location_id",
+}
+
+
 def _snake(name: str) -> str:
     return "_".join(name.strip().lower().split())
 
@@ -154,7 +163,7 @@ def read_trips_csv(
     raw = _csv_reader(spark, null_value, multiline).csv(path)
     cols = []
     for c in raw.columns:
-        name = _snake(c)
+        name = TRIP_HEADER_ALIASES.get(_snake(c), _snake(c))
         target = TRIP_COLUMN_TYPES.get(name, "string")
         col = F.col(f"`{c}`")
         cols.append((col if target == "string" else col.try_cast(target)).alias(name))

@@ -78,3 +78,18 @@ def test_schema_check_flags_missing_and_mistyped_columns(spark, sf001, scratch):
     assert out[("taxi_trips", "trip_id")] == ("bigint", True)
     assert out[("weather_daily", "snow_fall")] == ("string", True)
     assert len(out) == 11
+
+
+def test_trip_csv_accepts_published_header_spellings(spark, scratch):
+    path = f"{scratch}/trips/part.csv"
+    _write_text(
+        path,
+        [
+            "trip_id,VendorID,tpep_pickup_datetime,RatecodeID,PULocationID,DOLocationID,trip_distance,fare_amount",
+            "1,2,2016-03-01 10:00:00,1,132,236,3.5,12.0",
+        ],
+    )
+    df = read_trips_csv(spark, f"{scratch}/trips")
+    assert df.columns == ["trip_id", "vendor_id", "tpep_pickup_datetime", "ratecode_id", "pu_location_id",
+                          "do_location_id", "trip_distance", "fare_amount"]
+    assert tuple(df.first()) == (1, 2, "2016-03-01 10:00:00", 1, 132, 236, 3.5, 12.0)
