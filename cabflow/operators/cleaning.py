@@ -26,6 +26,7 @@ from cabflow.functions.parsing import (
     parse_month_first_date,
     parse_wallclock_timestamp,
 )
+from cabflow.sources.tables import TRIP_COLUMN_TYPES
 
 BUS_SALT, BUS_RANGE = "bus", (100, 200)
 PASSENGER_SALT, PASSENGER_RANGE = "pax", (30, 40)
@@ -40,6 +41,9 @@ TRIP_FEATURE_COLUMNS = [
     "bus_number",
 ]
 
+# Columns of cleaned trips: the raw trip columns, then the derived ones.
+CLEAN_TRIP_COLUMNS = list(TRIP_COLUMN_TYPES) + TRIP_FEATURE_COLUMNS
+
 WEATHER_MEASURES = ["precipitation", "snow_fall", "snow_depth"]
 
 CLEAN_WEATHER_COLUMNS = [

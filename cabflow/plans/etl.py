@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators.cleaning import clean_trips, clean_weather
+from cabflow.operators.cleaning import CLEAN_TRIP_COLUMNS, clean_trips, clean_weather
 from cabflow.operators.summary import SUMMARY_COLUMNS, daily_summary
 from cabflow.sources.store import (
     SUMMARY_SCHEMA,
@@ -32,34 +32,6 @@ from cabflow.sources.store import (
 )
 from cabflow.sources.tables import require_source_schemas
 
-CLEAN_TRIP_COLUMNS = [
-    "trip_id",
-    "vendor_id",
-    "tpep_pickup_datetime",
-    "tpep_dropoff_datetime",
-    "passenger_count",
-    "trip_distance",
-    "ratecode_id",
-    "store_and_fwd_flag",
-    "pu_location_id",
-    "do_location_id",
-    "payment_type",
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "improvement_surcharge",
-    "total_amount",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "pickup_date",
-    "pickup_hour",
-    "trip_duration_min",
-    "bus_number",
-]
-
-
 @dataclass
 class RunMetrics:
     """Counts of one publishing run."""
