@@ -53,9 +53,10 @@ def _total(c: str) -> F.Column:
 def trip_quality_metrics(trips_raw: DataFrame, weather: DataFrame) -> DataFrame:
     """One row of run metrics for trip cleaning over the raw trips.
 
-    Trips are reduced to per-date counters in one pass, the weather to per
-    date row counts, and a full outer join of the two small results feeds a
-    final one-row aggregation.
+    Trips are reduced to per-date counters in one pass and the weather to
+    per-date row counts; the two small per-date tables are stacked and
+    grouped by date (which pairs each date's counters with its weather rows
+    without a join), then folded into one row.
     """
     t = with_trip_features(trips_raw)
     kept = valid_trip()
@@ -70,11 +71,17 @@ def trip_quality_metrics(trips_raw: DataFrame, weather: DataFrame) -> DataFrame:
     )
     days = (
         weather.where(F.col("date").isNotNull())
-        .groupBy("date")
+        .groupBy(F.col("date").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("weather_rows"))
     )
-    j = per_date.join(days, per_date["pickup_date"] == days["date"], "full_outer")
-    return j.agg(
+    counters = [c for c in per_date.columns if c != "pickup_date"]
+    stacked = per_date.unionByName(days, allowMissingColumns=True)
+    paired = stacked.groupBy("pickup_date").agg(
+        *[F.sum(c).alias(c) for c in counters], F.max("weather_rows").alias("weather_rows")
+    )
+    # A NULL pickup date never matches a weather date.
+    weather_rows = F.when(F.col("pickup_date").isNotNull(), F.col("weather_rows"))
+    return paired.agg(
         _total("raw_rows").alias("raw_rows"),
         _total("null_pickup").alias("null_pickup"),
         _total("null_dropoff").alias("null_dropoff"),
@@ -83,10 +90,10 @@ def trip_quality_metrics(trips_raw: DataFrame, weather: DataFrame) -> DataFrame:
         _total("kept_null_pickup").alias("kept_null_pickup"),
         _total("kept_null_duration").alias("kept_null_duration"),
         _total("kept_negative_duration").alias("kept_negative_duration"),
-        F.coalesce(F.sum(F.when(F.col("weather_rows").isNull(), F.col("kept_rows"))), F.lit(0))
+        F.coalesce(F.sum(F.when(weather_rows.isNull(), F.col("kept_rows"))), F.lit(0))
         .cast("bigint")
         .alias("kept_without_weather"),
-        F.count(F.when(F.col("weather_rows") > 1, F.lit(1))).cast("bigint").alias("repeated_weather_dates"),
+        F.count(F.when(weather_rows > 1, F.lit(1))).cast("bigint").alias("repeated_weather_dates"),
     )
 
 
