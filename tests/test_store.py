@@ -189,3 +189,22 @@ def test_rebalanced_write_splits_a_hot_date(spark, scratch):
     assert len(hot) > 1
     back = spark.read.parquet(f"{scratch}/t")
     assert back.count() == 300_000 and back.where("pickup_date = '2016-03-01'").count() == 100_000
+
+
+def test_rerun_over_remains_of_a_stopped_write_needs_no_cleanup(spark, sf001, scratch):
+    path = f"{scratch}/summary"
+    trips, weather = read_trips(spark, sf001), read_weather(spark, sf001)
+    expected = [tuple(r) for r in daily_summary(clean_trips(trips), clean_weather(weather)).collect()]
+    # What a stopped attempt can leave: some date folders written twice, a date the
+    # new result lacks, staged task output, and no completion marker.
+    remains = _summary_rows(spark).withColumn("pickup_date", F.lit("1999-12-31").cast("date"))
+    for _ in range(2):
+        remains.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(
+            "pickup_date"
+        ).parquet(path)
+    remains.write.parquet(f"{path}/_temporary/0/task_00000")
+    with pytest.raises(LoadVerificationError):
+        read_published(spark, path)
+    back, _ = run_trip_weather_etl(spark, trips, weather, path)
+    assert_same_rows([tuple(r) for r in back.collect()], expected)
+    assert "pickup_date=1999-12-31" not in os.listdir(path) and "_temporary" not in os.listdir(path)
