@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.reports import DAILY_WEATHER_DEMAND_SQL
 
 
-def _valid(c: str) -> F.Column:
+def _valid(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(c)
 
 

@@ -8,7 +8,7 @@ trip rows across the network except where exact row comparison needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.cleaning import (
@@ -19,19 +19,6 @@ from cabflow.operators.cleaning import (
 )
 from cabflow.operators.joins import broadcast_if_bounded
 
-TRIP_METRIC_COLUMNS = [
-    "raw_rows",
-    "null_pickup",
-    "null_dropoff",
-    "kept_rows",
-    "dropped_rows",
-    "kept_null_pickup",
-    "kept_null_duration",
-    "kept_negative_duration",
-    "kept_without_weather",
-    "repeated_weather_dates",
-]
-
 WEATHER_ISSUES = [
     "invalid_date",
     "duplicate_date",
@@ -42,11 +29,11 @@ WEATHER_ISSUES = [
 ]
 
 
-def _count_if(cond) -> F.Column:
+def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
 
-def _total(c: str) -> F.Column:
+def _total(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
