@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.reports import DAILY_WEATHER_DEMAND_SQL
+from cabflow.sources.workspace import materialize
 
 
 def _valid(c: str) -> Column:
@@ -94,10 +95,10 @@ def daily_demand_forecast(
     # One row per date: small whatever the trip volume. Checkpointing it to
     # the shared checkpoint folder means the trip table is scanned once,
     # not once for every pass the model fit and scoring make.
-    known = (
-        daily.where(_valid("precipitation") & _valid("snow_fall") & _valid("snow_depth"))
-        .select("pickup_date", F.col("trips").cast("double").alias("trips"), *WEATHER_FEATURES)
-        .checkpoint(eager=True)
+    known = materialize(
+        daily.where(_valid("precipitation") & _valid("snow_fall") & _valid("snow_depth")).select(
+            "pickup_date", F.col("trips").cast("double").alias("trips"), *WEATHER_FEATURES
+        )
     )
     ordered = known.select("pickup_date").orderBy(F.desc("pickup_date"))
     held = ordered.limit(holdout) if holdout > 0 else ordered.limit(0)

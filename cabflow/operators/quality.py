@@ -18,6 +18,7 @@ from cabflow.operators.cleaning import (
     with_trip_features,
 )
 from cabflow.operators.joins import broadcast_if_bounded
+from cabflow.sources.workspace import materialize
 
 WEATHER_ISSUES = [
     "invalid_date",
@@ -143,8 +144,8 @@ def duplicate_trip_records(trips_raw: DataFrame, key: str = "trip_id") -> DataFr
         hashed.groupBy("_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
         .where(F.col("copies") > 1)
-        .checkpoint(eager=True)
     )
+    ids = materialize(ids)
     candidates = ids.where(F.col("_lo") == F.col("_hi")).select(F.col("_id").alias(key))
     candidates = broadcast_if_bounded(candidates, CANDIDATE_BROADCAST_ROWS)
     row = F.struct(*cols)

@@ -31,6 +31,7 @@ from cabflow.sources.store import (
     write_partitioned,
 )
 from cabflow.sources.tables import require_source_schemas
+from cabflow.sources.workspace import materialize
 
 @dataclass
 class RunMetrics:
@@ -55,7 +56,7 @@ def read_published(spark: SparkSession, path: str, first: str | None = None, las
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small result by checkpointing it to shared storage."""
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _counts(df: DataFrame) -> tuple[int, int]:
