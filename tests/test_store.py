@@ -208,3 +208,20 @@ def test_rerun_over_remains_of_a_stopped_write_needs_no_cleanup(spark, sf001, sc
     back, _ = run_trip_weather_etl(spark, trips, weather, path)
     assert_same_rows([tuple(r) for r in back.collect()], expected)
     assert "pickup_date=1999-12-31" not in os.listdir(path) and "_temporary" not in os.listdir(path)
+
+
+def test_command_line_refresh_replaces_delivered_dates(spark, sf001, scratch, capsys):
+    import json
+
+    from cabflow.cli import main
+
+    trips_path, weather_path = f"{sf001}/taxi_trips.parquet", f"{sf001}/weather_daily.parquet"
+    out = f"{scratch}/summary"
+    assert main(["etl", "--trips", trips_path, "--weather", weather_path, "--output", out]) == 0
+    trips = read_trips(spark, sf001)
+    delivery = trips.where(F.col("tpep_pickup_datetime").startswith("2016-02"))
+    delivery.write.parquet(f"{scratch}/delivery")
+    assert main(["refresh", "--trips", f"{scratch}/delivery", "--weather", weather_path, "--output", out]) == 0
+    metrics = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert metrics["rows_read"] == delivery.count()
+    assert metrics["rows_read_back"] == read_published(spark, out).count()
