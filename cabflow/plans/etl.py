@@ -25,6 +25,7 @@ from cabflow.sources.store import (
     SUMMARY_SCHEMA,
     LoadVerificationError,
     load_counts,
+    location_exists,
     observed_count,
     read_partitioned,
     success_marker_exists,
@@ -164,7 +165,8 @@ def refresh_dates(
     (NULL included) replaces that date's whole partition, and every other
     date keeps its earlier rows. The rows read back must equal the kept
     earlier rows plus the delivery's rows. Rerunning the same delivery
-    changes nothing.
+    changes nothing. A location that does not exist yet is simply published
+    to; one holding an incomplete write is refused.
     """
     require_source_schemas(new_trips_raw, weather_raw)
     metrics = RunMetrics()
@@ -172,11 +174,17 @@ def refresh_dates(
     delivery = _materialize(summary.select(*SUMMARY_COLUMNS))
     rows, delivered_partitions = _counts(delivery)
     dates = delivery.select("pickup_date").distinct()
-    existing = read_published(spark, output)
-    others = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_anti")
-    kept_rows, kept_partitions = _counts(others)
+    # A new location is written whole: equivalent there, and a full write
+    # leaves the completion marker that a partition-by-partition one does not.
+    replace = "dates" if location_exists(spark, output) else "all"
+    if replace == "dates":
+        existing = read_published(spark, output)
+        others = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_anti")
+        kept_rows, kept_partitions = _counts(others)
+    else:
+        kept_rows, kept_partitions = 0, 0
     metrics.rows_written = write_partitioned(
-        delivery, output, replace="dates", spread="hash", tasks=delivered_partitions
+        delivery, output, replace=replace, spread="hash", tasks=delivered_partitions
     )
     metrics.partitions_written = delivered_partitions
     metrics.rows_read = observed_count(read, new_trips_raw.count)

@@ -161,3 +161,14 @@ def success_marker_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def location_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists (as a file or folder); lists it on the driver, runs no job."""
+    try:
+        _ = spark.read.format("binaryFile").load(path).schema
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+    return True

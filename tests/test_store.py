@@ -225,3 +225,19 @@ def test_command_line_refresh_replaces_delivered_dates(spark, sf001, scratch, ca
     metrics = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert metrics["rows_read"] == delivery.count()
     assert metrics["rows_read_back"] == read_published(spark, out).count()
+
+
+def test_refresh_publishes_to_a_new_location_and_refuses_an_incomplete_one(spark, sf001, scratch):
+    trips, weather = read_trips(spark, sf001), read_weather(spark, sf001)
+    delivery = trips.where(F.col("tpep_pickup_datetime").startswith("2016-02"))
+    back, _ = refresh_dates(spark, delivery, weather, f"{scratch}/new")
+    expected = daily_summary(clean_trips(delivery), clean_weather(weather))
+    assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in expected.collect()])
+    (
+        _summary_rows(spark)
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .partitionBy("pickup_date")
+        .parquet(f"{scratch}/broken")
+    )
+    with pytest.raises(LoadVerificationError):
+        refresh_dates(spark, delivery, weather, f"{scratch}/broken")
