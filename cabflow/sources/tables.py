@@ -104,22 +104,46 @@ def _read_parquet_source(spark: SparkSession, base: str, name: str) -> DataFrame
         raise
 
 
-def read_trips(spark: SparkSession, base: str) -> DataFrame:
-    """Raw trip records from ``base``, columns as delivered."""
+def read_trips(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    """Raw trip records from ``base``, columns as delivered (CSV: numbers by name)."""
+    if fmt == "csv":
+        return _checked(read_trips_csv, spark, base, TRIPS)
     return _read_parquet_source(spark, base, TRIPS)
 
 
-def read_weather(spark: SparkSession, base: str) -> DataFrame:
+def read_weather(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Raw daily weather from ``base`` with every column as text."""
+    if fmt == "csv":
+        return _checked(read_weather_csv, spark, base, WEATHER)
     df = _read_parquet_source(spark, base, WEATHER)
     return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
-def read_zones(spark: SparkSession, base: str) -> DataFrame:
-    """The zone lookup from ``base``."""
+def read_zones(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    """The zone lookup from ``base`` (CSV: location ids converted to int)."""
+    if fmt == "csv":
+        raw = _checked(lambda s, p: _csv_reader(s, None, False).csv(p), spark, base, ZONES)
+        return raw.select(
+            [
+                (F.col(f"`{c}`").try_cast("int") if _snake(c) == "location_id" else F.col(f"`{c}`")).alias(_snake(c))
+                for c in raw.columns
+            ]
+        )
     return _read_parquet_source(spark, base, ZONES)
 
 
+def _checked(reader, spark: SparkSession, base: str, name: str) -> DataFrame:
+    path = source_path(base, name, "csv")
+    try:
+        df = reader(spark, path)
+        _ = df.schema
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise MissingSourceError(f"source '{name}' not found at {path}") from exc
+        raise
+
+
 # Header spellings used by published taxi trip files, and the column each means.
 TRIP_HEADER_ALIASES = {
     "vendorid": "vendor_id",
@@ -181,17 +205,18 @@ def read_weather_csv(
     return raw.select([F.col(f"`{c}`").alias(_snake(c)) for c in raw.columns])
 
 
-def ingest_sources(spark: SparkSession, base: str) -> DataFrame:
+def ingest_sources(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """What each source under ``base`` holds: one row per source.
 
-    The sources are read in place (any Hadoop-compatible location); nothing
-    is copied to local disk. A missing source fails with its name. Row counts
-    are plain ``count(*)`` aggregates, which Parquet answers from footers.
+    The sources (``fmt`` ``parquet`` or ``csv``) are read in place from any
+    Hadoop-compatible location; nothing is copied to local disk. A missing
+    source fails with its name. Row counts are plain ``count(*)``
+    aggregates, which Parquet answers from footers.
     """
     frames = {
-        "trips": read_trips(spark, base),
-        "weather": read_weather(spark, base),
-        "zones": read_zones(spark, base),
+        "trips": read_trips(spark, base, fmt),
+        "weather": read_weather(spark, base, fmt),
+        "zones": read_zones(spark, base, fmt),
     }
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -93,3 +93,27 @@ def test_trip_csv_accepts_published_header_spellings(spark, scratch):
     assert df.columns == ["trip_id", "vendor_id", "tpep_pickup_datetime", "ratecode_id", "pu_location_id",
                           "do_location_id", "trip_distance", "fare_amount"]
     assert tuple(df.first()) == (1, 2, "2016-03-01 10:00:00", 1, 132, 236, 3.5, 12.0)
+
+
+def test_ingest_reads_csv_sources_in_place(spark, odd, scratch):
+    base = f"{scratch}/raw"
+    opts = dict(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    spark.read.parquet(f"{odd}/taxi_trips.parquet").write.options(**opts).csv(f"{base}/taxi_trips.csv")
+    spark.read.parquet(f"{odd}/weather_daily.parquet").withColumnsRenamed({"snow_fall": "snow fall"}).write.options(
+        **opts
+    ).csv(f"{base}/weather_daily.csv")
+    zones = spark.read.parquet(f"{odd}/taxi_zones.parquet")
+    zones.write.options(**opts).csv(f"{base}/taxi_zones.csv")
+    got = {r.source: (r.row_count, r.column_count) for r in ingest_sources(spark, base, "csv").collect()}
+    con = duck(odd)
+    assert got == {
+        "trips": (con.sql("SELECT count(*) FROM taxi_trips").fetchall()[0][0], 18),
+        "weather": (con.sql("SELECT count(*) FROM weather_daily").fetchall()[0][0], 7),
+        "zones": (265, 4),
+    }
+    from cabflow.sources.tables import read_weather, read_zones
+
+    assert "snow_fall" in read_weather(spark, base, "csv").columns
+    assert dict(read_zones(spark, base, "csv").dtypes)["location_id"] == "int"
+    with pytest.raises(MissingSourceError, match="taxi_trips"):
+        ingest_sources(spark, f"{scratch}/nowhere", "csv")
