@@ -20,7 +20,8 @@ from cabflow.operators.joins import broadcast_if_bounded
 from cabflow.operators.reports import daily_revenue
 from cabflow.operators.summary import SUMMARY_KEYS, finish_summary, trip_partials, weather_by_date
 from cabflow.plans.etl import CLEAN_TRIP_COLUMNS
-from cabflow.sources.tables import TRIPS, read_weather
+from cabflow.sources.store import location_exists
+from cabflow.sources.tables import TRIPS, read_weather, source_path
 from cabflow.sources.workspace import job_location
 from cabflow.streaming.upsert_log import COMPACT_EVERY, latest_rows, log_writer
 
@@ -79,8 +80,25 @@ def _start(writer: DataStreamWriter, checkpoint: str, processing_time: str | Non
     return writer.trigger(availableNow=True).start()
 
 
+def _trip_folder(spark: SparkSession, source: str, file_glob: str) -> tuple[str, str]:
+    """Where the trip files are: beside the other sources, or in a folder of their own.
+
+    A base location may hold ``taxi_trips.parquet`` as one file or as a folder
+    of part files (as Spark writes it); the stream reads the folder then.
+    """
+    if file_glob != TRIP_FILE_GLOB:
+        return source, file_glob
+    candidate = source_path(source, TRIPS)
+    if not location_exists(spark, candidate):
+        return source, file_glob
+    files = spark.read.format("binaryFile").load(candidate).inputFiles()
+    inside = [f for f in files if f.rstrip("/").rsplit("/", 1)[0].endswith(f"/{TRIPS}.parquet")]
+    return (candidate, "*.parquet") if inside else (source, file_glob)
+
+
 def _trips(spark: SparkSession, source: str, file_glob: str, max_files: int | None) -> DataFrame:
-    return clean_trips(read_trip_stream(spark, source, file_glob, max_files))
+    folder, glob = _trip_folder(spark, source, file_glob)
+    return clean_trips(read_trip_stream(spark, folder, glob, max_files))
 
 
 def start_trip_summary(

@@ -177,3 +177,18 @@ def test_log_snapshots_bound_reads_and_skip_incomplete_ones(spark, sf001, delive
     assert latest_snapshot(spark, log) == 3
     expected = daily_summary(clean_trips(trips), clean_weather(read_weather(spark, sf001)))
     assert_same_rows(_rows(read_trip_summary(spark, out, sf001)), _rows(expected))
+
+
+def test_trips_stored_as_a_folder_of_part_files(spark, sf001, scratch):
+    base = f"{scratch}/base"
+    trips = read_trips(spark, sf001)
+    trips.repartition(3).write.parquet(f"{base}/taxi_trips.parquet")
+    spark.read.parquet(f"{sf001}/weather_daily.parquet").write.parquet(f"{base}/weather_daily.parquet")
+    got = streaming_hourly_pickups(spark, base, output=f"{scratch}/hourly")
+    kept = clean_trips(trips)
+    expected = (
+        kept.where(F.col("pickup_datetime").isNotNull())
+        .groupBy(F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("w"))
+        .count()
+    )
+    assert_same_rows(_rows(got), _rows(expected))
