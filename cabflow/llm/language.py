@@ -19,9 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.samples import first_by_hash, held_out
 from cabflow.llm.words import utf8
 
 TEXTS_PER_LANGUAGE = 300
@@ -99,10 +100,8 @@ def code_lengths(trees: ContextTrees, text: bytes) -> np.ndarray:
 
 def sample_texts(documents: DataFrame, usable: Column, most: int = TEXTS_PER_LANGUAGE) -> dict[str, list[bytes]]:
     """At most ``most`` texts of each language among the usable rows, chosen by a hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = documents.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
-    chosen = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
+    chosen = F.broadcast(first_by_hash(labelled, "lang", most).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
     texts: dict[str, list[bytes]] = {}
     for lang, text in documents.join(chosen, F.col("doc_id") == F.col("_id")).select("_lang", utf8(F.col("text"))).collect():
         texts.setdefault(lang, []).append(bytes(text))
@@ -137,11 +136,6 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     return documents.select("doc_id", text).mapInPandas(score, "doc_id long, lang_pred string, score double")
 
 
-def held_out(doc_id: Column, folds: int, fold: int) -> Column:
-    """Whether a document is set aside for testing: by the CRC-32 of its id as text."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def learn_languages(documents: DataFrame) -> ContextTrees:
     """Trees for every language named in ``lang``, from documents that aren't held out."""
     return train_trees(sample_texts(documents, ~held_out(F.col("doc_id"), 3, 1)))
