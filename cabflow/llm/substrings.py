@@ -10,8 +10,8 @@ prefixes over the cluster, and walked from the top:
    mostly share theirs, so anchors are a small part of all positions. An anchor
    that occurs once ends its branch; most of the corpus is done with that.
 2. Windows under repeated anchors are grouped by anchor and full content. Each
-   group is a node 20 words deep, and Spark reduces it to its first place before
-   any shuffle, so a passage that a third of all documents share is no burden.
+   group is a node 20 words deep, and Spark reduces it to its first document
+   before any shuffle, so a passage that a third of all documents share is no burden.
 3. Each document drops the words of those windows that aren't first.
 """
 
@@ -67,12 +67,21 @@ def _windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text, anchors in zip(frame["doc_id"], frame["text"], frame["anchors"]):
             windows, at, prefix = anchored_windows(text)
             start = _under(at, anchors)
-            columns = prefix[start].view(np.int64), windows[start].view(np.int64), np.full(len(start), doc_id), start.astype(np.int32)
-            rows.append(pd.DataFrame(dict(zip(("prefix", "window", "doc_id", "start"), columns))))
+            window, first = np.unique(windows[start], return_index=True)
+            rows.append(pd.DataFrame({"prefix": prefix[start][first].view(np.int64), "window": window.view(np.int64), "doc_id": doc_id}))
         if rows:
             yield pd.concat(rows)
 
 
+def _repeats(text: bytes, anchors: np.ndarray, firsts: np.ndarray | None) -> np.ndarray:
+    """Starts of the windows that start earlier too. ``firsts`` are those that no earlier document has."""
+    windows, at, _ = anchored_windows(text)
+    start = _under(at, anchors)
+    window, first = np.unique(windows[start], return_index=True)
+    new = np.isin(window.view(np.int64), firsts) if firsts is not None else np.zeros(len(window), bool)
+    return np.delete(start, first[new])
+
+
 def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         total, removed, kept = [], [], []
@@ -80,8 +89,7 @@ def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = text.split()
             gone = 0
             if anchors is not None:
-                start = _under(anchored_windows(text)[1], anchors)
-                start = np.setdiff1d(start, firsts if firsts is not None else [], assume_unique=True).astype(np.int64)
+                start = _repeats(text, anchors, firsts)
                 change = np.zeros(len(words) + 1, np.int64)
                 np.add.at(change, start, 1)
                 np.add.at(change, start + WINDOW, -1)
@@ -111,9 +119,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     marks = anchors.join(repeated, "prefix").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     # Both uses read one shuffle of the texts.
     marked = texts.join(materialize(marks), "doc_id", "left")
-    windows = marked.mapInPandas(_windows, "prefix long, window long, doc_id long, start int")
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    firsts = windows.groupBy("prefix", "window").agg(first).groupBy("first.doc_id").agg(F.collect_list("first.start").alias("firsts"))
+    windows = marked.mapInPandas(_windows, "prefix long, window long, doc_id long")
+    holders = windows.groupBy("prefix", "window").agg(F.min("doc_id").alias("doc_id"))
+    firsts = holders.groupBy("doc_id").agg(F.collect_list("window").alias("firsts"))
     return marked.join(firsts, "doc_id", "left").mapInPandas(_remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
