@@ -26,10 +26,7 @@ def _read(spark: SparkSession, path: str, fmt: str, kind: str):
 
     if fmt == "csv":
         return tables.read_trips_csv(spark, path) if kind == "trips" else tables.read_weather_csv(spark, path)
-    df = spark.read.parquet(path)
-    if kind == "weather":
-        return df.select([df[f"`{c}`"].cast("string").alias(c) for c in df.columns])
-    return df
+    return spark.read.parquet(path)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -39,13 +36,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--weather", required=True, help="daily weather (file or folder)")
     parser.add_argument("--output", required=True, help="location of the published summary")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the inputs")
+    parser.add_argument("--keys", default="", help="columns, comma-separated, that tell trips apart if there is no trip_id")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cabflow-{args.command}").getOrCreate()
     trips = _read(spark, args.trips, args.format, "trips")
     weather = _read(spark, args.weather, args.format, "weather")
     job = run_trip_weather_etl if args.command == "etl" else refresh_dates
-    _, metrics = job(spark, trips, weather, args.output)
+    _, metrics = job(spark, trips, weather, args.output, keys=[k for k in args.keys.split(",") if k])
     print(json.dumps(dataclasses.asdict(metrics)))
     return 0
 

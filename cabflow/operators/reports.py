@@ -131,6 +131,82 @@ def zone_daily_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Kept trips, revenue and mean duration per pickup borough and hour of day."""
+    per_zone = (
+        trips.where(F.col("pickup_datetime").isNotNull())
+        .groupBy("pu_location_id", "pickup_hour")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").alias("revenue"),
+            F.sum("trip_duration_min").alias("minutes"),
+            F.count("trip_duration_min").alias("timed"),
+        )
+    )
+    lookup = broadcast_if_bounded(zones.select("location_id", "borough"))
+    j = per_zone.join(lookup, per_zone["pu_location_id"] == lookup["location_id"], "left")
+    mean = F.try_divide(F.sum("minutes"), F.sum("timed")).alias("avg_trip_duration")
+    return j.groupBy("borough", "pickup_hour").agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"), mean)
+
+
+def airfield_trip_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Share of each day's kept trips and revenue that starts in an airfield zone."""
+    per_zone = (
+        trips.where(F.col("pickup_date").isNotNull())
+        .groupBy("pickup_date", "pu_location_id")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    )
+    lookup = broadcast_if_bounded(zones.where(F.col("service_zone") == "Airfield").select("location_id"))
+    j = per_zone.join(lookup, per_zone["pu_location_id"] == lookup["location_id"], "left")
+    airfield = F.col("location_id").isNotNull()
+    days = j.groupBy("pickup_date").agg(
+        F.sum("trips").alias("trips"),
+        F.sum(F.when(airfield, F.col("trips")).otherwise(0)).alias("airfield_trips"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(F.when(airfield, F.col("revenue"))), F.lit(0.0)).alias("airfield_revenue"),
+    )
+    return days.select(
+        "pickup_date",
+        "trips",
+        "airfield_trips",
+        (F.col("airfield_trips") / F.col("trips")).alias("trip_share"),
+        F.try_divide("airfield_revenue", "revenue").alias("revenue_share"),
+    )
+
+
+def tip_pattern_report(trips: DataFrame) -> DataFrame:
+    """Average fare, average tip and tip rate per payment type and hour of day."""
+    tipped_fare = F.sum(F.when(F.col("tip_amount").isNotNull(), F.col("fare_amount")))
+    return (
+        trips.where(F.col("pickup_datetime").isNotNull())
+        .groupBy("payment_type", "pickup_hour")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("fare_amount").alias("avg_fare"),
+            F.avg("tip_amount").alias("avg_tip"),
+            (F.sum("tip_amount") / tipped_fare).alias("tip_rate"),
+        )
+    )
+
+
+def temperature_demand_report(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """Average daily kept trips per ten-degree band of the day's average temperature.
+
+    The temperature of a day without exactly one weather row, or whose text
+    isn't a plain decimal number, is unknown; such days form one row with a
+    NULL band.
+    """
+    per_date = trips.where(F.col("pickup_date").isNotNull()).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
+    text = F.when(F.count(F.lit(1)) == 1, F.max("average_temperature"))
+    days = weather.where(F.col("date").isNotNull()).groupBy("date").agg(text.alias("text"))
+    known = F.when(F.col("text").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), F.col("text").cast("double"))
+    return (
+        per_date.join(days, per_date["pickup_date"] == days["date"], "left")
+        .groupBy((F.floor(known / 10) * 10).cast("int").alias("band_start"))
+        .agg(F.count(F.lit(1)).alias("days"), F.sum("trips").alias("trips"), F.avg("trips").alias("avg_daily_trips"))
+    )
+
+
 # Equivalent SQL (DuckDB) for each report, over raw ``taxi_trips``,
 # ``weather_daily`` and ``taxi_zones`` views.
 DAILY_REVENUE_SQL = f"""
@@ -198,3 +274,40 @@ FROM trips LEFT JOIN taxi_zones ON trips.pu_location_id = taxi_zones.location_id
 WHERE trips.pickup_date IS NOT NULL
 GROUP BY trips.pickup_date, taxi_zones.borough
 """
+
+ZONE_HOURLY_DEMAND_SQL = f"""
+WITH trips AS ({CLEANED_TRIPS_SQL})
+SELECT borough, pickup_hour, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue,
+       avg(trip_duration_min) AS avg_trip_duration
+FROM trips LEFT JOIN taxi_zones ON pu_location_id = location_id
+WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+AIRFIELD_TRIP_SHARE_SQL = f"""
+WITH trips AS ({CLEANED_TRIPS_SQL}),
+marked AS (SELECT pickup_date, total_amount,
+                  pu_location_id IN (SELECT location_id FROM taxi_zones WHERE service_zone = 'Airfield') IS TRUE AS airfield
+           FROM trips WHERE pickup_date IS NOT NULL)
+SELECT pickup_date, CAST(count(*) AS BIGINT) AS trips, CAST(count(*) FILTER (airfield) AS BIGINT) AS airfield_trips,
+       count(*) FILTER (airfield) / count(*) AS trip_share,
+       coalesce(sum(total_amount) FILTER (airfield), 0) / nullif(sum(total_amount), 0) AS revenue_share
+FROM marked GROUP BY 1
+"""
+
+TIP_PATTERN_SQL = f"""
+WITH trips AS ({CLEANED_TRIPS_SQL})
+SELECT payment_type, pickup_hour, CAST(count(*) AS BIGINT) AS trips, avg(fare_amount) AS avg_fare,
+       avg(tip_amount) AS avg_tip, sum(tip_amount) / sum(fare_amount) FILTER (tip_amount IS NOT NULL) AS tip_rate
+FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+TEMPERATURE_DEMAND_SQL = f"""
+WITH trips AS ({CLEANED_TRIPS_SQL}), weather AS ({CLEANED_WEATHER_SQL}),
+demand AS (SELECT pickup_date, count(*) AS trips FROM trips WHERE pickup_date IS NOT NULL GROUP BY 1),
+days AS (SELECT date, CASE WHEN count(*) = 1 THEN max(average_temperature) END AS text
+         FROM weather WHERE date IS NOT NULL GROUP BY 1)
+SELECT CAST(floor(CASE WHEN regexp_full_match(text, '-?[0-9]+([.][0-9]+)?') THEN CAST(text AS DOUBLE) END / 10) * 10
+            AS INTEGER) AS band_start,
+       CAST(count(*) AS BIGINT) AS days, CAST(sum(trips) AS BIGINT) AS trips, avg(trips) AS avg_daily_trips
+FROM demand LEFT JOIN days ON pickup_date = date GROUP BY 1
+"""

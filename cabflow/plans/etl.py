@@ -14,12 +14,13 @@ running again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators.cleaning import CLEAN_TRIP_COLUMNS, clean_trips, clean_weather
+from cabflow.operators.cleaning import CLEAN_TRIP_COLUMNS, clean_trips, clean_weather, valid_trip
 from cabflow.operators.summary import SUMMARY_COLUMNS, daily_summary
 from cabflow.sources.store import (
     SUMMARY_SCHEMA,
@@ -34,6 +35,7 @@ from cabflow.sources.store import (
 from cabflow.sources.tables import require_source_schemas
 from cabflow.sources.workspace import materialize
 
+
 @dataclass
 class RunMetrics:
     """Counts of one publishing run."""
@@ -48,18 +50,27 @@ class RunMetrics:
     extra: dict = field(default_factory=dict)
 
 
+def _pending(spark: SparkSession, path: str) -> DataFrame:
+    """Pickup dates at ``path`` that a refresh has begun to replace but not verified."""
+    folder = f"{path.rstrip('/')}_pending"
+    if not location_exists(spark, folder):
+        return spark.createDataFrame([], "pickup_date date")
+    return spark.read.schema("pickup_date date").parquet(folder)
+
+
+def _set_pending(dates: DataFrame, path: str) -> None:
+    dates.select("pickup_date").coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}_pending")
+
+
 def read_published(spark: SparkSession, path: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """The published summary at ``path``; fails if its write never completed."""
     if not success_marker_exists(spark, path):
         raise LoadVerificationError(f"no completed summary at {path}")
+    if _pending(spark, path).count():
+        raise LoadVerificationError(f"a refresh of {path} stopped part-way; run it again")
     return read_partitioned(spark, path, SUMMARY_SCHEMA, first=first, last=last).select(*SUMMARY_COLUMNS)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small result by checkpointing it to shared storage."""
-    return materialize(df)
-
-
 def _counts(df: DataFrame) -> tuple[int, int]:
     row = load_counts(df).first()
     return int(row["record_count"]), int(row["partition_count"])
@@ -76,7 +87,7 @@ def _verify(spark: SparkSession, path: str, rows: int, partitions: int, metrics:
     Rows are counted from Parquet footers; partitions from the folders of the
     files Spark listed, NULL's default folder included.
     """
-    back = read_published(spark, path)
+    back = read_partitioned(spark, path, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
     metrics.rows_read_back, metrics.partitions_read_back = back.count(), _stored_partitions(back)
     if (metrics.rows_read_back, metrics.partitions_read_back) != (rows, partitions):
         raise LoadVerificationError(
@@ -86,11 +97,16 @@ def _verify(spark: SparkSession, path: str, rows: int, partitions: int, metrics:
     return back
 
 
-def _observed_summary(trips_raw: DataFrame, weather_raw: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+def _key(keys: Sequence[str]) -> str | Column:
+    """What tells a trip apart: ``trip_id``, or the text of the given columns."""
+    return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]) if keys else "trip_id"
+
+
+def _observed_summary(trips_raw: DataFrame, weather_raw: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Observation, Observation]:
     read = Observation("trips_read")
     kept = Observation("trips_kept")
     trips = trips_raw.observe(read, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_trips(trips).observe(kept, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_trips(trips, _key(keys)).observe(kept, F.count(F.lit(1)).alias("rows"))
     return daily_summary(cleaned, clean_weather(weather_raw)), read, kept
 
 
@@ -99,20 +115,22 @@ def run_trip_weather_etl(
     trips_raw: DataFrame,
     weather_raw: DataFrame,
     output: str,
+    keys: Sequence[str] = (),
 ) -> tuple[DataFrame, RunMetrics]:
     """Publish the daily summary at ``output``, replacing everything there.
 
     Checks the source schemas first and refuses to run on unusable sources.
+    ``keys`` names the columns that tell trips apart where there is no ``trip_id``.
     Returns the summary read back from ``output`` and the run's metrics;
     raises :class:`LoadVerificationError` if the rows or partitions read back
     differ from those written.
     """
-    require_source_schemas(trips_raw, weather_raw)
+    require_source_schemas(trips_raw, weather_raw, keys)
     metrics = RunMetrics()
-    summary, read, kept = _observed_summary(trips_raw, weather_raw)
+    summary, read, kept = _observed_summary(trips_raw, weather_raw, keys)
     back = publish_summary(spark, summary, output, metrics)
     metrics.rows_read = observed_count(read, trips_raw.count)
-    metrics.rows_kept = observed_count(kept, clean_trips(trips_raw).count)
+    metrics.rows_kept = observed_count(kept, trips_raw.where(valid_trip()).count)
     return back, metrics
 
 
@@ -132,7 +150,7 @@ def publish_summary(
     back.
     """
     metrics = metrics if metrics is not None else RunMetrics()
-    summary = _materialize(summary.select(*SUMMARY_COLUMNS))
+    summary = materialize(summary.select(*SUMMARY_COLUMNS))
     stats = load_counts(summary, extra={"joined": F.coalesce(F.sum("total_trips"), F.lit(0))}).first()
     rows, partitions = int(stats["record_count"]), int(stats["partition_count"])
     metrics.rows_joined = int(stats["joined"])
@@ -140,6 +158,8 @@ def publish_summary(
     metrics.partitions_written = partitions
     if metrics.rows_written != rows:
         raise LoadVerificationError(f"wrote {metrics.rows_written} rows, summary has {rows}")
+    if location_exists(spark, f"{output.rstrip('/')}_pending"):
+        _set_pending(summary.limit(0), output)  # every date is new, so no refresh is open any more
     return _verify(spark, output, rows, partitions, metrics)
 
 
@@ -158,6 +178,7 @@ def refresh_dates(
     new_trips_raw: DataFrame,
     weather_raw: DataFrame,
     output: str,
+    keys: Sequence[str] = (),
 ) -> tuple[DataFrame, RunMetrics]:
     """Load a new trip delivery into an existing published summary.
 
@@ -166,41 +187,50 @@ def refresh_dates(
     date keeps its earlier rows. The rows read back must equal the kept
     earlier rows plus the delivery's rows. Rerunning the same delivery
     changes nothing. A location that does not exist yet is simply published
-    to; one holding an incomplete write is refused.
+    to; one holding an incomplete write is refused. Until the rows are verified
+    the location counts as unfinished and can't be read; after a stop, a
+    delivery with all the dates that were being replaced repairs it.
     """
-    require_source_schemas(new_trips_raw, weather_raw)
+    require_source_schemas(new_trips_raw, weather_raw, keys)
     metrics = RunMetrics()
-    summary, read, kept = _observed_summary(new_trips_raw, weather_raw)
-    delivery = _materialize(summary.select(*SUMMARY_COLUMNS))
+    summary, read, kept = _observed_summary(new_trips_raw, weather_raw, keys)
+    delivery = materialize(summary.select(*SUMMARY_COLUMNS))
     rows, delivered_partitions = _counts(delivery)
     dates = delivery.select("pickup_date").distinct()
     # A new location is written whole: equivalent there, and a full write
     # leaves the completion marker that a partition-by-partition one does not.
     replace = "dates" if location_exists(spark, output) else "all"
     if replace == "dates":
-        existing = read_published(spark, output)
+        if not success_marker_exists(spark, output):
+            raise LoadVerificationError(f"no completed summary at {output}")
+        if _pending(spark, output).exceptAll(dates).count():
+            raise LoadVerificationError(f"a refresh of {output} stopped part-way; run that delivery again first")
+        existing = read_partitioned(spark, output, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
         others = existing.join(dates, existing["pickup_date"].eqNullSafe(dates["pickup_date"]), "left_anti")
         kept_rows, kept_partitions = _counts(others)
     else:
         kept_rows, kept_partitions = 0, 0
+    _set_pending(dates, output)
     metrics.rows_written = write_partitioned(
         delivery, output, replace=replace, spread="hash", tasks=delivered_partitions
     )
     metrics.partitions_written = delivered_partitions
     metrics.rows_read = observed_count(read, new_trips_raw.count)
-    metrics.rows_kept = observed_count(kept, clean_trips(new_trips_raw).count)
+    metrics.rows_kept = observed_count(kept, new_trips_raw.where(valid_trip()).count)
     metrics.extra["rows_kept_from_before"] = kept_rows
-    return _verify(spark, output, kept_rows + rows, kept_partitions + delivered_partitions, metrics), metrics
+    _verify(spark, output, kept_rows + rows, kept_partitions + delivered_partitions, metrics)
+    _set_pending(dates.limit(0), output)
+    return read_published(spark, output), metrics
 
 
 def publish_cleaned_trips(
-    spark: SparkSession, trips_raw: DataFrame, output: str, spread: str = "local"
+    spark: SparkSession, trips_raw: DataFrame, output: str, spread: str = "rebalance"
 ) -> tuple[DataFrame, int]:
     """Publish kept trips partitioned by pickup date, replacing ``output``.
 
-    ``spread="local"`` (the default) writes without a shuffle, which suits a
-    feed that arrives roughly in pickup order; use ``"rebalance"`` for input
-    in no date order. Returns the table read back and the number of rows
+    ``spread="rebalance"`` (the default) gives each date a few files of even
+    size, whatever order trips arrive in; ``"local"`` writes without a shuffle
+    and suits input sorted by date. Returns the table read back and the number of rows
     written; fails if the count read back differs.
     """
     written = write_partitioned(clean_trips(trips_raw), output, replace="all", spread=spread)

@@ -119,6 +119,26 @@ def approx_distinct_trips_daily(spark: SparkSession, source: str) -> DataFrame:
     return approx.daily_distinct_trips(_kept(spark, source))
 
 
+def zone_hourly_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Trips, revenue and mean duration per pickup borough and hour of day."""
+    return reports.zone_hourly_demand(_kept(spark, source), read_zones(spark, source))
+
+
+def airfield_trip_share(spark: SparkSession, source: str) -> DataFrame:
+    """Each day's share of trips and revenue that starts in airfield zones."""
+    return reports.airfield_trip_share(_kept(spark, source), read_zones(spark, source))
+
+
+def tip_pattern_report(spark: SparkSession, source: str) -> DataFrame:
+    """Fares and tips per payment type and hour of day."""
+    return reports.tip_pattern_report(_kept(spark, source))
+
+
+def temperature_demand_report(spark: SparkSession, source: str) -> DataFrame:
+    """Average daily trips per ten-degree band of average temperature."""
+    return reports.temperature_demand_report(_kept(spark, source), _weather(spark, source))
+
+
 def precipitation_demand_fit(spark: SparkSession, source: str) -> DataFrame:
     """Least-squares line of daily trips against precipitation."""
     return models.precipitation_demand_fit(daily_weather_demand(spark, source))

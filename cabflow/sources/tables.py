@@ -10,6 +10,8 @@ with ``try_cast``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,11 +114,10 @@ def read_trips(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFram
 
 
 def read_weather(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
-    """Raw daily weather from ``base`` with every column as text."""
+    """Raw daily weather from ``base``, columns as stored (CSV: all text)."""
     if fmt == "csv":
         return _checked(read_weather_csv, spark, base, WEATHER)
-    df = _read_parquet_source(spark, base, WEATHER)
-    return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    return _read_parquet_source(spark, base, WEATHER)
 
 
 def read_zones(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
@@ -269,9 +270,15 @@ def check_source_schemas(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
-def require_source_schemas(trips: DataFrame, weather: DataFrame) -> None:
-    """Raise :class:`SchemaMismatchError` unless both sources are usable."""
+def require_source_schemas(trips: DataFrame, weather: DataFrame, keys: Sequence[str] = ()) -> None:
+    """Raise :class:`SchemaMismatchError` unless both sources are usable.
+
+    With ``keys``, trips need those columns, of any type, in place of ``trip_id``.
+    """
     bad = [r for r in schema_findings({TRIPS: trips.schema, WEATHER: weather.schema}) if not r[3]]
+    if keys:
+        bad = [r for r in bad if r[:2] != (TRIPS, "trip_id")]
+        bad += [(TRIPS, key, None, False) for key in keys if key not in trips.columns]
     if bad:
         detail = ", ".join(f"{s}.{c} is {t or 'missing'}" for s, c, t, _ in bad)
         raise SchemaMismatchError(f"sources do not fit the job: {detail}")

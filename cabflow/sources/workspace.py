@@ -34,21 +34,11 @@ def job_location(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark)}/cabflow/{__version__}/{job}/{digest}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session has a shared folder for checkpoints."""
-    try:
-        if spark.sparkContext.getCheckpointDir():
-            return True
-    except Exception:  # sessions without a local SparkContext
-        pass
-    return bool(spark.conf.get("spark.checkpoint.dir", None))
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small intermediate result to the shared checkpoint folder.
+    """Checkpoint an intermediate result to the shared checkpoint folder.
 
     This cuts its lineage, so later passes and lost executors never recompute
-    it from the raw input. Without a checkpoint folder the frame is returned
-    as it is: the same rows, recomputed by each pass that reads it.
+    it from the raw input. Raises ``ValueError`` if the session has no such folder.
     """
-    return df.checkpoint(eager=True) if has_checkpoint_dir(df.sparkSession) else df
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

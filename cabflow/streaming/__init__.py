@@ -5,6 +5,7 @@ what is there, and get its ``StreamingQuery``), ``read_*`` (the current
 result, at any time) and ``streaming_*`` (process what is there, then read).
 """
 
+from cabflow.streaming.deliveries import streaming_late_trip_watermark
 from cabflow.streaming.trips import (
     TRIP_FILE_GLOB,
     read_daily_revenue,
@@ -18,7 +19,6 @@ from cabflow.streaming.trips import (
     start_trip_summary,
     streaming_daily_revenue,
     streaming_hourly_pickups,
-    streaming_late_trip_watermark,
     streaming_partitioned_sink,
     streaming_trip_summary,
 )

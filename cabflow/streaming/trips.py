@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabflow.functions.features import instant_to_wallclock, wallclock_to_instant
 from cabflow.operators.cleaning import CLEANED_TRIPS_SQL, clean_trips, clean_weather
 from cabflow.operators.joins import broadcast_if_bounded
 from cabflow.operators.reports import daily_revenue
 from cabflow.operators.summary import SUMMARY_KEYS, finish_summary, trip_partials, weather_by_date
 from cabflow.plans.etl import CLEAN_TRIP_COLUMNS
-from cabflow.sources.store import location_exists
-from cabflow.sources.tables import TRIPS, read_weather, source_path
+from cabflow.sources.tables import TRIPS, read_weather
 from cabflow.sources.workspace import job_location
-from cabflow.streaming.upsert_log import COMPACT_EVERY, latest_rows, log_writer
+from cabflow.streaming.current_values import read_current, value_writer
+
+# Files that one batch of the partitioned sink may write for a pickup date.
+FILES_PER_DATE = 4
 
 # File names of trip deliveries in a folder shared with other sources.
 TRIP_FILE_GLOB = f"{TRIPS}*.parquet"
@@ -38,16 +39,17 @@ def read_trip_stream(
 ) -> DataFrame:
     """Trip records from the files in ``folder`` matching ``file_glob``, as a stream.
 
+    A match may also be a folder of part files, as Spark writes a table.
     Without ``schema`` it is taken once from the files already there
     (footers only), so a folder with no files yet needs one.
     ``max_files_per_trigger`` bounds how many new files one micro-batch takes.
     """
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+        schema = spark.read.parquet(f"{folder}/{file_glob}").schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def _location(spark: SparkSession, job: str, source: str, output: str | None) -> str:
@@ -59,7 +61,7 @@ def _weather_dates(spark: SparkSession, source: str) -> DataFrame:
     return broadcast_if_bounded(weather_by_date(weather), bounded_by=weather)
 
 
-# Rows of each job's upsert log (see :mod:`cabflow.streaming.upsert_log`).
+# Rows of each job's current values (see :mod:`cabflow.streaming.current_values`).
 SUMMARY_PARTIALS_DDL = (
     "pickup_date date, bus_number int, trips bigint, fare_sum double, fare_n bigint, "
     "tip_sum double, tip_n bigint, amount_sum double, seconds_sum bigint, seconds_n bigint"
@@ -68,7 +70,8 @@ DAILY_AMOUNT_DDL = "pickup_date date, amount_sum double"
 HOURLY_COUNT_DDL = "window_start timestamp_ntz, trips bigint"
 
 
-def _schema(spark: SparkSession, ddl: str) -> StructType:
+def table_schema(spark: SparkSession, ddl: str) -> StructType:
+    """The schema that ``ddl`` describes."""
     return spark.createDataFrame([], ddl).schema
 
 
@@ -80,25 +83,8 @@ def _start(writer: DataStreamWriter, checkpoint: str, processing_time: str | Non
     return writer.trigger(availableNow=True).start()
 
 
-def _trip_folder(spark: SparkSession, source: str, file_glob: str) -> tuple[str, str]:
-    """Where the trip files are: beside the other sources, or in a folder of their own.
-
-    A base location may hold ``taxi_trips.parquet`` as one file or as a folder
-    of part files (as Spark writes it); the stream reads the folder then.
-    """
-    if file_glob != TRIP_FILE_GLOB:
-        return source, file_glob
-    candidate = source_path(source, TRIPS)
-    if not location_exists(spark, candidate):
-        return source, file_glob
-    files = spark.read.format("binaryFile").load(candidate).inputFiles()
-    inside = [f for f in files if f.rstrip("/").rsplit("/", 1)[0].endswith(f"/{TRIPS}.parquet")]
-    return (candidate, "*.parquet") if inside else (source, file_glob)
-
-
 def _trips(spark: SparkSession, source: str, file_glob: str, max_files: int | None) -> DataFrame:
-    folder, glob = _trip_folder(spark, source, file_glob)
-    return clean_trips(read_trip_stream(spark, folder, glob, max_files))
+    return clean_trips(read_trip_stream(spark, source, file_glob, max_files))
 
 
 def start_trip_summary(
@@ -108,25 +94,23 @@ def start_trip_summary(
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping per (date, bus) summary partials of the trip stream at ``output``.
 
-    Spark's state store holds additive partials per group and each batch
-    logs the groups it changed, snapshotting all current values every
-    ``compact_every`` batches. With ``processing_time`` (for example
+    Spark's state store holds additive partials per group, and each batch
+    merges the groups it changed into the stored values. With ``processing_time`` (for example
     ``"1 minute"``) the query keeps running; without, it processes what is
     there and stops. Read the current summary with :func:`read_trip_summary`.
     """
     partials = trip_partials(_trips(spark, source, file_glob, max_files_per_trigger), SUMMARY_KEYS)
-    log = log_writer(f"{output}/partials", SUMMARY_KEYS, compact_every)
+    log = value_writer(f"{output}/partials", SUMMARY_KEYS)
     writer = partials.writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, f"{output}/_checkpoint", processing_time)
 
 
 def read_trip_summary(spark: SparkSession, output: str, weather_source: str) -> DataFrame:
     """The current daily summary kept at ``output``, finished against the fixed weather."""
-    current = latest_rows(spark, f"{output}/partials", SUMMARY_KEYS, _schema(spark, SUMMARY_PARTIALS_DDL))
+    current = read_current(spark, f"{output}/partials", table_schema(spark, SUMMARY_PARTIALS_DDL))
     return finish_summary(current, _weather_dates(spark, weather_source))
 
 
@@ -155,12 +139,11 @@ def start_daily_revenue(
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping the revenue of kept trips per pickup date at ``output``."""
     trips = _trips(spark, source, file_glob, max_files_per_trigger)
     per_date = trips.groupBy("pickup_date").agg(F.sum("total_amount").alias("amount_sum"))
-    log = log_writer(f"{output}/per_date", ["pickup_date"], compact_every)
+    log = value_writer(f"{output}/per_date", ["pickup_date"])
     writer = per_date.writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, f"{output}/_checkpoint", processing_time)
 
@@ -171,7 +154,7 @@ def read_daily_revenue(spark: SparkSession, output: str, weather_source: str) ->
     A date with ``k`` weather rows reports ``k`` times its revenue, as the
     summary does.
     """
-    current = latest_rows(spark, f"{output}/per_date", ["pickup_date"], _schema(spark, DAILY_AMOUNT_DDL))
+    current = read_current(spark, f"{output}/per_date", table_schema(spark, DAILY_AMOUNT_DDL))
     w = _weather_dates(spark, weather_source)
     j = current.join(w, current["pickup_date"] == w["date"], "left")
     scaled = j.select(
@@ -206,33 +189,18 @@ def start_hourly_pickups(
     file_glob: str = TRIP_FILE_GLOB,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    delay: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start counting kept trips per one-hour pickup window at ``output``.
-
-    With ``delay`` a watermark of the latest pickup seen minus ``delay`` is
-    kept: as in any Spark stateful query, a micro-batch drops records older
-    than the watermark reached by the batches before it, and closed windows
-    leave the state, so the state stays bounded however long the stream
-    runs. Without it, late records always count.
-    """
+    """Start counting kept trips per one-hour pickup window at ``output``. Late records always count."""
     trips = _trips(spark, source, file_glob, max_files_per_trigger).where(F.col("pickup_datetime").isNotNull())
-    if delay:
-        timed = trips.select(wallclock_to_instant("pickup_datetime").alias("pickup_datetime"))
-        counts = _hourly_counts(timed.withWatermark("pickup_datetime", delay)).select(
-            instant_to_wallclock(F.col("window.start")).alias("window_start"), "trips"
-        )
-    else:
-        counts = _hourly_counts(trips).select(F.col("window.start").alias("window_start"), "trips")
-    log = log_writer(f"{output}/windows", ["window_start"], compact_every)
+    counts = _hourly_counts(trips).select(F.col("window.start").alias("window_start"), "trips")
+    log = value_writer(f"{output}/windows", ["window_start"])
     writer = counts.writeStream.outputMode("update").foreachBatch(log)
     return _start(writer, f"{output}/_checkpoint", processing_time)
 
 
 def read_hourly_pickups(spark: SparkSession, output: str) -> DataFrame:
     """The current kept-trip count per one-hour pickup window kept at ``output``."""
-    return latest_rows(spark, f"{output}/windows", ["window_start"], _schema(spark, HOURLY_COUNT_DDL))
+    return read_current(spark, f"{output}/windows", table_schema(spark, HOURLY_COUNT_DDL))
 
 
 def streaming_hourly_pickups(
@@ -248,21 +216,6 @@ def streaming_hourly_pickups(
     return read_hourly_pickups(spark, loc)
 
 
-def streaming_late_trip_watermark(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    delay: str = "6 hours",
-    file_glob: str = TRIP_FILE_GLOB,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Hourly pickup counts that drop trips arriving more than ``delay``
-    behind the latest pickup seen (see :func:`start_hourly_pickups`)."""
-    loc = _location(spark, "streaming_late_trip_watermark", source, output)
-    start_hourly_pickups(spark, source, loc, file_glob, max_files_per_trigger, delay=delay).awaitTermination()
-    return read_hourly_pickups(spark, loc)
-
-
 def start_partitioned_sink(
     spark: SparkSession,
     source: str,
@@ -275,9 +228,11 @@ def start_partitioned_sink(
 
     Spark's file sink records each batch's files in its metadata log, so a
     restarted query neither loses nor repeats a row, and readers see only
-    committed batches.
+    committed batches. Each batch writes at most ``FILES_PER_DATE`` files for a
+    date, so a busy date is still written by several tasks.
     """
-    trips = _trips(spark, source, file_glob, max_files_per_trigger)
+    share = F.pmod(F.xxhash64("trip_id"), F.lit(FILES_PER_DATE))
+    trips = _trips(spark, source, file_glob, max_files_per_trigger).repartition("pickup_date", share)
     writer = (
         trips.writeStream.format("parquet")
         .outputMode("append")

@@ -24,6 +24,10 @@ CASES = {
     "snow_impact_report": reports.SNOW_IMPACT_SQL,
     "hourly_demand_profile": reports.HOURLY_DEMAND_SQL,
     "zone_daily_trips": reports.ZONE_DAILY_TRIPS_SQL,
+    "zone_hourly_demand": reports.ZONE_HOURLY_DEMAND_SQL,
+    "airfield_trip_share": reports.AIRFIELD_TRIP_SHARE_SQL,
+    "tip_pattern_report": reports.TIP_PATTERN_SQL,
+    "temperature_demand_report": reports.TEMPERATURE_DEMAND_SQL,
     "precipitation_demand_fit": models.PRECIPITATION_DEMAND_FIT_SQL,
     "trip_quality_metrics": quality.TRIP_QUALITY_METRICS_SQL,
     "weather_quality_report": quality.WEATHER_QUALITY_SQL,

@@ -86,38 +86,49 @@ def test_partitioned_sink_is_exactly_once_across_restarts(spark, delivered):
     assert_same_rows(_rows(back), _rows(kept))
 
 
-def test_watermark_drops_trips_later_than_the_delay(spark, scratch):
+def _feed(spark, folder, delivered, *pickups):
+    """One delivery, as one more file of the feed."""
+    rows = builders.trips(spark, *[{"trip_id": i, "tpep_pickup_datetime": p} for i, p in enumerate(pickups)])
+    rows.withColumn("delivered_at", F.lit(delivered).cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("files_at_once", [1, None])
+def test_hours_close_behind_the_latest_plausible_pickup(spark, scratch, files_at_once):
     folder = f"{scratch}/incoming"
-    deliveries = [
-        [(1, "2016-03-01 10:05:00"), (2, "2016-03-01 20:05:00")],
-        [(3, "2016-03-01 21:05:00")],
-        # 11:05 arrives after pickups up to 21:05 were seen: later than 6 hours.
-        [(4, "2016-03-01 11:05:00"), (5, "2016-03-01 19:05:00")],
-    ]
-    for rows in deliveries:
-        df = builders.trips(spark, *[{"trip_id": i, "tpep_pickup_datetime": t} for i, t in rows])
-        df.coalesce(1).write.mode("append").parquet(folder)
-    out = streaming_late_trip_watermark(
-        spark, folder, output=f"{scratch}/wm", delay="6 hours", file_glob=GLOB, max_files_per_trigger=1
-    )
-    got = {r.window_start: r.trips for r in out.collect()}
-    assert got == {
+
+    def counts():
+        got = streaming_late_trip_watermark(
+            spark, folder, output=f"{scratch}/wm", file_glob=GLOB, max_files_per_trigger=files_at_once
+        )
+        return {r.window_start: r.trips for r in got.collect()}
+
+    # The meter that says 2041 has a wrong clock: counted, but it closes no hour.
+    _feed(spark, folder, "2016-03-01 22:00:00", "2016-03-01 10:05:00", "2016-03-01 20:05:00", "2041-01-01 00:00:00")
+    counts()
+    # 13:30 is over six hours behind 20:05, but its hour ends at 14:00, before the mark of 14:05.
+    _feed(spark, folder, "2016-03-02 00:00:00", "2016-03-01 23:05:00", "2016-03-01 13:30:00", "2016-03-01 14:01:00")
+    _feed(spark, folder, "2016-03-02 02:00:00", "2016-03-01 16:59:00", "2016-03-01 17:00:00")
+    expected = {
         dt.datetime(2016, 3, 1, 10): 1,
-        dt.datetime(2016, 3, 1, 19): 1,
+        dt.datetime(2016, 3, 1, 14): 1,
+        dt.datetime(2016, 3, 1, 17): 1,
         dt.datetime(2016, 3, 1, 20): 1,
-        dt.datetime(2016, 3, 1, 21): 1,
+        dt.datetime(2016, 3, 1, 23): 1,
+        dt.datetime(2041, 1, 1, 0): 1,
     }
+    assert counts() == expected
+    assert counts() == expected  # nothing new
 
 
 def test_batch_replayed_after_a_crash_is_counted_once(spark, sf001, delivered):
     from cabflow.operators.summary import SUMMARY_KEYS, finish_summary, trip_partials, weather_by_date
     from cabflow.streaming.trips import read_trip_stream
-    from cabflow.streaming.upsert_log import latest_rows, log_writer
+    from cabflow.streaming.current_values import read_current, value_writer
 
     trips, folder, scratch = delivered
     _deliver(trips, folder, [2, 3])
     log, checkpoint = f"{scratch}/log", f"{scratch}/ck"
-    write = log_writer(log)
+    write = value_writer(log, SUMMARY_KEYS)
 
     def crash_after_second_write(batch, batch_id):
         write(batch, batch_id)
@@ -135,7 +146,7 @@ def test_batch_replayed_after_a_crash_is_counted_once(spark, sf001, delivered):
     run_until_caught_up(partials().writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
     weather = clean_weather(read_weather(spark, sf001))
-    got = finish_summary(latest_rows(spark, log, SUMMARY_KEYS, partials().schema), weather_by_date(weather))
+    got = finish_summary(read_current(spark, log, partials().schema), weather_by_date(weather))
     assert_same_rows(_rows(got), _rows(daily_summary(clean_trips(trips), weather)))
 
 
@@ -156,27 +167,27 @@ def test_continuous_summary_picks_up_new_deliveries(spark, sf001, delivered):
         query.stop()
 
 
-def test_log_snapshots_bound_reads_and_skip_incomplete_ones(spark, sf001, delivered):
-    import os
+def test_reads_list_as_many_files_after_many_batches(spark, scratch):
+    from cabflow.streaming.current_values import read_current, value_writer
 
-    from cabflow.streaming import read_trip_summary, start_trip_summary
-    from cabflow.streaming.upsert_log import latest_snapshot, snapshot_root
+    write, listed = value_writer(scratch, ["k"]), []
+    for batch in range(12):
+        write(spark.createDataFrame([(batch % 4, batch), (None, batch)], "k int, v int"), batch)
+        current = read_current(spark, scratch, spark.createDataFrame([], "k int, v int").schema)
+        listed.append(len(current.inputFiles()))
+    assert {r.k: r.v for r in current.collect()} == {0: 8, 1: 9, 2: 10, 3: 11, None: 11}
+    assert max(listed) <= 2
 
-    trips, folder, scratch = delivered
-    out = f"{scratch}/compacted"
-    start_trip_summary(spark, folder, out, GLOB, max_files_per_trigger=1, compact_every=2).awaitTermination()
-    _deliver(trips, folder, [2, 3])
-    start_trip_summary(spark, folder, out, GLOB, max_files_per_trigger=1, compact_every=2).awaitTermination()
-    log = f"{out}/partials"
-    assert sorted(os.listdir(snapshot_root(log))) == ["upto=1", "upto=3"]
-    assert latest_snapshot(spark, log) == 3
-    # A snapshot whose write never finished: wrong values and no completion marker.
-    spark.read.parquet(f"{snapshot_root(log)}/upto=3").withColumn("trips", F.lit(0).cast("bigint")).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).parquet(f"{snapshot_root(log)}/upto=9")
-    assert latest_snapshot(spark, log) == 3
-    expected = daily_summary(clean_trips(trips), clean_weather(read_weather(spark, sf001)))
-    assert_same_rows(_rows(read_trip_summary(spark, out, sf001)), _rows(expected))
+
+def test_sink_writes_few_files_per_date(spark, scratch):
+    import glob
+
+    folder = f"{scratch}/incoming"
+    rows = [{"trip_id": i, "tpep_pickup_datetime": f"2016-03-0{1 + i % 3} 10:00:00" if i % 4 else None} for i in range(320)]
+    builders.trips(spark, *rows).repartition(32).write.parquet(folder)
+    assert streaming_partitioned_sink(spark, folder, output=f"{scratch}/sink", file_glob=GLOB).count() == 320
+    for date in glob.glob(f"{scratch}/sink/trips/pickup_date=*"):
+        assert len(glob.glob(f"{date}/*.parquet")) <= 4
 
 
 def test_trips_stored_as_a_folder_of_part_files(spark, sf001, scratch):
