@@ -83,7 +83,7 @@ def train_trees(texts: dict[str, list[bytes]]) -> ContextTrees:
             node_of = np.arange(size**3).reshape(-1, size**depth)
             node.reshape(node_of.shape)[:, known] = len(bits) + np.arange(len(known))
             bits = np.concatenate([bits, price.astype(np.float32)])
-    return ContextTrees(languages, symbol, node, bits.reshape(-1, len(languages)))
+    return ContextTrees(languages, symbol, node, bits.reshape(-1, max(1, len(languages))))
 
 
 def code_lengths(trees: ContextTrees, text: bytes) -> np.ndarray:
@@ -144,9 +144,12 @@ def learn_languages(documents: DataFrame) -> ContextTrees:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose text has a language, columns unchanged.
 
-    Texts that are NULL or have no letter are dropped.
+    Texts that are NULL or have no letter are dropped. If no document names a
+    language to learn, none can be judged and all stay.
     """
     trees = learn_languages(documents)
+    if not trees.languages:
+        return documents
     found = identify(documents, trees).where(F.col("lang_pred") != UNDETERMINED).select(F.col("doc_id").alias("_id")).distinct()
     return documents.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
