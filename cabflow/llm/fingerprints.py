@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.words import mix, word_hashes
 
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 5_000
 MOST_RANGES = 2_000
 
 # Frequent function words of English, German, French and Spanish.
