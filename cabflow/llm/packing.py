@@ -11,7 +11,6 @@ emptiest has nothing left there is one sequence fewer.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
@@ -26,45 +25,47 @@ from cabflow.sources.workspace import materialize
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 100_000
 BATCH_CHARS = 2_000_000
-CACHED_WORDS = 200_000
 END_OF_DOCUMENT = np.array([0], "<u4").tobytes()
-_UNEVEN_SPACE = re.compile(r"\s (?:\s|\Z)")
+# How byte-level BPE splits a text before it merges bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Vocabulary files write visible Latin-1 characters as they are and number the other bytes from 256.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_OF = {chr(b): b for b in _VISIBLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
-class WordTokenizer:
-    """A byte-level BPE tokenizer that remembers the ids of words.
+class ByteTokenizer:
+    """The byte-level BPE tokenizer of a file, run by the faster of two libraries.
 
-    Such tokenizers split a text before each single space and treat the parts
-    independently, so a part needs to be encoded once only. Texts with a space
-    between other white space don't split there and are encoded as a whole.
+    The vocabulary, its order and the special tokens come from the file. Texts
+    with millions of spaces in a row exceed the faster library's stack and are
+    left to the other; both give the same ids.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        special = {x.content: i for i, x in self.tokenizer.get_added_tokens_decoder().items()}
+        ranks = {
+            bytes(map(_BYTE_OF.__getitem__, token)): i for token, i in self.tokenizer.get_vocab().items() if token not in special
+        }
+        self.encoding = Encoding(path, pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [[x] if _UNEVEN_SPACE.search(x) else x.split(" ") for x in texts]
-        first, rest = self._encode([x[0] for x in parts]), [x[1:] for x in parts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*rest).difference(self.known))
-        self.known.update(zip(new, self._encode([" " + x for x in new])))
-        return [a + b"".join(map(self.known.__getitem__, x)) for a, x in zip(first, rest)]
+    def __call__(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def byte_tokenizer(path: str) -> ByteTokenizer:
     """One tokenizer for all tasks of a Python worker."""
-    return WordTokenizer(path)
+    return ByteTokenizer(path)
 
 
 def batches_of_chars(texts: list[str], most: int = BATCH_CHARS) -> Iterator[slice]:
@@ -89,12 +90,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUEN
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenize = word_tokenizer(tokenizer_path)
+        tokenize = byte_tokenizer(tokenizer_path)
         for frame in frames:
             texts = frame["text"].tolist()
             for part in batches_of_chars(texts):
                 rows = []
-                for doc_id, ids in zip(frame["doc_id"].iloc[part], tokenize(texts[part])):
+                for doc_id, ids in zip(frame["doc_id"].iloc[part], map(tokenize, texts[part])):
                     ids += END_OF_DOCUMENT
                     n = len(ids) // 4
                     starts = [0, *range(n % length or length, n, length)]

@@ -95,6 +95,14 @@ def test_pieces_hold_the_tokenizers_ids(spark, documents):
         assert max(sequences.values()) <= 512 and len(sequences) <= 1.01 * sum(sequences.values()) / 512 + 1
 
 
+def test_very_long_runs_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    tokenizer, tokenize = Tokenizer.from_file(TOKENIZER), packing.byte_tokenizer(TOKENIZER)
+    for text in (" " * 2_000_000 + "x", "ab" * 100_000, "".join(map(chr, range(0x3000)))):
+        assert tokenize(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_local_search_empties_a_bin():
     lengths = np.array([6, 4, 6, 3, 5, 5, 1])
     bins = packing.local_search(lengths, np.array([0, 1, 1, 0, 2, 3, 3]), 10)
