@@ -9,7 +9,7 @@ any join, so only per-group partials ever meet a dimension table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.cleaning import CLEANED_TRIPS_SQL, CLEANED_WEATHER_SQL
@@ -92,6 +92,33 @@ def daily_weather_demand(trips: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def daily_kpis(trips: DataFrame) -> DataFrame:
+    """Each pickup date's figures beside seven-day totals and the same weekday a week before.
+
+    Seven-day totals cover calendar days, so a day without trips adds nothing.
+    The windows run over one row per date.
+    """
+    per_date = (
+        trips.where(F.col("pickup_date").isNotNull())
+        .groupBy("pickup_date")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").alias("revenue"),
+            F.avg("fare_amount").alias("avg_fare"),
+            F.avg("tip_amount").alias("avg_tip"),
+            F.avg("trip_duration_min").alias("avg_trip_duration"),
+        )
+    )
+    by_day = Window.orderBy(F.unix_date("pickup_date"))
+    week, week_before = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-7, -7)
+    return per_date.select(
+        "*",
+        F.sum("trips").over(week).alias("trips_7_days"),
+        F.sum("revenue").over(week).alias("revenue_7_days"),
+        F.coalesce(F.sum("trips").over(week_before), F.lit(0)).alias("trips_week_before"),
+    )
+
+
 def snow_impact(daily: DataFrame) -> DataFrame:
     """Days and mean daily trips per distinct snowfall (NaN one group, NULL another)."""
     return daily.groupBy("snow_fall").agg(
@@ -258,6 +285,17 @@ SELECT snow_fall, CAST(count(*) AS BIGINT) AS days, avg(trips) AS avg_daily_trip
 FROM daily GROUP BY snow_fall
 """
 
+DAILY_KPI_SQL = f"""
+WITH trips AS ({CLEANED_TRIPS_SQL}),
+days AS (SELECT pickup_date, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue, avg(fare_amount) AS avg_fare,
+                avg(tip_amount) AS avg_tip, avg(trip_duration_min) AS avg_trip_duration
+         FROM trips WHERE pickup_date IS NOT NULL GROUP BY 1)
+SELECT days.*, CAST(sum(near.trips) AS BIGINT) AS trips_7_days, sum(near.revenue) AS revenue_7_days,
+       CAST(coalesce((SELECT trips FROM days AS old WHERE old.pickup_date = days.pickup_date - 7), 0) AS BIGINT) AS trips_week_before
+FROM days JOIN days AS near ON near.pickup_date BETWEEN days.pickup_date - 6 AND days.pickup_date
+GROUP BY ALL
+"""
+
 HOURLY_DEMAND_SQL = f"""
 WITH trips AS ({CLEANED_TRIPS_SQL})
 SELECT pickup_date, pickup_hour, CAST(count(*) AS BIGINT) AS trips,

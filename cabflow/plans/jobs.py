@@ -89,6 +89,11 @@ def daily_weather_demand(spark: SparkSession, source: str) -> DataFrame:
     return reports.daily_weather_demand(_kept(spark, source), _weather(spark, source))
 
 
+def daily_kpi_table(spark: SparkSession, source: str) -> DataFrame:
+    """Daily figures with seven-day totals and the same weekday a week before."""
+    return reports.daily_kpis(_kept(spark, source))
+
+
 def snow_impact_report(spark: SparkSession, source: str) -> DataFrame:
     """Days and mean daily trips per snowfall value."""
     return reports.snow_impact(daily_weather_demand(spark, source))

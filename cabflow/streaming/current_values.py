@@ -1,6 +1,6 @@
 """The current result of a streaming aggregation, kept in three folders in turn.
 
-Results are small: dates by buses, or hours. Each micro-batch merges its values
+Results are dates by buses, hours, or one record a trip. Each micro-batch merges its values
 with those before it and writes all of them to the folder whose turn it is.
 Readers take the newest complete folder, so a read lists the same few files
 however long the stream has run. A batch replayed after a failure starts from

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["taxi_trips", "weather_daily", "taxi_zones"]
+TABLES = ["taxi_trips", "trip_feed", "weather_daily", "taxi_zones"]
 
 
 def data_root() -> str:

@@ -21,6 +21,7 @@ CASES = {
     "bus_ranking_report": reports.BUS_RANKING_SQL,
     "summary_preview": reports.SUMMARY_PREVIEW_SQL,
     "daily_weather_demand": reports.DAILY_WEATHER_DEMAND_SQL,
+    "daily_kpi_table": reports.DAILY_KPI_SQL,
     "snow_impact_report": reports.SNOW_IMPACT_SQL,
     "hourly_demand_profile": reports.HOURLY_DEMAND_SQL,
     "zone_daily_trips": reports.ZONE_DAILY_TRIPS_SQL,
