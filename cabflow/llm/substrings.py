@@ -29,6 +29,7 @@ from cabflow.sources.workspace import materialize
 
 WINDOW = 20
 PREFIX = 8
+NO_ID = -(1 << 63)  # stands for a missing id, so that ids stay integers in pandas
 
 
 def anchored_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,13 +46,14 @@ def anchored_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        places, hashes = [], []
+        frame = frame[frame["doc_id"] != NO_ID]
+        places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for text in frame["text"]:
             _, at, prefix = anchored_windows(text)
             new = np.append(True, at[1:] != at[:-1])[: len(at)]
             places.append(at[new])
             hashes.append(prefix[new])
-        doc_ids = np.repeat(frame["doc_id"].to_numpy(), [len(x) for x in places])
+        doc_ids = np.repeat(frame["doc_id"].to_numpy(), [len(x) for x in places[1:]])
         yield pd.DataFrame({"prefix": np.concatenate(hashes).view(np.int64), "doc_id": doc_ids, "at": np.concatenate(places).astype(np.int32)})
 
 
@@ -110,10 +112,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ``n_removed`` and ``kept``, the words left, joined by single spaces.
 
     NULL and empty texts have no words. Texts of fewer than 20 words stay as
-    they are. Documents are told apart by ``doc_id``, so ids must be unique and
-    not NULL. Other columns are ignored.
+    they are. Rows that share an id aren't earlier than each other, so each keeps
+    what no smaller id has. Rows without an id stay whole, and nothing is removed
+    for their sake. Other columns are ignored. An empty table gives an empty result.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("text"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    texts = documents.select(doc_id, utf8(F.col("text")).alias("text"))
     anchors = texts.mapInPandas(_anchors, "prefix long, doc_id long, at int")
     repeated = anchors.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
     marks = anchors.join(repeated, "prefix").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
@@ -122,7 +126,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     windows = marked.mapInPandas(_windows, "prefix long, window long, doc_id long")
     holders = windows.groupBy("prefix", "window").agg(F.min("doc_id").alias("doc_id"))
     firsts = holders.groupBy("doc_id").agg(F.collect_list("window").alias("firsts"))
-    return marked.join(firsts, "doc_id", "left").mapInPandas(_remove, "doc_id long, n_words long, n_removed long, kept string")
+    kept = marked.join(firsts, "doc_id", "left").mapInPandas(_remove, "doc_id long, n_words long, n_removed long, kept string")
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -120,3 +120,11 @@ def test_empty_tables_and_missing_ids(spark, documents):
     odd = spark.createDataFrame([(None, "x", None, "d", 1, 1), (1, "x", "s", "d", 1, 1), (1, "x", "s", "d", 1, 1)], DDL)
     assert exact_duplicates(odd).where("kept").select("doc_id").distinct().count() == 1
     assert near_duplicates(odd).count() == 3 and take_mix(odd).columns == odd.columns
+
+
+def test_repeated_passages_with_shared_and_missing_ids(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(25)) for x in "ab")
+    rows = [(None, a), (None, a), (1 << 60, a), ((1 << 60) + 1, a), (5, b), (5, b), (5, b + " " + b), (6, b)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    removed = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got)
+    assert removed == [(0, 25, 0), (0, 25, 0), (5, 25, 0), (5, 25, 0), (5, 50, 25), (6, 25, 25), (1 << 60, 25, 0), ((1 << 60) + 1, 25, 25)]
