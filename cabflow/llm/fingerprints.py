@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.words import mix, word_hashes
 
 ROWS_PER_RANGE = 5_000
@@ -128,11 +129,11 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
                         )
                     )
                 held = None if guest else (doc_id, text, own, range_)
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=columns)
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     columns = [field.split()[0] for field in schema.split(", ")]
-    return with_next(documents).mapInPandas(compare, schema)
+    return clear_ids(fill_ids(with_next(documents)).mapInPandas(compare, schema))
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

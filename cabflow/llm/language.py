@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.samples import first_by_hash, held_out
 from cabflow.llm.words import utf8
 
@@ -133,7 +134,7 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names, "score": scores})
 
     text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary")).alias("text")
-    return documents.select("doc_id", text).mapInPandas(score, "doc_id long, lang_pred string, score double")
+    return clear_ids(fill_ids(documents.select("doc_id", text)).mapInPandas(score, "doc_id long, lang_pred string, score double"))
 
 
 def learn_languages(documents: DataFrame) -> ContextTrees:

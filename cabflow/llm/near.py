@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected_components
+from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.words import mix, shingles, utf8
 from cabflow.sources.workspace import materialize
 
@@ -145,7 +146,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     of their texts. Other columns are ignored. An empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("text"))
-    signed = materialize(texts.mapInPandas(_signed, "doc_id long, copy binary, bands array<long>"))
+    signed = materialize(clear_ids(fill_ids(texts).mapInPandas(_signed, "doc_id long, copy binary, bands array<long>")))
     firsts = signed.where("copy is not null and doc_id is not null").groupBy("copy").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")
     )

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -101,10 +102,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUEN
                     starts = [0, *range(n % length or length, n, length)]
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
                         rows.append((doc_id, k, a, b - a, ids[4 * a : 4 * b]))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = fill_ids(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    return clear_ids(texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary"))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -194,7 +195,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The place of every piece of every document, with a checksum of its ids."""
     pieces = token_pieces(documents, tokenizer_path, length).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, length)
+    return clear_ids(pack(fill_ids(pieces), length))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.urls import host_and_path
 from cabflow.sources.workspace import materialize
 
@@ -185,7 +186,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     one host. Repeated rows are one page where different pages are counted.
     Other columns are ignored.
     """
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = fill_ids(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")), "page_id")
     pages = pages.withColumn("host", host_and_path(F.col("url"))[0])
     large = pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups")).where("groups > 1")
     large = materialize(large)
@@ -195,7 +196,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     dealt = pages.join(large, "host", "left").withColumn("part", part)
     schema = "host string, part long, page_id long, url string, texts array<string>, mains array<boolean>"
     parsed = dealt.select("host", "part", "page_id", "url", "html").mapInPandas(_parse, schema)
-    return parsed.groupBy("host", "part").applyInPandas(_unique_text, "page_id long, url string, text string")
+    texts = parsed.groupBy("host", "part").applyInPandas(_unique_text, "page_id long, url string, text string")
+    return clear_ids(texts, "page_id")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.samples import first_by_hash, held_out
 from cabflow.llm.words import utf8
 
@@ -139,7 +140,8 @@ def score_documents(documents: DataFrame, net: Network) -> DataFrame:
             scores = [score_text(shared.value, tables, text) for text in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores})
 
-    return documents.select("doc_id", utf8(F.col("text")).alias("text")).mapInPandas(score, "doc_id long, score double")
+    texts = fill_ids(documents.select("doc_id", utf8(F.col("text")).alias("text")))
+    return clear_ids(texts.mapInPandas(score, "doc_id long, score double"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

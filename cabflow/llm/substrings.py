@@ -24,12 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.ids import NO_ID, clear_ids, fill_ids
 from cabflow.llm.words import utf8, window_hashes, word_hashes
 from cabflow.sources.workspace import materialize
 
 WINDOW = 20
 PREFIX = 8
-NO_ID = -(1 << 63)  # stands for a missing id, so that ids stay integers in pandas
 
 
 def anchored_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,8 +116,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     what no smaller id has. Rows without an id stay whole, and nothing is removed
     for their sake. Other columns are ignored. An empty table gives an empty result.
     """
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    texts = documents.select(doc_id, utf8(F.col("text")).alias("text"))
+    texts = fill_ids(documents.select("doc_id", utf8(F.col("text")).alias("text")))
     anchors = texts.mapInPandas(_anchors, "prefix long, doc_id long, at int")
     repeated = anchors.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
     marks = anchors.join(repeated, "prefix").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
@@ -127,7 +126,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     holders = windows.groupBy("prefix", "window").agg(F.min("doc_id").alias("doc_id"))
     firsts = holders.groupBy("doc_id").agg(F.collect_list("window").alias("firsts"))
     kept = marked.join(firsts, "doc_id", "left").mapInPandas(_remove, "doc_id long, n_words long, n_removed long, kept string")
-    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    return clear_ids(kept)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from cabflow.llm import fingerprints, language, packing, pages, quality, urls
+from cabflow.llm import fingerprints, language, near, packing, pages, quality, urls
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 ODD_TEXTS = ["a  b", "a   b", " a b", "a\n b", "a \nb", "\t \nx y", "", "  ", "x  ", "hi <|endoftext|> there", "a　 　b c", "ünï 語 😀", None]
@@ -133,3 +133,17 @@ def test_main_text_of_pages(spark):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
     got = {r.page_id: r.text for r in pages.main_text(frame).collect()}
     assert got == {**{i: "w" * (i + 1) + " & more words" for i in range(8)}, 8: "", 9: "", 10: "A\nb c\ne"}
+
+
+def test_large_ids_keep_their_digits_beside_missing_ones(spark):
+    ids = {None, 5, (1 << 60) + 1}
+    rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    results = [
+        language.identify(rows, language.train_trees({"x": [b"text " * 9]})),
+        quality.score_documents(rows, quality.train([], [])),
+        packing.pack_documents(rows, TOKENIZER),
+        fingerprints.compare_with_edits(rows),
+        near.near_duplicates(rows),
+        pages.main_text(rows.selectExpr("doc_id AS page_id", "'http://h/' AS url", "text AS html")),
+    ]
+    assert [{r[0] for r in result.collect()} for result in results] == [ids] * 6
