@@ -14,6 +14,7 @@ the size of a host doesn't change what is found.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -120,9 +121,11 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
     return parser.blocks
 
 
-def shared_runs(pages: list[list[str]]) -> list[np.ndarray]:
+def shared_runs(pages: list[list[str]], contents: list[str]) -> list[np.ndarray]:
     """For each page, which of its words lie in a run that many different pages share.
 
+    Pages differ if their whole contents do, not only the words compared here.
+
     Sorting suffixes by their first word, then by twice as many words each turn,
     gives equal ranks to suffixes that start with the same run.
     """
@@ -138,7 +141,7 @@ def shared_runs(pages: list[list[str]]) -> list[np.ndarray]:
         rank = np.unique(rank * (len(rank) + 1) + later + 1, return_inverse=True)[1]
         length += step
     page = np.repeat(np.arange(len(pages)), sizes + 1)
-    different = np.unique([" ".join(p) for p in pages], return_inverse=True)[1]
+    different = np.unique(contents, return_inverse=True)[1]
     suffixes = np.lexsort((different[page], rank))
     run, holder = rank[suffixes], different[page][suffixes]
     new = np.append(True, (run[1:] != run[:-1]) | (holder[1:] != holder[:-1]))
@@ -156,8 +159,9 @@ def _unique_text(frame: pd.DataFrame) -> pd.DataFrame:
     """The text of each page of a group, without the runs its pages share."""
     pages = [[(text, bool(main)) for text, main in zip(texts, mains)] for texts, mains in zip(frame["texts"], frame["mains"])]
     loose = [[word for text, main in page if not main for word in text.split(" ")] for page in pages]
+    contents = [hashlib.sha256("\n".join(text for text, _ in page).encode()).hexdigest() for page in pages]
     result = []
-    for page, shared in zip(pages, shared_runs(loose)):
+    for page, shared in zip(pages, shared_runs(loose, contents)):
         kept, at = [], 0
         for text, main in page:
             if not main:

@@ -135,6 +135,19 @@ def test_main_text_of_pages(spark):
     assert got == {**{i: "w" * (i + 1) + " & more words" for i in range(8)}, 8: "", 9: "", 10: "A\nb c\ne"}
 
 
+def _texts(spark, htmls):
+    """Main texts of pages of one host, in order."""
+    rows = [(i, f"http://h/{i}", html) for i, html in enumerate(htmls)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [got[i] for i in range(len(htmls))]
+
+
+def test_pages_differ_by_their_articles(spark):
+    # Made-up pages whose only text outside the article is the same everywhere.
+    shell = "<div>Buy our great new phone today</div><article><p>story %d</article>"
+    assert _texts(spark, [shell % i for i in range(8)]) == [f"story {i}" for i in range(8)]
+
+
 def test_large_ids_keep_their_digits_beside_missing_ones(spark):
     ids = {None, 5, (1 << 60) + 1}
     rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
