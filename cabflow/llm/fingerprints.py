@@ -2,9 +2,11 @@
 
 Prose is full of words such as "the", while menus and lists have few of them.
 Each common word is an anchor, and its spot is the anchor with the next two
-words that aren't common. The set of a text's spots is its fingerprint: a
-changed word alters only the spots it belongs to. Two fingerprints are compared
-by the Jaccard index of their sets.
+words that aren't common. Longer stretches without common words, which may be
+all of a text in another language, are cut after words picked by their hash, and
+each piece is a spot too, so every such word counts. The set of a text's spots
+is its fingerprint: a changed word alters only the spots it belongs to. Two
+fingerprints are compared by the Jaccard index of their sets.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.words import mix, word_hashes
 
+PIECE_WORDS = 4  # on average
 ROWS_PER_RANGE = 5_000
 MOST_RANGES = 2_000
 
@@ -38,6 +41,17 @@ _FOLD = bytes(
 _COMMON = np.unique(word_hashes(" ".join(COMMON_WORDS).encode()))
 
 
+def _pieces(content: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """One hash for each piece of the words at the places ``left``, which no anchor reaches."""
+    if not len(left):
+        return np.zeros(0, np.uint64)
+    words = content[left]
+    ends = words[:-1] % np.uint64(PIECE_WORDS) == 0
+    first = np.flatnonzero(np.append(True, (np.diff(left) > 1) | ends))
+    place = np.arange(len(left)) - np.repeat(first, np.diff(np.append(first, len(left))))
+    return np.add.reduceat(mix(words + mix(place.astype(np.uint64) + np.uint64(1))), first)
+
+
 def spots(text: str) -> np.ndarray:
     """The sorted distinct spots of a text, as 32-bit hashes.
 
@@ -57,9 +71,12 @@ def spots(text: str) -> np.ndarray:
     following = np.append(0, (anchors - np.arange(len(anchors))))  # content words before each anchor
     anchor = np.append(np.uint64(0), words[anchors])
     anchor, following = anchor[following < len(content)], following[following < len(content)]
+    left = np.ones(len(content) + 1, bool)
+    left[following] = left[following + 1] = False
+    pieces = _pieces(content, np.flatnonzero(left[:-1]))
     content = np.append(content, np.uint64(0))
     chain = mix(mix(anchor + np.uint64(1)) + content[following]) + content[following + 1]
-    return np.unique((mix(chain) >> np.uint64(32)).astype(np.uint32))
+    return np.unique((mix(np.append(chain, pieces)) >> np.uint64(32)).astype(np.uint32))
 
 
 def fingerprint(text_spots: np.ndarray) -> str:

@@ -76,6 +76,16 @@ def test_fingerprints_across_ranges(spark, documents, monkeypatch):
     assert fingerprints.compare_with_edits(documents.limit(0)).count() == 0
 
 
+def test_every_word_of_a_text_without_common_words_counts():
+    words = [f"slovo{i}" for i in range(200)]
+    whole = fingerprints.spots(" ".join(words))
+    for i in range(len(words)):
+        changed = fingerprints.spots(" ".join([*words[:i], "jinak", *words[i + 1 :]]))
+        assert 0.85 < fingerprints.likeness(whole, changed) < 1
+    inside = "the end " + " ".join(words) + " of the story"
+    assert fingerprints.likeness(fingerprints.spots(inside), fingerprints.spots(inside.replace("slovo99 ", "jinak "))) < 1
+
+
 def test_pieces_hold_the_tokenizers_ids(spark, documents):
     from tokenizers import Tokenizer
 
