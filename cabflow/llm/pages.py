@@ -15,7 +15,6 @@ the size of a host doesn't change what is found.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,56 +35,73 @@ SHARE_OF_PAGES = 0.1
 
 MAIN = {"article", "main"}
 SKIPPED = {
-    "script", "style", "noscript", "template", "head", "title", "nav", "aside", "footer", "form", "button",
-    "select", "textarea", "dialog", "menu", "iframe", "svg", "object", "canvas", "audio", "video",
+    "script", "style", "noscript", "template", "head", "title", "button", "select", "textarea", "iframe", "svg",
+    "object", "canvas", "audio", "video",
 }
+# Not part of the text either, unless the page's article is inside.
+ASIDE = {"nav", "aside", "footer", "form", "dialog", "menu"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "label",
 }
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
-# Words in a class, id or role that mark an element as not part of the text.
+# Classes, ids and roles that mark an element as not part of the text, in the same way.
 SKIPPED_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
 }
-_NAME = re.compile(r"[A-Za-z]+")
 
 
 class BlockParser(HTMLParser):
-    """Collects the blocks of a page as (text, whether inside an article)."""
+    """Collects the blocks of a page as (pieces of text, whether inside an article).
+
+    Each piece comes with the elements around it that don't look like part of
+    the text. Only the end of the page shows which of them hold its article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped here, main here
-        self.words: list[str] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []
+        self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # tag, skipped here, main here, asides around
+        self.words: list[tuple[str, tuple[int, ...]]] = []
+        self.asides = 0
+        self.around_article: tuple[int, ...] | None = None
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, bool, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, False, ())
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.words).split())
-        if text:
-            self.blocks.append((text, self._state()[1]))
+        if self.words:
+            self.blocks.append((self.words, self._state()[1]))
         self.words = []
 
+    def texts(self) -> list[tuple[str, bool]]:
+        """The blocks without asides. Those around the least enclosed article are none."""
+        kept = set(self.around_article or ())
+        joined = [(" ".join("".join(t for t, around in words if kept.issuperset(around)).split()), main) for words, main in self.blocks]
+        return [(text, main) for text, main in joined if text]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.words.append(" ")
+            self.words.append((" ", ()))
         elif tag not in INLINE:
             self.end_block()
             if tag in CLOSED_BY_NEXT or tag not in VOID:
                 self._close_before(tag)
         if tag in VOID:
             return
-        skipped, main = self._state()
-        names = {n.lower() for key, value in attrs if key in ("class", "id", "role") for n in _NAME.findall(value or "")}
+        skipped, main, around = self._state()
+        skipped = skipped or tag in SKIPPED
+        names = {n for key, value in attrs if key in ("class", "id", "role") for n in (value or "").lower().split()}
         page_head = tag == "header" or "header" in names
-        skipped = skipped or tag in SKIPPED or bool(names & SKIPPED_NAMES) or (page_head and not main)
-        self.open.append((tag, skipped, main or tag in MAIN))
+        if tag not in ("html", "body") and (tag in ASIDE or names & SKIPPED_NAMES or (page_head and not main)):
+            self.asides += 1
+            around = (*around, self.asides)
+        if tag in MAIN and not skipped and (self.around_article is None or len(around) < len(self.around_article)):
+            self.around_article = around
+        self.open.append((tag, skipped, main or tag in MAIN, around))
 
     def _close_before(self, tag: str) -> None:
         """Close an element that the start of a block ends without an end tag."""
@@ -109,7 +125,7 @@ class BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._state()[0]:
-            self.words.append(data)
+            self.words.append((data, self._state()[2]))
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool]]:
@@ -118,7 +134,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.texts()
 
 
 def shared_runs(pages: list[list[str]], contents: list[str]) -> list[np.ndarray]:

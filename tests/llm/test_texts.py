@@ -158,6 +158,22 @@ def test_pages_differ_by_their_articles(spark):
     assert _texts(spark, [shell % i for i in range(8)]) == [f"story {i}" for i in range(8)]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<body class="single has-sidebar"><article>story</article>',
+        '<body class="sidebar"><article>story</article><div class="comments"><article>me first</article></div>',
+        '<article>story</article><article class="comment">me first</article>',
+        '<div class="content no-comments"><p>story</div>',
+        '<div class="menu"><main>story</main></div><div id="Menu">home</div>',
+        '<form><nav>home</nav><article>story</article></form>',
+        '<p>story<span class="ad">buy</span></p><footer>bye</footer>',
+    ],
+)
+def test_layout_classes_keep_the_article(html):
+    assert pages.page_blocks(html) == [("story", "<article" in html or "<main" in html)]
+
+
 def test_large_ids_keep_their_digits_beside_missing_ones(spark):
     ids = {None, 5, (1 << 60) + 1}
     rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
