@@ -1,20 +1,21 @@
 """Extract the main text of web pages.
 
 Markup says what much of a page is: scripts, menus, forms, or an element whose
-class is "sidebar". What it leaves open is decided by repetition. The remaining
-words of a host's pages are put one after the other and sorted into a suffix
-array; a run of words that many different pages share is boilerplate and goes,
-and what is unique to a page stays. Text inside an article element stays in any
-case, so mirrored articles aren't taken for boilerplate.
-
-Hosts of any size are handled in groups of about 500 pages. A run counts as
-shared if a tenth of a group's different pages have it, and three at least, so
-the size of a host doesn't change what is found.
+class is "sidebar". What it leaves open outside articles is decided by
+repetition: a run of words that several different pages of a host share is
+boilerplate and goes, and what is unique to a page stays.
+
+Shared runs are found with a suffix array over the words of a host. Only the
+first five words of a suffix matter, so suffixes are sorted by a hash of these.
+The array is built for groups of about 500 pages, which keep each run at most
+as often as it takes to be shared. Ranges of all groups' arrays are then merged
+and counted over the whole host, so a host's size doesn't change what is found.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,13 +26,16 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.urls import host_and_path
+from cabflow.llm.words import window_hashes, word_hashes
 from cabflow.sources.workspace import materialize
 
 PAGES_PER_GROUP = 500
 HOSTS_TO_BROADCAST = 10_000
 RUN_WORDS = 5
 LEAST_PAGES = 3
-SHARE_OF_PAGES = 0.1
+RUN_BITS = 40
+GROUPS_PER_RANGE = 10
+LONG_RUN = 20  # words that are no stock phrase in any block
 
 MAIN = {"article", "main"}
 SKIPPED = {
@@ -137,65 +141,115 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
     return parser.texts()
 
 
-def shared_runs(pages: list[list[str]], contents: list[str]) -> list[np.ndarray]:
-    """For each page, which of its words lie in a run that many different pages share.
+def pack(blocks: list[tuple[str, bool]]) -> bytes:
+    """A page's blocks as compressed bytes, equal for equal pages."""
+    return zlib.compress("\n".join(f"{main:d}{text}" for text, main in blocks).encode())
 
-    Pages differ if their whole contents do, not only the words compared here.
 
-    Sorting suffixes by their first word, then by twice as many words each turn,
-    gives equal ranks to suffixes that start with the same run.
+def unpack(page: bytes) -> list[tuple[str, bool]]:
+    """The blocks that ``pack`` was given."""
+    lines = zlib.decompress(page).decode().split("\n")
+    return [(line[1:], line[0] == "1") for line in lines if line]
+
+
+def page_runs(blocks: list[tuple[str, bool]]) -> np.ndarray:
+    """A number of ``RUN_BITS`` bits for each run of words, by the run's first word."""
+    words = word_hashes(" ".join(text for text, _ in blocks).encode())
+    return window_hashes(words, RUN_WORDS) >> np.uint64(64 - RUN_BITS)
+
+
+def _to_bytes(runs: np.ndarray) -> bytes:
+    """Sorted runs, all first bytes before all second ones, which compresses well."""
+    return runs.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - RUN_BITS // 8 :].T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8).reshape(RUN_BITS // 8, -1)
+    runs = np.zeros((columns.shape[1], 8), np.uint8)
+    runs[:, 8 - RUN_BITS // 8 :] = columns.T
+    return runs.view(">u8").ravel().astype(np.uint64)
+
+
+def unique_text(blocks: list[tuple[str, bool]], shared: np.ndarray) -> str:
+    """The text of a page without the words of ``shared`` runs, which are sorted.
+
+    A run may go on from one block to the next, but takes no less than its
+    length from a block with other words. In a block of mostly other words,
+    short runs are stock phrases and stay. Text inside an article stays in any case.
     """
-    sizes = np.array([len(p) for p in pages])
-    if not sizes.sum():
-        return [np.zeros(0, bool) for _ in pages]
-    words = np.concatenate([np.array([*p, f"\0{i}"], object) for i, p in enumerate(pages)])
-    rank = np.unique(words.astype(str), return_inverse=True)[1].astype(np.int64)
-    length = 1
-    while length < RUN_WORDS:
-        step = min(length, RUN_WORDS - length)  # overlapping halves give any length
-        later = np.append(rank[step:], np.full(step, -1))
-        rank = np.unique(rank * (len(rank) + 1) + later + 1, return_inverse=True)[1]
-        length += step
-    page = np.repeat(np.arange(len(pages)), sizes + 1)
-    different = np.unique(contents, return_inverse=True)[1]
-    suffixes = np.lexsort((different[page], rank))
-    run, holder = rank[suffixes], different[page][suffixes]
-    new = np.append(True, (run[1:] != run[:-1]) | (holder[1:] != holder[:-1]))
-    holders = np.bincount(run[new], minlength=rank.max() + 1)
-    least = max(LEAST_PAGES, SHARE_OF_PAGES * (different.max() + 1))
-    covered = np.zeros(len(words) + RUN_WORDS, bool)
-    starts = np.flatnonzero(holders[rank] >= least)
+    runs = page_runs(blocks)
+    starts = np.flatnonzero(np.isin(runs, shared)) if len(shared) else []
+    if not len(starts):
+        return "\n".join(text for text, _ in blocks)
+    split = [text.split(" ") for text, _ in blocks]
+    ends = np.cumsum([len(words) for words in split])
+    covered = np.zeros(ends[-1], bool)
     for k in range(RUN_WORDS):
         covered[starts + k] = True
-    ends = np.cumsum(sizes + 1)
-    return [covered[end - size - 1 : end - 1] for end, size in zip(ends, sizes)]
-
-
-def _unique_text(frame: pd.DataFrame) -> pd.DataFrame:
-    """The text of each page of a group, without the runs its pages share."""
-    pages = [[(text, bool(main)) for text, main in zip(texts, mains)] for texts, mains in zip(frame["texts"], frame["mains"])]
-    loose = [[word for text, main in page if not main for word in text.split(" ")] for page in pages]
-    contents = [hashlib.sha256("\n".join(text for text, _ in page).encode()).hexdigest() for page in pages]
-    result = []
-    for page, shared in zip(pages, shared_runs(loose, contents)):
-        kept, at = [], 0
-        for text, main in page:
-            if not main:
-                words = text.split(" ")
-                text = " ".join(w for w, s in zip(words, shared[at : at + len(words)]) if not s)
-                at += len(words)
-            if text:
-                kept.append(text)
-        result.append("\n".join(kept))
-    return pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": result})
+    parts = np.split(covered, ends[:-1])
+    kept = []
+    for words, part, (text, main) in zip(split, parts, blocks):
+        if part.any() and not main:
+            if not part.all():
+                least = RUN_WORDS if part.mean() >= 0.5 else LONG_RUN
+                edges = np.flatnonzero(np.diff(part, prepend=False, append=False))
+                for start, end in zip(edges[::2], edges[1::2]):
+                    part[start:end] = end - start >= least
+            text = " ".join(word for word, gone in zip(words, part) if not gone)
+        if text:
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each different page of a frame, with the ids and URLs that have it."""
     for frame in frames:
-        blocks = [page_blocks(html) for html in frame.pop("html")]
-        frame["texts"] = [[text for text, _ in page] for page in blocks]
-        frame["mains"] = [[main for _, main in page] for page in blocks]
-        yield frame
+        found: dict[tuple[str, int, bytes], tuple[list, list]] = {}
+        for host, groups, page_id, url, html in frame.itertuples(index=False, name=None):
+            page = pack(page_blocks(html))
+            ids, urls = found.setdefault((host, groups, page), ([], []))
+            ids.append(page_id)
+            urls.append(url)
+        rows = [
+            (host, int.from_bytes(hashlib.sha256(page).digest()[:7]) % groups, groups, page, ids, urls)
+            for (host, groups, page), (ids, urls) in found.items()
+        ]
+        yield pd.DataFrame(rows, columns=["host", "part", "groups", "page", "ids", "urls"])
+
+
+def _group_runs(frame: pd.DataFrame) -> pd.DataFrame:
+    """The sorted runs of a group's different pages, cut into ranges.
+
+    A run is there once for each page that has it, up to ``LEAST_PAGES`` times.
+    """
+    host, part, groups = frame.loc[0, ["host", "part", "groups"]]
+    runs = np.sort(np.concatenate([np.unique(page_runs(unpack(page))) for page in frame["page"].unique()]))
+    if len(runs) > LEAST_PAGES:
+        runs = runs[np.append(np.ones(LEAST_PAGES, bool), runs[LEAST_PAGES:] != runs[:-LEAST_PAGES])]
+    ranges = -(-int(groups) // GROUPS_PER_RANGE)
+    cuts = np.array([(i << RUN_BITS) // ranges for i in range(1, ranges)], np.uint64)
+    rows = [(host, i, part, _to_bytes(own)) for i, own in enumerate(np.split(runs, np.searchsorted(runs, cuts))) if len(own)]
+    return pd.DataFrame(rows, columns=["host", "range", "part", "runs"])
+
+
+def _shared_runs(frame: pd.DataFrame) -> pd.DataFrame:
+    """For each group of a host, those of its runs that enough pages of the host have."""
+    groups = [_from_bytes(data) for data in frame["runs"]]
+    runs, pages = np.unique(np.concatenate(groups), return_counts=True)
+    shared = runs[pages >= LEAST_PAGES]
+    own = [np.intersect1d(group, shared) for group in groups] if len(shared) else [shared] * len(groups)
+    result = pd.DataFrame({"host": frame["host"], "part": frame["part"], "runs": [_to_bytes(x) for x in own]})
+    return result[[len(x) > 0 for x in own]]
+
+
+def _group_texts(pages: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    """The text of each page of a group, without the runs that its host's pages share."""
+    runs = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_from_bytes, shared["runs"])]))
+    rows = []
+    for page, ids, urls in zip(pages["page"], pages["ids"], pages["urls"]):
+        text = unique_text(unpack(page), runs)
+        rows += [(page_id, url, text) for page_id, url in zip(ids, urls)]
+    return pd.DataFrame(rows, columns=["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -203,8 +257,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, and blocks are joined by line
     breaks. A NULL or empty page has an empty text. Pages with a NULL URL form
-    one host. Repeated rows are one page where different pages are counted.
-    Other columns are ignored.
+    one host. Pages with the same blocks count as one where different pages are
+    counted. Other columns are ignored.
     """
     pages = fill_ids(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")), "page_id")
     pages = pages.withColumn("host", host_and_path(F.col("url"))[0])
@@ -212,11 +266,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     large = materialize(large)
     if large.count() <= HOSTS_TO_BROADCAST:
         large = F.broadcast(large)
-    part = F.pmod(F.xxhash64("page_id"), F.coalesce("groups", F.lit(1)))
-    dealt = pages.join(large, "host", "left").withColumn("part", part)
-    schema = "host string, part long, page_id long, url string, texts array<string>, mains array<boolean>"
-    parsed = dealt.select("host", "part", "page_id", "url", "html").mapInPandas(_parse, schema)
-    texts = parsed.groupBy("host", "part").applyInPandas(_unique_text, "page_id long, url string, text string")
+    dealt = pages.join(large, "host", "left").select("host", F.coalesce("groups", F.lit(1)).alias("groups"), "page_id", "url", "html")
+    schema = "host string, part long, groups long, page binary, ids array<long>, urls array<string>"
+    # Both uses read one shuffle of the pages.
+    groups = dealt.mapInPandas(_parse, schema).groupBy("host", "part")
+    runs = groups.applyInPandas(_group_runs, "host string, range long, part long, runs binary")
+    shared = runs.groupBy("host", "range").applyInPandas(_shared_runs, "host string, part long, runs binary")
+    texts = groups.cogroup(shared.groupBy("host", "part")).applyInPandas(_group_texts, "page_id long, url string, text string")
     return clear_ids(texts, "page_id")
 
 

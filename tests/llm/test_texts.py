@@ -158,6 +158,18 @@ def test_pages_differ_by_their_articles(spark):
     assert _texts(spark, [shell % i for i in range(8)]) == [f"story {i}" for i in range(8)]
 
 
+def test_notices_of_a_section_go_on_hosts_of_any_size(spark, monkeypatch):
+    # Made-up pages: four of forty have a notice.
+    monkeypatch.setattr(pages, "PAGES_PER_GROUP", 2)
+    htmls = [f"<p>story {i}</p>" + "<div>Our shop is closed on Monday</div>" * (i % 10 == 0) for i in range(40)]
+    assert _texts(spark, htmls) == [f"story {i}" for i in range(40)]
+
+
+def test_stock_phrases_stay_inside_other_words():
+    blocks = [("so at the end of the day it was all quiet in town", True), ("at the end of the day", False)]
+    assert pages.unique_text(blocks, np.unique(pages.page_runs(blocks[1:]))) == blocks[0][0]
+
+
 @pytest.mark.parametrize(
     "html",
     [
