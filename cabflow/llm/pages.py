@@ -1,7 +1,7 @@
 """Extract the main text of web pages.
 
 Markup says what much of a page is: scripts, menus, forms, or an element whose
-class is "sidebar". What it leaves open outside articles is decided by
+class is "sidebar". What it leaves open, inside articles too, is decided by
 repetition: a run of words that several different pages of a host share is
 boilerplate and goes, and what is unique to a page stays.
 
@@ -36,6 +36,7 @@ LEAST_PAGES = 3
 RUN_BITS = 40
 GROUPS_PER_RANGE = 10
 LONG_RUN = 20  # words that are no stock phrase in any block
+MIRRORED = 0.8  # of an article's words
 
 MAIN = {"article", "main"}
 SKIPPED = {
@@ -175,7 +176,8 @@ def unique_text(blocks: list[tuple[str, bool]], shared: np.ndarray) -> str:
 
     A run may go on from one block to the next, but takes no less than its
     length from a block with other words. In a block of mostly other words,
-    short runs are stock phrases and stay. Text inside an article stays in any case.
+    short runs are stock phrases and stay. An article that is shared nearly as a
+    whole is mirrored and stays as well.
     """
     runs = page_runs(blocks)
     starts = np.flatnonzero(np.isin(runs, shared)) if len(shared) else []
@@ -187,9 +189,11 @@ def unique_text(blocks: list[tuple[str, bool]], shared: np.ndarray) -> str:
     for k in range(RUN_WORDS):
         covered[starts + k] = True
     parts = np.split(covered, ends[:-1])
+    articles = [part for part, (_, main) in zip(parts, blocks) if main]
+    mirrored = bool(articles) and np.concatenate(articles).mean() >= MIRRORED
     kept = []
     for words, part, (text, main) in zip(split, parts, blocks):
-        if part.any() and not main:
+        if part.any() and not (main and mirrored):
             if not part.all():
                 least = RUN_WORDS if part.mean() >= 0.5 else LONG_RUN
                 edges = np.flatnonzero(np.diff(part, prepend=False, append=False))

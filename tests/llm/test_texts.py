@@ -165,6 +165,15 @@ def test_notices_of_a_section_go_on_hosts_of_any_size(spark, monkeypatch):
     assert _texts(spark, htmls) == [f"story {i}" for i in range(40)]
 
 
+def test_boilerplate_inside_articles_goes_and_mirrored_articles_stay(spark):
+    # Made-up pages: a share line in each article, and one article under several menus.
+    story = " ".join(f"w%d-{k}" for k in range(12))
+    own = [story.replace("%d", str(i)) for i in range(5)]
+    shares = [f"<main><p>{text}</p><p>Share this story with your friends</p></main>" for text in own]
+    mirrored = [f"<div>page {i}</div><article>{story}</article>" for i in range(5)]
+    assert _texts(spark, shares + mirrored) == own + [f"page {i}\n{story}" for i in range(5)]
+
+
 def test_stock_phrases_stay_inside_other_words():
     blocks = [("so at the end of the day it was all quiet in town", True), ("at the end of the day", False)]
     assert pages.unique_text(blocks, np.unique(pages.page_runs(blocks[1:]))) == blocks[0][0]
