@@ -1,23 +1,26 @@
 """Extract the main text of web pages.
 
 Markup says what much of a page is: scripts, menus, forms, or an element whose
-class is "sidebar". What it leaves open, inside articles too, is decided by
-repetition: a run of words that several different pages of a host share is
-boilerplate and goes, and what is unique to a page stays.
-
-Shared runs are found with a suffix array over the words of a host. Only the
-first five words of a suffix matter, so suffixes are sorted by a hash of these.
-The array is built for groups of about 500 pages, which keep each run at most
-as often as it takes to be shared. Ranges of all groups' arrays are then merged
-and counted over the whole host, so a host's size doesn't change what is found.
+class is "sidebar" or "comment-list". Of the rest, all text of an article stays. What
+lies outside it, or all text of a page without an article element, is decided by
+repetition: a passage that several different pages of a host share is boilerplate
+and goes, and what is a page's own stays. A passage counts if it has 20 words, or
+5 that are whole blocks, such as a menu or a notice. So stock phrases in prose stay.
+
+The pages of a host are dealt into groups of about 500. Each group joins the words of
+its pages to one stream and sorts it as a suffix array, in which equal passages are
+neighbours. How many pages have a passage is then added up over all groups of the
+host, so a host's size doesn't change what is found.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,17 +29,13 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.urls import host_and_path
-from cabflow.llm.words import window_hashes, word_hashes
+from cabflow.llm.words import range_hashes, window_hashes, word_hashes
 from cabflow.sources.workspace import materialize
 
 PAGES_PER_GROUP = 500
-HOSTS_TO_BROADCAST = 10_000
-RUN_WORDS = 5
 LEAST_PAGES = 3
-RUN_BITS = 40
-GROUPS_PER_RANGE = 10
-LONG_RUN = 20  # words that are no stock phrase in any block
-MIRRORED = 0.8  # of an article's words
+RUN_WORDS = 5  # in whole blocks
+LONG_WORDS = 20  # anywhere
 
 MAIN = {"article", "main"}
 SKIPPED = {
@@ -57,6 +56,18 @@ SKIPPED_NAMES = {
     "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
 }
+# What such names are combined with, as in "comment-list"; "no-comments" and "share-price" say something else.
+PLACE_NAMES = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "column", "container", "form", "global", "inner", "item",
+    "items", "left", "links", "list", "main", "message", "outer", "overlay", "page", "panel", "posts", "primary", "region", "right",
+    "secondary", "section", "site", "slot", "thread", "top", "unit", "widget", "wrap", "wrapper",
+}
+
+
+def is_aside(name: str) -> bool:
+    """Whether a class, id or role marks an element as not part of the text."""
+    parts = [part for part in re.split("[-_]+", name) if part and not part.isdigit()]
+    return not SKIPPED_NAMES.isdisjoint(parts) and SKIPPED_NAMES.union(PLACE_NAMES).issuperset(parts)
 
 
 class BlockParser(HTMLParser):
@@ -101,7 +112,7 @@ class BlockParser(HTMLParser):
         skipped = skipped or tag in SKIPPED
         names = {n for key, value in attrs if key in ("class", "id", "role") for n in (value or "").lower().split()}
         page_head = tag == "header" or "header" in names
-        if tag not in ("html", "body") and (tag in ASIDE or names & SKIPPED_NAMES or (page_head and not main)):
+        if tag not in ("html", "body") and (tag in ASIDE or any(map(is_aside, names)) or (page_head and not main)):
             self.asides += 1
             around = (*around, self.asides)
         if tag in MAIN and not skipped and (self.around_article is None or len(around) < len(self.around_article)):
@@ -144,7 +155,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
 
 def pack(blocks: list[tuple[str, bool]]) -> bytes:
     """A page's blocks as compressed bytes, equal for equal pages."""
-    return zlib.compress("\n".join(f"{main:d}{text}" for text, main in blocks).encode())
+    return zlib.compress("\n".join(f"{main:d}{text}" for text, main in blocks).encode("utf-8", "replace"), 1)
 
 
 def unpack(page: bytes) -> list[tuple[str, bool]]:
@@ -153,131 +164,130 @@ def unpack(page: bytes) -> list[tuple[str, bool]]:
     return [(line[1:], line[0] == "1") for line in lines if line]
 
 
-def page_runs(blocks: list[tuple[str, bool]]) -> np.ndarray:
-    """A number of ``RUN_BITS`` bits for each run of words, by the run's first word."""
-    words = word_hashes(" ".join(text for text, _ in blocks).encode())
-    return window_hashes(words, RUN_WORDS) >> np.uint64(64 - RUN_BITS)
+class LooseText(NamedTuple):
+    """What a page has outside its article, as one stream of words."""
 
+    words: np.ndarray
+    start: np.ndarray  # of each run of whole blocks with at least RUN_WORDS words
+    end: np.ndarray
 
-def _to_bytes(runs: np.ndarray) -> bytes:
-    """Sorted runs, all first bytes before all second ones, which compresses well."""
-    return runs.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - RUN_BITS // 8 :].T.tobytes()
 
+def loose_text(blocks: list[tuple[str, bool]]) -> LooseText:
+    """The words outside the article; all words if the page has no article."""
+    own = [word_hashes(text.encode()) for text, main in blocks if not main]
+    words = np.concatenate([np.zeros(0, np.uint64), *own])
+    ends = np.cumsum([len(x) for x in own], dtype=np.int64)
+    starts = ends - [len(x) for x in own]
+    last = np.searchsorted(ends, starts + RUN_WORDS)
+    return LooseText(words, starts[last < len(ends)], ends[last[last < len(ends)]])
 
-def _from_bytes(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(RUN_BITS // 8, -1)
-    runs = np.zeros((columns.shape[1], 8), np.uint8)
-    runs[:, 8 - RUN_BITS // 8 :] = columns.T
-    return runs.view(">u8").ravel().astype(np.uint64)
 
+def suffix_array(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of a stream in the order of their first ``depth`` words, and which equal the one before.
 
-def unique_text(blocks: list[tuple[str, bool]], shared: np.ndarray) -> str:
-    """The text of a page without the words of ``shared`` runs, which are sorted.
-
-    A run may go on from one block to the next, but takes no less than its
-    length from a block with other words. In a block of mostly other words,
-    short runs are stock phrases and stay. An article that is shared nearly as a
-    whole is mirrored and stays as well.
+    Ranks by 1, 2, 4, ... words are made from pairs of the ranks before.
     """
-    runs = page_runs(blocks)
-    starts = np.flatnonzero(np.isin(runs, shared)) if len(shared) else []
-    if not len(starts):
-        return "\n".join(text for text, _ in blocks)
-    split = [text.split(" ") for text, _ in blocks]
-    ends = np.cumsum([len(words) for words in split])
-    covered = np.zeros(ends[-1], bool)
-    for k in range(RUN_WORDS):
-        covered[starts + k] = True
-    parts = np.split(covered, ends[:-1])
-    articles = [part for part, (_, main) in zip(parts, blocks) if main]
-    mirrored = bool(articles) and np.concatenate(articles).mean() >= MIRRORED
-    kept = []
-    for words, part, (text, main) in zip(split, parts, blocks):
-        if part.any() and not (main and mirrored):
-            if not part.all():
-                least = RUN_WORDS if part.mean() >= 0.5 else LONG_RUN
-                edges = np.flatnonzero(np.diff(part, prepend=False, append=False))
-                for start, end in zip(edges[::2], edges[1::2]):
-                    part[start:end] = end - start >= least
-            text = " ".join(word for word, gone in zip(words, part) if not gone)
-        if text:
-            kept.append(text)
-    return "\n".join(kept)
+    rank = np.unique(words, return_inverse=True)[1].astype(np.int64) + 1
+    known, order = 1, np.argsort(rank, kind="stable")
+    while known < depth:
+        step = min(known, depth - known)
+        following = np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))
+        order = np.lexsort((following, rank))
+        new = (np.diff(rank[order]) != 0) | (np.diff(following[order]) != 0)
+        rank[order] = np.cumsum(np.append(True, new)[: len(order)])
+        known += step
+    return order, np.append(False, np.diff(rank[order]) == 0)[: len(order)]
+
+
+def passages(page: LooseText) -> np.ndarray:
+    """A hash for each place where a long passage or a run of whole blocks starts."""
+    return np.append(window_hashes(page.words, LONG_WORDS), range_hashes(page.words, page.start, page.end) + np.uint64(1))
+
+
+def own_text(blocks: list[tuple[str, bool]], shared: np.ndarray) -> str:
+    """The text of a page without the ``shared`` passages outside its article."""
+    page = loose_text(blocks)
+    found = np.isin(passages(page), shared)
+    if found.any():
+        n = len(found) - len(page.start)
+        change = np.zeros(len(page.words) + 1, np.int64)
+        np.add.at(change, np.append(np.arange(n), page.start)[found], 1)
+        np.add.at(change, np.append(np.arange(n) + LONG_WORDS, page.end)[found], -1)
+        stays = iter(np.cumsum(change)[:-1] == 0)
+        blocks = [(text if main else " ".join(w for w, stay in zip(text.split(" "), stays) if stay), main) for text, main in blocks]
+    return "\n".join(text for text, _ in blocks if text)
 
 
 def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each different page of a frame, with the ids and URLs that have it."""
+    """The blocks of each page, with a digest if there is text outside an article."""
+    for frame in frames:
+        blocks = [page_blocks(html) for html in frame["html"]]
+        packed = [pack(b) for b in blocks]
+        digests = [None if all(main for _, main in b) else hashlib.sha256(p).digest() for b, p in zip(blocks, packed)]
+        yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "host": frame["host"], "digest": digests, "page": packed})
+
+
+def _articles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        found: dict[tuple[str, int, bytes], tuple[list, list]] = {}
-        for host, groups, page_id, url, html in frame.itertuples(index=False, name=None):
-            page = pack(page_blocks(html))
-            ids, urls = found.setdefault((host, groups, page), ([], []))
-            ids.append(page_id)
-            urls.append(url)
-        rows = [
-            (host, int.from_bytes(hashlib.sha256(page).digest()[:7]) % groups, groups, page, ids, urls)
-            for (host, groups, page), (ids, urls) in found.items()
-        ]
-        yield pd.DataFrame(rows, columns=["host", "part", "groups", "page", "ids", "urls"])
-
-
-def _group_runs(frame: pd.DataFrame) -> pd.DataFrame:
-    """The sorted runs of a group's different pages, cut into ranges.
-
-    A run is there once for each page that has it, up to ``LEAST_PAGES`` times.
+        texts = ["\n".join(text for text, _ in unpack(page)) for page in frame["page"]]
+        yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
+
+
+def group_passages(frame: pd.DataFrame) -> pd.DataFrame:
+    """The passages of a group's pages and how many pages have each.
+
+    Long passages are neighbours in the suffix array of all pages' words. A word of its
+    own ends each page, so no passage runs from one page into the next.
     """
-    host, part, groups = frame.loc[0, ["host", "part", "groups"]]
-    runs = np.sort(np.concatenate([np.unique(page_runs(unpack(page))) for page in frame["page"].unique()]))
-    if len(runs) > LEAST_PAGES:
-        runs = runs[np.append(np.ones(LEAST_PAGES, bool), runs[LEAST_PAGES:] != runs[:-LEAST_PAGES])]
-    ranges = -(-int(groups) // GROUPS_PER_RANGE)
-    cuts = np.array([(i << RUN_BITS) // ranges for i in range(1, ranges)], np.uint64)
-    rows = [(host, i, part, _to_bytes(own)) for i, own in enumerate(np.split(runs, np.searchsorted(runs, cuts))) if len(own)]
-    return pd.DataFrame(rows, columns=["host", "range", "part", "runs"])
-
-
-def _shared_runs(frame: pd.DataFrame) -> pd.DataFrame:
-    """For each group of a host, those of its runs that enough pages of the host have."""
-    groups = [_from_bytes(data) for data in frame["runs"]]
-    runs, pages = np.unique(np.concatenate(groups), return_counts=True)
-    shared = runs[pages >= LEAST_PAGES]
-    own = [np.intersect1d(group, shared) for group in groups] if len(shared) else [shared] * len(groups)
-    result = pd.DataFrame({"host": frame["host"], "part": frame["part"], "runs": [_to_bytes(x) for x in own]})
-    return result[[len(x) > 0 for x in own]]
+    pages = [loose_text(unpack(page)) for page in frame["page"]]
+    gaps = np.arange(len(pages), dtype=np.uint64)[:, None]  # hashes of words are never that small
+    stream = np.concatenate([x for page, gap in zip(pages, gaps) for x in (page.words, gap)])
+    page_of = np.repeat(np.arange(len(pages)), [len(page.words) + 1 for page in pages])
+    order, same = suffix_array(stream, LONG_WORDS)
+    ends = np.cumsum([len(page.words) + 1 for page in pages])
+    inside = order + LONG_WORDS < ends[page_of[order]]
+    order, same = order[inside], same[inside]
+    group = np.cumsum(~same)
+    pairs = np.unique(np.stack([group, page_of[order]]), axis=1)[0]
+    first = order[np.flatnonzero(np.append(True, np.diff(group) != 0))[: len(np.unique(group))]]
+    long = range_hashes(stream, first, first + LONG_WORDS)
+    blocks, held = np.unique(np.concatenate([np.unique(passages(page)[-len(page.start) :]) for page in pages if len(page.start)] or [stream[:0]]), return_counts=True)
+    hashes, counts = np.append(long, blocks), np.append(np.unique(pairs, return_counts=True)[1], held)
+    host, part = frame.loc[0, ["host", "part"]]
+    return pd.DataFrame({"host": host, "part": part, "passage": hashes.view(np.int64), "pages": counts})
 
 
 def _group_texts(pages: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-    """The text of each page of a group, without the runs that its host's pages share."""
-    runs = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_from_bytes, shared["runs"])]))
-    rows = []
-    for page, ids, urls in zip(pages["page"], pages["ids"], pages["urls"]):
-        text = unique_text(unpack(page), runs)
-        rows += [(page_id, url, text) for page_id, url in zip(ids, urls)]
-    return pd.DataFrame(rows, columns=["page_id", "url", "text"])
+    """The text of each page of a group, without the passages that its host's pages share."""
+    known = np.sort(shared["passage"].to_numpy(np.int64).view(np.uint64))
+    texts = [own_text(unpack(page), known) for page in pages["page"]]
+    return pd.DataFrame({"host": pages["host"], "digest": pages["digest"], "text": texts})
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page, one row per input row.
 
     White space inside a block becomes one space, and blocks are joined by line
-    breaks. A NULL or empty page has an empty text. Pages with a NULL URL form
-    one host. Pages with the same blocks count as one where different pages are
-    counted. Other columns are ignored.
+    breaks. A NULL or empty page has an empty text. Pages of any length are read
+    whole. Pages with a NULL URL form one host. Pages with the same blocks count as
+    one where different pages are counted. Other columns are ignored. An empty
+    table gives an empty result.
     """
     pages = fill_ids(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")), "page_id")
     pages = pages.withColumn("host", host_and_path(F.col("url"))[0])
-    large = pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups")).where("groups > 1")
-    large = materialize(large)
-    if large.count() <= HOSTS_TO_BROADCAST:
-        large = F.broadcast(large)
-    dealt = pages.join(large, "host", "left").select("host", F.coalesce("groups", F.lit(1)).alias("groups"), "page_id", "url", "html")
-    schema = "host string, part long, groups long, page binary, ids array<long>, urls array<string>"
-    # Both uses read one shuffle of the pages.
-    groups = dealt.mapInPandas(_parse, schema).groupBy("host", "part")
-    runs = groups.applyInPandas(_group_runs, "host string, range long, part long, runs binary")
-    shared = runs.groupBy("host", "range").applyInPandas(_shared_runs, "host string, part long, runs binary")
-    texts = groups.cogroup(shared.groupBy("host", "part")).applyInPandas(_group_texts, "page_id long, url string, text string")
-    return clear_ids(texts, "page_id")
+    parsed = materialize(pages.mapInPandas(_parse, "page_id long, url string, host string, digest binary, page binary"))
+    articles = parsed.where("digest is null").mapInPandas(_articles, "page_id long, url string, text string")
+
+    different = materialize(parsed.where("digest is not null").groupBy("host", "digest").agg(F.first("page").alias("page")))
+    groups = different.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups"))
+    dealt = different.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("digest"), F.col("groups"))).drop("groups")
+    found = dealt.groupBy("host", "part").applyInPandas(group_passages, "host string, part long, passage long, pages long")
+    found = materialize(found)
+    shared = found.groupBy("host", "passage").agg(F.sum("pages").alias("n")).where(F.col("n") >= LEAST_PAGES).select("host", "passage")
+    own = found.join(shared, ["host", "passage"]).select("host", "part", "passage")
+    texts = dealt.groupBy("host", "part").cogroup(own.groupBy("host", "part")).applyInPandas(_group_texts, "host string, digest binary, text string")
+    others = parsed.where("digest is not null").drop("page").join(texts, ["host", "digest"]).select("page_id", "url", "text")
+    return clear_ids(articles.unionByName(others), "page_id")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

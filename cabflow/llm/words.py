@@ -41,7 +41,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for each pair of bounds, from one running sum."""
     up, down = _powers_to(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
@@ -60,13 +60,13 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word, in text order."""
     start, end = word_bounds(text)
-    return _range_hashes(_BYTE_VALUE[np.frombuffer(text, np.uint8)], start, end)
+    return range_hashes(_BYTE_VALUE[np.frombuffer(text, np.uint8)], start, end)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One 64-bit hash per window of ``width`` consecutive words; none if there are fewer."""
     start = np.arange(max(0, len(words) - width + 1))
-    return _range_hashes(words, start, start + width)
+    return range_hashes(words, start, start + width)
 
 
 def shingles(text: bytes, width: int = 5) -> np.ndarray:

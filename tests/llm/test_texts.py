@@ -181,18 +181,79 @@ def test_notices_of_a_section_go_on_hosts_of_any_size(spark, monkeypatch):
     assert _texts(spark, htmls) == [f"story {i}" for i in range(40)]
 
 
-def test_boilerplate_inside_articles_goes_and_mirrored_articles_stay(spark):
-    # Made-up pages: a share line in each article, and one article under several menus.
-    story = " ".join(f"w%d-{k}" for k in range(12))
-    own = [story.replace("%d", str(i)) for i in range(5)]
-    shares = [f"<main><p>{text}</p><p>Share this story with your friends</p></main>" for text in own]
-    mirrored = [f"<div>page {i}</div><article>{story}</article>" for i in range(5)]
-    assert _texts(spark, shares + mirrored) == own + [f"page {i}\n{story}" for i in range(5)]
-
-
-def test_stock_phrases_stay_inside_other_words():
-    blocks = [("so at the end of the day it was all quiet in town", True), ("at the end of the day", False)]
-    assert pages.unique_text(blocks, np.unique(pages.page_runs(blocks[1:]))) == blocks[0][0]
+def test_articles_keep_what_their_host_repeats(spark):
+    # Made-up pages: every article has the same two sentences, and some are the same as a whole.
+    same = " ".join(f"word{k}" for k in range(30))
+    htmls = [f"<div>{same}</div><article><p>story {i % 7}</p><p>{same}</p></article>" for i in range(9)]
+    assert _texts(spark, htmls) == [f"story {i % 7}\n{same}" for i in range(9)]
+
+
+@pytest.mark.parametrize("size", [20, 200, 2000])
+def test_hosts_of_any_size_lose_the_same(spark, size):
+    # Made-up pages without an article: a menu, a stock phrase in prose, and a notice on three pages.
+    menu = "".join(f"<p>{x}</p>" for x in ("Home", "About us", "Shop", "Contact"))
+    prose = "story %d says that at the end of the day all was quiet in town %d"
+    htmls = [f"<div>{menu}</div><p>{prose % (i, i)}</p>" + "<div>We are closed this Monday</div>" * (i % (size // 3 + 1) == 0) for i in range(size)]
+    assert _texts(spark, htmls) == [prose % (i, i) for i in range(size)]
+
+
+def _own_text(pages_blocks):
+    """The text of each page by definition, over lists of (words, whether in an article)."""
+    holders = {}
+    spans = []
+    for i, blocks in enumerate(pages_blocks):
+        words = [w for own, main in blocks if not main for w in own]
+        ends = list(np.cumsum([len(own) for own, main in blocks if not main], dtype=int))
+        own = [(k, k + 20) for k in range(len(words) - 19)]
+        own += [(a, next(e for e in ends if e - a >= 5)) for a in [0, *ends[:-1]] if ends and ends[-1] - a >= 5]
+        kinds = [0] * max(0, len(words) - 19) + [1] * (len(own) - max(0, len(words) - 19))
+        spans.append([(kind, a, b, tuple(words[a:b])) for kind, (a, b) in zip(kinds, own)])
+        for kind, _, _, passage in spans[-1]:
+            holders.setdefault((kind, passage), set()).add(str(blocks))
+    texts = []
+    for blocks, own in zip(pages_blocks, spans):
+        gone = {k for kind, a, b, passage in own if len(holders[kind, passage]) >= 3 for k in range(a, b)}
+        at, kept = 0, []
+        for words, main in blocks:
+            kept.append(" ".join(w for k, w in enumerate(words, at) if main or k not in gone))
+            at += 0 if main else len(words)
+        texts.append("\n".join(t for t in kept if t))
+    return texts
+
+
+@pytest.mark.parametrize("group", [3, 500])
+def test_repeated_passages_equal_their_definition(spark, monkeypatch, group):
+    monkeypatch.setattr(pages, "PAGES_PER_GROUP", group)
+    rng = np.random.default_rng(3)
+    stock = [[f"s{i}-{k}" for k in range(n)] for i, n in enumerate([1, 2, 3, 6, 19, 20, 25, 40])]
+    made = []
+    for i in range(60):
+        blocks = []
+        for _ in range(rng.integers(1, 7)):
+            words = list(stock[rng.integers(8)])
+            if rng.random() < 0.4:
+                words = [f"own{i}", *words, "end"]
+            blocks.append((words, bool(rng.random() < 0.2)))
+        made.append(blocks)
+    htmls = ["".join(f"<article>{' '.join(w)}</article>" if main else f"<p>{' '.join(w)}</p>" for w, main in blocks) for blocks in made]
+    assert _texts(spark, htmls) == _own_text(made)
+
+
+@pytest.mark.parametrize("name", ["comments", "comments-area", "comment-list", "disqus_thread", "cookie-banner", "share-buttons", "site-footer", "comment-17"])
+def test_names_of_asides(name):
+    assert pages.is_aside(name) and pages.page_blocks(f'<p>story</p><div class="x {name}">other</div>') == [("story", False)]
+
+
+@pytest.mark.parametrize("name", ["no-comments", "has-sidebar", "content-sidebar", "ad-free", "share-price", "related-work", "address", "main", "list-item", "-", "17"])
+def test_names_of_content(name):
+    assert not pages.is_aside(name)
+
+
+def test_given_articles_keep_every_word(spark, sf01):
+    rows = spark.read.parquet(f"{sf01}/pages.parquet")
+    blocks = {r.page_id: pages.page_blocks(r.html) for r in rows.collect()}
+    got = {r.page_id: r.text for r in pages.main_text(rows).collect()}
+    assert got == {i: "\n".join(text for text, _ in own) for i, own in blocks.items()}
 
 
 @pytest.mark.parametrize(
