@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.llm.ids import NO_ID, clear_ids
 from cabflow.llm.words import mix
 from cabflow.sources.workspace import materialize
 
@@ -108,8 +109,8 @@ def text_digests(documents: DataFrame) -> DataFrame:
 
 
 def group_copies(digests: DataFrame) -> DataFrame:
-    """One row per distinct digest: the largest ``doc_id`` and the number of rows."""
-    keep = F.coalesce(F.max("doc_id"), F.lit(-1)).alias("keep_id")
+    """One row per distinct digest: the largest ``doc_id``, ``NO_ID`` if no row has one, and the number of rows."""
+    keep = F.coalesce(F.max("doc_id"), F.lit(NO_ID)).alias("keep_id")
     return digests.groupBy("digest").agg(keep, F.count("*").alias("group_size"))
 
 
@@ -142,8 +143,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
     NULL and empty texts are equal. Rows that repeat both id and text count as
     copies and are all marked as kept. Rows without an id are in a group of
-    their text and never stay unless no row of it has one (``keep_id`` -1).
-    Other columns are ignored. An empty table gives an empty result.
+    their text and never stay unless no row of it has one; ``keep_id`` is NULL
+    then. Texts of any length are compared whole. Other columns are ignored. An empty table gives an empty result.
     """
     digests = materialize(text_digests(documents))
     rows, low, high = digests.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
@@ -151,22 +152,25 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     held = F.coalesce(F.col("doc_id") <= ((low or 0) + (high or 0)) // 2, F.lit(True))
     index = build_index(group_copies(digests.where(held)), buckets)
     groups = merge_load(index, group_copies(digests.where(~held)), buckets)
-    return digests.join(groups, "digest").select(
-        "doc_id",
+    return clear_ids(
+        digests.join(groups, "digest").select(
+            "doc_id",
+            "keep_id",
+            "group_size",
+            (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("keep_id")).alias("kept"),
+            F.lower(F.hex("digest")).alias("text_sha256"),
+        ),
         "keep_id",
-        "group_size",
-        (F.coalesce("doc_id", F.lit(-1)) == F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that stay, one row for each distinct text, columns unchanged."""
     stays = exact_duplicates(documents).where("kept").select(
-        F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_sha256").alias("_digest")
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_sha256").alias("_digest")
     )
     keyed = documents.withColumns(
-        {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_digest": F.sha2(F.coalesce("text", F.lit("")), 256)}
+        {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_digest": F.sha2(F.coalesce("text", F.lit("")), 256)}
     )
     return keyed.join(stays.distinct(), ["_id", "_digest"]).dropDuplicates(["_id", "_digest"]).select(documents.columns)
 

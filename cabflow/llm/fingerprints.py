@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.words import mix, word_hashes
+from cabflow.operators.joins import broadcast_if_bounded
 from cabflow.sources.workspace import materialize
 
 PIECE_WORDS = 4  # on average
 ROWS_PER_RANGE = 5_000
-MOST_RANGES = 2_000
+MOST_QUANTILES = 500
 
 # Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = """
@@ -97,22 +98,35 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 def with_next(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` in partitions where each row's successor by id follows it.
 
-    Ids are cut into ranges. The first row of a range also ends the range
-    before it, and the first row of all ends the last; such rows have a
-    ``guest`` of 1. Only ids, one for each range, reach Spark's driver.
+    Ids are cut into ranges, first at some of their quantiles, then evenly in
+    between, so that a range has about ``ROWS_PER_RANGE`` rows in a table of any
+    size. The first row of a range also ends the range before it, and the first
+    row of all ends the last; such rows have a ``guest`` of 1.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows, first = texts.agg(F.count("*"), F.min("doc_id")).first()
-    ranges = min(MOST_RANGES, rows // ROWS_PER_RANGE + 1)
-    cuts = texts.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.0], 10 * MOST_RANGES)).first()[0]
-    cuts = sorted(set(cuts or []) - {first})
-    before = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<long>"), lambda cut: cut <= F.coalesce("doc_id", F.lit(first))))
-    own = F.struct(before.alias("range"), F.lit(0).alias("guest"))
-    as_end = F.when(F.col("doc_id") == first, F.struct(F.lit(len(cuts)).alias("range"), F.lit(1).alias("guest"))).when(
-        F.col("doc_id").isin(cuts), F.struct((before - 1).alias("range"), F.lit(1).alias("guest"))
-    )
-    placed = texts.withColumn("place", F.explode(F.array_compact(F.array(own, as_end)))).select("doc_id", "text", "place.*")
-    return placed.repartition(len(cuts) + 1, "range").sortWithinPartitions("range", "guest", "doc_id")
+    rows, first, last = texts.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
+    ranges = rows // ROWS_PER_RANGE + 1
+    coarse = min(MOST_QUANTILES, ranges)
+    cuts = texts.agg(F.percentile_approx("doc_id", [i / coarse for i in range(1, coarse)] or [0.0], 10 * MOST_QUANTILES)).first()[0]
+    bounds = [first or 0, *sorted(set(cuts or []) - {first}), (last or 0) + 1] if coarse > 1 else [first or 0, (last or 0) + 1]
+    low, high = (F.array(*map(F.lit, x)).cast("array<double>") for x in (bounds[:-1], bounds[1:]))
+    passed = F.size(F.filter(F.array(*map(F.lit, bounds[:-1])).cast("array<long>"), lambda cut: cut <= F.col("doc_id")))
+    inside = F.greatest(passed, F.lit(1))
+    fine = -(-ranges // coarse)
+    share = (F.col("doc_id") - F.element_at(low, inside)) / (F.element_at(high, inside) - F.element_at(low, inside))
+    own = (inside - 1) * fine + F.least(F.floor(share * fine), F.lit(fine - 1))
+    own = F.when(F.col("doc_id").isNull(), 0).otherwise(own).cast("long")
+    ranged = texts.withColumn("own", own)
+
+    firsts = ranged.groupBy("own").agg(F.min("doc_id").alias("first"))
+    order = Window.orderBy("own")  # one row for each range
+    before = F.coalesce(F.lag("own").over(order), F.max("own").over(Window.partitionBy()))
+    firsts = broadcast_if_bounded(materialize(firsts.select("first", before.alias("before"))))
+    here = F.struct(F.col("own").alias("range"), F.lit(0).alias("guest"))
+    as_end = F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("range"), F.lit(1).alias("guest")))
+    placed = ranged.join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left")
+    placed = placed.withColumn("place", F.explode(F.array_compact(F.array(here, as_end)))).select("doc_id", "text", "place.*")
+    return placed.repartition(ranges, "range").sortWithinPartitions("range", "guest", "doc_id")
 
 
 def edit(text: str, following: str) -> str:
@@ -128,8 +142,9 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     last comes the first. Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``,
     one row per input row. NULL counts as an empty text, whose fingerprint is
-    empty. Rows that share an id follow each other in any order. Other columns
-    are ignored.
+    empty. Texts of any length are read whole. Rows that share an id follow each
+    other in any order. Other columns are ignored. An empty table gives an empty
+    result.
     """
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

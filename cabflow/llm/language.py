@@ -27,9 +27,11 @@ from cabflow.llm.samples import first_by_hash, held_out
 from cabflow.llm.words import utf8
 
 TEXTS_PER_LANGUAGE = 300
+MOST_LANGUAGES = 200
 LEAST_CONTEXT = 3
 CHUNK = 1 << 20
 UNDETERMINED = "und"
+HAS_LETTER = r"text RLIKE r'\p{L}'"
 
 
 class ContextTrees(NamedTuple):
@@ -100,8 +102,13 @@ def code_lengths(trees: ContextTrees, text: bytes) -> np.ndarray:
 
 
 def sample_texts(documents: DataFrame, usable: Column, most: int = TEXTS_PER_LANGUAGE) -> dict[str, list[bytes]]:
-    """At most ``most`` texts of each language among the usable rows, chosen by a hash of the id."""
+    """At most ``most`` texts of each language among the usable rows, chosen by a hash of the id.
+
+    Only the ``MOST_LANGUAGES`` most frequent values of ``lang`` are learned.
+    """
     labelled = documents.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    labelled = labelled.where(F.col("lang").isin([row.lang for row in frequent.collect()]))
     chosen = F.broadcast(first_by_hash(labelled, "lang", most).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
     texts: dict[str, list[bytes]] = {}
     for lang, text in documents.join(chosen, F.col("doc_id") == F.col("_id")).select("_lang", utf8(F.col("text"))).collect():
@@ -133,7 +140,7 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
                 scores.append(float(1 / np.exp2(np.maximum(bits.min() - bits, -1000)).sum()))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names, "score": scores})
 
-    text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary")).alias("text")
+    text = F.expr(f"CASE WHEN {HAS_LETTER} THEN CAST(text AS BINARY) END").alias("text")
     return clear_ids(fill_ids(documents.select("doc_id", text)).mapInPandas(score, "doc_id long, lang_pred string, score double"))
 
 
@@ -143,16 +150,20 @@ def learn_languages(documents: DataFrame) -> ContextTrees:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose text has a language, columns unchanged.
+    """The documents whose text has a language, with the prediction where ``lang`` is missing.
 
     Texts that are NULL or have no letter are dropped. If no document names a
-    language to learn, none can be judged and all stay.
+    language to learn, none can be judged and all stay. Rows that share an id get
+    one language. An empty table gives an empty result.
     """
     trees = learn_languages(documents)
     if not trees.languages:
         return documents
-    found = identify(documents, trees).where(F.col("lang_pred") != UNDETERMINED).select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    found = identify(documents.where("lang is null"), trees).where(F.col("lang_pred") != UNDETERMINED)
+    found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.min("lang_pred").alias("_lang"))
+    written = documents.where(HAS_LETTER)
+    filled = written.where("lang is null").join(found, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("lang", F.col("_lang"))
+    return written.where("lang is not null").unionByName(filled.select(documents.columns))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.ids import clear_ids, fill_ids
-from cabflow.llm.samples import first_by_hash, held_out
+from cabflow.llm.samples import held_out
 from cabflow.llm.words import utf8
 
 LABELLED_TEXTS = 1500
@@ -119,7 +119,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = LABELLED_
     Without any, every text scores 0.5.
     """
     usable = labels.where(~held_out(F.col("doc_id"), 5, 0) & F.col("quality").isNotNull())
-    chosen = first_by_hash(usable.select("doc_id", "quality", F.lit(0).alias("all")), "all", most)
+    chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label")))
     rows = documents.join(chosen, F.col("doc_id") == F.col("_id")).select("doc_id", utf8(F.col("text")), "_label").collect()
     rows.sort(key=lambda row: row[0])
@@ -130,7 +130,9 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = LABELLED_
 def score_documents(documents: DataFrame, net: Network) -> DataFrame:
     """``doc_id`` and ``score`` of each whole text; NULL counts as an empty text.
 
-    Rows are scored one by one, so repeated rows get equal scores. Other columns are ignored.
+    Texts of any length are read whole. Rows are scored one by one, so repeated
+    rows get equal scores. Other columns are ignored. An empty table gives an
+    empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(net)
 

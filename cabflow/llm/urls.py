@@ -1,8 +1,8 @@
 """Allow or block URLs by rules on hosts and paths.
 
 A rule names a host and the start of a path. A URL is expanded into every
-expression that a rule for it could have: its host and each parent domain,
-joined with each start of its path whose length some rule has. Expressions meet
+expression that a rule for it could have: its host or a parent domain, joined with
+a start of its path, in the sizes that some rule has. Expressions meet
 rules by the first four bytes of their SHA-256, full digests are compared after
 that, and of the rules that fit the longest decides.
 """
@@ -37,27 +37,35 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Dat
     of a path. A rule fits its host and all subdomains. Of equally long rules
     ``block`` wins. Where none fits, ``rule`` is NULL and the verdict
     ``otherwise``. NULL rules are ignored, and so are repeated ones.
+
+    NULL and empty URLs have an empty host and path. URLs of any length are read
+    whole. Repeated rows get equal verdicts. Columns that already have one of the
+    four names are replaced; others stay. An empty table gives an empty result.
     """
+    added = ["host", "path", "rule", "verdict"]
     keyed = rules.where("rule is not null").groupBy("rule").agg(F.max("verdict").alias("verdict"))
     digest = F.unhex(F.sha2("rule", 256))
     keyed = keyed.withColumns({"digest": digest, "short": F.substring(digest, 1, 4)})
-    # Only path lengths that rules have are tried; there are no more than a URL has characters.
-    length = F.length("rule") - F.instr("rule", "/") + 1
-    lengths = sorted(x[0] for x in keyed.select(length.alias("n")).distinct().collect())
+    # Only hosts of as many labels and paths of as many characters as some rule has are tried.
+    cut = F.instr("rule", "/")
+    labels = F.regexp_count(F.when(cut > 0, F.left("rule", cut)).otherwise(F.col("rule")), F.lit(r"\.")) + 1
+    length = F.when(cut > 0, F.length("rule") - cut + 1).otherwise(0)
+    shapes = keyed.select(labels.cast("int").alias("labels"), length.cast("int").alias("length")).distinct()
+    shapes = F.array(*[F.struct(F.lit(n).alias("labels"), F.lit(m).alias("length")) for n, m in sorted(map(tuple, shapes.collect())) or [(0, 0)]])
 
     host, path = host_and_path(F.col("url"))
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.filter(F.array(*map(F.lit, lengths or [0])), lambda n: n <= F.length("path"))
-    tries = F.flatten(F.transform(parents, lambda h: F.transform(starts, lambda n: F.concat(h, F.col("path").substr(F.lit(1), n)))))
-    split = urls.withColumns({"host": host, "path": path})
-    tried = split.select("host", "path").distinct().withColumn("expression", F.explode(tries))
+    split = urls.select(*[c for c in urls.columns if c not in added], host.alias("host"), path.alias("path"))
+    tried = split.select("host", "path").distinct().withColumns({"shapes": shapes, "n": F.size(F.split("host", r"\."))})
+    fitting = "filter(shapes, s -> s.labels <= n AND s.length <= length(path))"
+    expression = f"transform({fitting}, s -> concat(substring_index(host, '.', -s.labels), left(path, s.length)))"
+    tried = tried.select("host", "path", F.explode(F.expr(expression)).alias("expression"))
     full = F.unhex(F.sha2("expression", 256))
     tried = tried.select("host", "path", full.alias("full"), F.substring(full, 1, 4).alias("short"))
-    best = F.max(F.struct(F.length("rule").alias("n"), "verdict", "rule")).alias("best")
+    best = F.max(F.struct(F.length("rule").alias("n"), "verdict", "rule")).alias("_best")
     judged = tried.join(keyed, "short").where("full = digest").groupBy("host", "path").agg(best)
     return split.join(judged, ["host", "path"], "left").select(
-        *urls.columns, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
+        *[c for c in split.columns if c not in added], "host", "path",
+        F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(otherwise)).alias("verdict"),
     )
 
 

@@ -120,6 +120,11 @@ def test_empty_tables_and_missing_ids(spark, documents):
     odd = spark.createDataFrame([(None, "x", None, "d", 1, 1), (1, "x", "s", "d", 1, 1), (1, "x", "s", "d", 1, 1)], DDL)
     assert exact_duplicates(odd).where("kept").select("doc_id").distinct().count() == 1
     assert near_duplicates(odd).count() == 3 and take_mix(odd).columns == odd.columns
+    # A row with an id stays before one without, also if all ids are negative.
+    negative = spark.createDataFrame([(-10, "a"), (None, "b"), (-3, "b"), (-2, "c"), (None, "d")], "doc_id long, text string")
+    got = {(r.doc_id, r.keep_id, r.kept) for r in exact_duplicates(negative).collect()}
+    assert got == {(-10, -10, True), (None, -3, False), (-3, -3, True), (-2, -2, True), (None, None, True)}
+    assert {r.text for r in drop_exact_duplicates(negative).collect()} == set("abcd")
 
 
 def test_repeated_passages_with_shared_and_missing_ids(spark):

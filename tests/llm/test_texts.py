@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.llm import fingerprints, language, near, packing, pages, quality, urls
 
@@ -36,6 +37,18 @@ def test_language_of_held_out_texts(spark, documents):
     assert language.keep_identified(documents.limit(0)).count() == 0
 
 
+def test_missing_languages_are_filled_in(spark, documents):
+    known = documents.where("lang is not null and length(text) > 200").limit(150).cache()
+    rest = documents.select(documents.columns).where("lang is not null and length(text) > 200").subtract(known).limit(40).cache()
+    truth = {r.doc_id: r.lang for r in rest.collect()}
+    odd = spark.createDataFrame([(-1, None, None, "s", 0), (-2, "12 !", None, "s", 4), (-3, "3.", "en", "s", 2)], documents.schema)
+    columns = [F.lit(None).cast("string").alias(c) if c == "lang" else c for c in documents.columns]
+    got = language.keep_identified(known.unionByName(rest.select(*columns)).unionByName(odd))
+    assert got.columns == documents.columns and got.count() == 150 + len(truth)
+    found = {r.doc_id: r.lang for r in got.collect()}
+    assert len(set(truth.values())) > 1 and np.mean([found[i] == lang for i, lang in truth.items()]) > 0.9
+
+
 def test_prices_of_a_context_are_a_code():
     trees = language.train_trees({"x": [b"abracadabra " * 20], "y": [b"hocus pocus " * 20]})
     lengths = language.code_lengths(trees, b"abracadabra")
@@ -149,6 +162,27 @@ def test_url_rules(spark):
     got = urls.judge_urls(rows, rules).collect()
     assert len(got) == 7 and all(cases[r.url] == (r.host, r.path, r.rule, r.verdict) for r in got)
     assert urls.judge_urls(rows, rules.limit(0)).where("verdict = 'block'").count() == 0
+    assert urls.judge_urls(rows.limit(0), rules).count() == 0
+
+
+def test_url_verdicts_equal_trying_every_rule(spark):
+    rng = np.random.default_rng(5)
+    hosts = [".".join(rng.choice(["a", "b", "com"], rng.integers(1, 5))) for _ in range(40)]
+    paths = ["".join(rng.choice(["/", "x", "y"], rng.integers(0, 5))) for _ in range(40)]
+    rules = {hosts[i] + "/" + paths[i].lstrip("/"): ["allow", "block"][i % 2] for i in range(12)}
+    table = [(f"http://{h}{'/' + p.lstrip('/') if p else ''}?q", "old", 1, "kept") for h in hosts for p in paths[:10]]
+    table.append(("http://" + "a." * 20_000 + "com/x", "old", 1, "kept"))
+    got = urls.judge_urls(
+        spark.createDataFrame(table, "url string, host string, rule int, n string"),
+        spark.createDataFrame([(v, r) for r, v in rules.items()], "verdict string, rule string"), "none",
+    )
+    assert got.columns == ["url", "n", "host", "path", "rule", "verdict"] and got.count() == len(table)
+    for row in got.collect():
+        host, _, path = row.url.removeprefix("http://").removesuffix("?q").partition("/")
+        path = "/" + path if _ else ""
+        fits = [r for r in rules if ("." + host).endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/") :])]
+        best = max(fits, key=lambda r: (len(r), rules[r], r), default=None)
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, best, rules.get(best, "none"))
 
 
 def test_main_text_of_pages(spark):
