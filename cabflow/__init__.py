@@ -11,6 +11,6 @@ projections into the scans and keep the work inside whole-stage code
 generation. Only sinks and the job entry points trigger Spark actions.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -220,13 +220,14 @@ def temperature_demand_report(trips: DataFrame, weather: DataFrame) -> DataFrame
     """Average daily kept trips per ten-degree band of the day's average temperature.
 
     The temperature of a day without exactly one weather row, or whose text
-    isn't a plain decimal number, is unknown; such days form one row with a
-    NULL band.
+    isn't a plain decimal number below a million, is unknown; such days form one
+    row with a NULL band.
     """
     per_date = trips.where(F.col("pickup_date").isNotNull()).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
     text = F.when(F.count(F.lit(1)) == 1, F.max("average_temperature"))
     days = weather.where(F.col("date").isNotNull()).groupBy("date").agg(text.alias("text"))
-    known = F.when(F.col("text").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), F.col("text").cast("double"))
+    known = F.when(F.col("text").rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), F.col("text").try_cast("double"))
+    known = F.when(F.abs(known) < 1e6, known)
     return (
         per_date.join(days, per_date["pickup_date"] == days["date"], "left")
         .groupBy((F.floor(known / 10) * 10).cast("int").alias("band_start"))

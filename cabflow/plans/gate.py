@@ -1,8 +1,8 @@
 """A quality gate for trip deliveries: publish good rows, or hold a delivery back.
 
-Every row of a feed goes to one of two tables under the output location,
-``state=published`` or ``state=quarantine``, each partitioned by delivery. One
-write fills both, so no row is in both or in neither.
+Every row of a feed is stored as published or as quarantined. Each delivery has one
+folder with both, sorted by state, and a write replaces the folder as a whole. So no
+row is in both states or in neither, also when a delivery comes again with other rows.
 """
 
 from __future__ import annotations
@@ -59,9 +59,9 @@ def gate_deliveries(
     most ``most_faulty_percent`` of its rows are faulty. Deliveries that the feed
     holds replace what an earlier run wrote of them; others stay. Returns the
     verdict on each delivery with ``published_rows``, counted in the published
-    table. Raises :class:`LoadVerificationError` if the two tables together don't
-    hold exactly a delivery's rows, as happens when a changed feed or limit turns
-    an earlier verdict around: such a run needs a new location.
+    table; a changed feed or limit may turn an earlier verdict around. Raises
+    :class:`LoadVerificationError` if what is stored of a delivery isn't exactly
+    its rows.
     """
     verdicts = materialize(judge_deliveries(feed, most_faulty_percent))
     accepted = broadcast_if_bounded(verdicts.select(F.col("delivered_at").alias("_delivery"), "accepted"))
@@ -72,10 +72,11 @@ def gate_deliveries(
     gated = gated.withColumn("state", F.when(F.size("reasons") == 0, PUBLISHED).otherwise(QUARANTINE))
     (
         gated.select(*feed.columns, "reasons", "state")
-        .hint("rebalance", "state", "delivered_at")
+        .hint("rebalance", "delivered_at")
+        .sortWithinPartitions("delivered_at", "state")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("state", "delivered_at")
+        .partitionBy("delivered_at")
         .parquet(output)
     )
     stored = [

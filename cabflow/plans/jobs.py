@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators import approx, models, quality, reports
+from cabflow.operators import approx, deliveries, flows, models, quality, reports
 from cabflow.operators.cleaning import clean_trips, clean_weather, rejected_trips
-from cabflow.operators.joins import attach_weather
+from cabflow.operators.joins import attach_last_known_weather, attach_weather
 from cabflow.operators.summary import daily_summary
 from cabflow.operators.summary import joined_row_count as count_joined_rows
 from cabflow.plans.etl import (
@@ -203,3 +203,33 @@ def trip_weather_etl(spark: SparkSession, source: str, output: str | None = None
     output = output or job_location(spark, "trip_weather_etl", source)
     back, _ = run_trip_weather_etl(spark, read_trips(spark, source), read_weather(spark, source), output)
     return back
+
+
+def trip_last_known_weather(spark: SparkSession, source: str) -> DataFrame:
+    """Every kept trip with the latest rain reading known on its day."""
+    return attach_last_known_weather(_kept(spark, source), _weather(spark, source))
+
+
+def zone_trips_under_way(spark: SparkSession, source: str) -> DataFrame:
+    """Trips under way per pickup zone, minute by minute."""
+    return flows.trips_under_way(_kept(spark, source))
+
+
+def route_demand_report(spark: SparkSession, source: str) -> DataFrame:
+    """Every pair of pickup and dropoff zone with its trips, busiest first."""
+    return flows.route_demand(_kept(spark, source))
+
+
+def revenue_subtotals(spark: SparkSession, source: str) -> DataFrame:
+    """Trips and revenue by date, borough and payment type with all subtotals."""
+    return flows.revenue_subtotals(_kept(spark, source), read_zones(spark, source))
+
+
+def zone_importance(spark: SparkSession, source: str) -> DataFrame:
+    """Zones ranked by the traffic that flows into them."""
+    return flows.zone_importance(_kept(spark, source), read_zones(spark, source))
+
+
+def delivery_overlap_report(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries of the trip feed that bring trips of earlier ones again."""
+    return deliveries.delivery_overlap(spark.read.parquet(f"{source}/trip_feed.parquet"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.sources.workspace import job_location
-from cabflow.streaming.current_values import read_current, store_current
 from cabflow.streaming.deliveries import FEED_FILE_GLOB
+from cabflow.streaming.ranged_store import IDS_PER_RANGE, merge_ranges, read_ranges
 from cabflow.streaming.trips import read_trip_stream, table_schema
 
 TRIP_RECORD_DDL = (
@@ -34,26 +34,29 @@ def trip_store_upsert(
     output: str | None = None,
     file_glob: str = FEED_FILE_GLOB,
     max_files_per_trigger: int | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Apply the deliveries not seen yet to the store and return all of it.
 
     A trip that is new is added, and one already stored gets the newer
-    delivery's record. Each batch of files is merged with the stored trips and
-    written as a whole beside them, so readers see the store before or after a
-    batch and a stopped run is simply repeated. Deliveries that share a batch cost
-    one rewrite of the store together. Nothing is cleaned or filtered.
+    delivery's record. Each batch of files is merged with the stored trips of the
+    same ranges of ids, which are written beside the old ones; other ranges stay as
+    they are. Readers see the store before or after a batch, and a stopped run is
+    simply repeated. Nothing is cleaned or filtered.
     """
     output = (output or job_location(spark, "trip_store_upsert", source)).rstrip("/")
     schema = table_schema(spark, TRIP_RECORD_DDL)
 
+    def merge(held: DataFrame, batch: DataFrame) -> DataFrame:
+        return newest_records(held.unionByName(batch.select(held.columns)))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        held = read_current(batch.sparkSession, f"{output}/trips", schema, before=batch_id)
-        store_current(newest_records(held.unionByName(batch.select(held.columns))), f"{output}/trips", batch_id)
+        merge_ranges(batch, batch_id, f"{output}/trips", schema, merge, ids_per_range)
 
     feed = read_trip_stream(spark, source, file_glob, max_files_per_trigger)
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output}/_checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
-    return read_current(spark, f"{output}/trips", schema)
+    return read_ranges(spark, f"{output}/trips", schema)
 
 
 # Equivalent SQL (DuckDB) over a ``trip_feed`` view.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabflow.operators import cleaning, models, quality, reports, summary
+from cabflow.operators import cleaning, deliveries, flows, joins, models, quality, reports, summary
 from cabflow.plans import jobs
 from cabflow.sources import tables
 from tests.conftest import duck
@@ -29,6 +29,11 @@ CASES = {
     "airfield_trip_share": reports.AIRFIELD_TRIP_SHARE_SQL,
     "tip_pattern_report": reports.TIP_PATTERN_SQL,
     "temperature_demand_report": reports.TEMPERATURE_DEMAND_SQL,
+    "trip_last_known_weather": joins.LAST_KNOWN_WEATHER_SQL,
+    "zone_trips_under_way": flows.TRIPS_UNDER_WAY_SQL,
+    "route_demand_report": flows.ROUTE_DEMAND_SQL,
+    "revenue_subtotals": flows.REVENUE_SUBTOTALS_SQL,
+    "delivery_overlap_report": deliveries.DELIVERY_OVERLAP_SQL,
     "precipitation_demand_fit": models.PRECIPITATION_DEMAND_FIT_SQL,
     "trip_quality_metrics": quality.TRIP_QUALITY_METRICS_SQL,
     "weather_quality_report": quality.WEATHER_QUALITY_SQL,
@@ -38,7 +43,7 @@ CASES = {
     "source_schema_check": tables.SOURCE_SCHEMA_CHECK_SQL,
 }
 
-ORDERED = {"daily_revenue_report", "bus_ranking_report", "summary_preview"}
+ORDERED = {"daily_revenue_report", "bus_ranking_report", "summary_preview", "route_demand_report"}
 
 
 @pytest.fixture(scope="module")
