@@ -9,8 +9,12 @@
 3. Inside a component all pairs are compared, without writing them out. Values
    of two signatures are compared 24 at a time, and a pair is dropped as soon as
    the probability that it reaches the threshold, given the agreement so far,
-   is below a tolerance. The rest are verified on their full 5-gram sets. A large
-   component is cut into blocks, and each pair of blocks is a group of its own.
+   is below a tolerance. The rest are verified on their full 5-gram sets.
+4. Components of more than 400 texts are mostly variants of one text. A centre is
+   made of the 5-grams that most of a sample have, and each text is known by its
+   differences from it. Texts close enough to the centre are linked whatever the
+   differences are; they are counted, not compared. Only texts further out are
+   compared, by the differences they share with others, which is exact as well.
 
 A pair at exactly 0.8 shares no band with probability 2e-6.
 """
@@ -18,24 +22,28 @@ A pair at exactly 0.8 shares no band with probability 2e-6.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import cache
 from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected_components
 from cabflow.llm.ids import clear_ids, fill_ids
 from cabflow.llm.words import mix, shingles, utf8
+from cabflow.operators.joins import broadcast_if_bounded
 from cabflow.sources.workspace import materialize
 
 THRESHOLD = 0.8
 BANDS, ROWS = 44, 6
 STEP = 24
 TOLERANCE = 1e-6
-BLOCK = 400
+SMALL = 400
+CENTRE_TEXTS = 32
+TEXTS_PER_BLOCK = 10_000
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -110,19 +118,17 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return connected_components(banded.join(shared, "band").select(F.col("first_id").alias("a"), "b"))
 
 
-def _compare_cell(threshold: float):
-    """Compare the texts of one block with each other or with those of another."""
+def _compare_small(threshold: float):
+    """Compare all texts of a component with each other."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
         grams = [shingles(text) for text in frame["text"]]
         signatures = np.array([signature(g) for g in grams])
-        block, ids = frame["block"].to_numpy(), frame["doc_id"].to_numpy()
-        alone = (frame["low"] == frame["high"]).to_numpy()[0]
+        ids = frame["doc_id"].to_numpy()
         links, root = np.zeros(len(frame), np.int64), np.arange(len(frame))
         for i in range(len(frame)):
-            later = np.arange(i + 1, len(frame))
-            found = linked(i, later if alone else later[block[later] != block[i]], signatures, grams, threshold)
+            found = linked(i, np.arange(i + 1, len(frame)), signatures, grams, threshold)
             if len(found):
                 links[i] += len(found)
                 links[found] += 1
@@ -133,6 +139,102 @@ def _compare_cell(threshold: float):
     return compare
 
 
+def _centre(frame: pd.DataFrame) -> pd.DataFrame:
+    """The 5-grams that at least half of some texts have."""
+    grams, count = np.unique(np.concatenate([shingles(text) for text in frame["text"]]), return_counts=True)
+    return pd.DataFrame({"of": frame["component"].iloc[:1], "centre": [grams[2 * count >= len(frame)].tobytes()]})
+
+
+def _differences(ratio: Fraction):
+    """Each text's differences from its centre, and how far out it is.
+
+    With s grams in a text, u grams of the centre c missing in it, and w differences
+    that texts i and j share, they have |c| - u_i - u_j + w grams in common. So their
+    Jaccard index is at least p/q exactly if 2 (p + q) w >= out_i + out_j, where
+    out = 2 p s + 2 (p + q) u - (p + q) |c|.
+    """
+    p, both = ratio.numerator, ratio.numerator + ratio.denominator
+
+    def differ(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out, different = [], []
+            for text, centre in zip(frame["text"], frame["centre"]):
+                own, centre = shingles(text), np.frombuffer(centre, np.uint64)
+                unlike = np.setxor1d(own, centre, assume_unique=True)
+                missing = (len(unlike) + len(centre) - len(own)) // 2
+                out.append(2 * p * len(own) + 2 * both * missing - both * len(centre))
+                different.append(unlike.tobytes())
+            yield pd.DataFrame({"component": frame["component"], "size": frame["size"], "doc_id": frame["doc_id"], "out": out, "different": different})
+
+    return differ
+
+
+def _surely_linked(texts: DataFrame) -> DataFrame:
+    """Links between texts that are close enough to their centre together, by counting."""
+    held = texts.groupBy("component", "out").agg(F.count("*").alias("n"))
+    # For each distance, how many texts are no further out than its opposite.
+    asked = held.select("component", (-F.col("out")).alias("at"), F.lit(0).alias("n"), F.col("out").alias("asked"))
+    marks = held.select("component", F.col("out").alias("at"), "n", F.lit(None).cast("long").alias("asked")).unionByName(asked)
+    order = Window.partitionBy("component").orderBy("at", F.col("asked").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    near = marks.withColumn("near", F.sum("n").over(order)).where("asked is not null").select("component", F.col("asked").alias("out"), "near")
+    inmost = texts.groupBy("component").agg(F.min(F.struct("out", "doc_id")).alias("inmost"))
+    joined = texts.join(broadcast_if_bounded(near), ["component", "out"]).join(broadcast_if_bounded(inmost), "component")
+    links = F.col("near") - (F.col("out") <= 0).cast("long")
+    root = F.when(links > 0, F.col("inmost.doc_id")).otherwise(F.col("doc_id"))
+    return joined.select("doc_id", links.alias("links"), root.alias("root"))
+
+
+def _compare_outer(ratio: Fraction):
+    """Find the links of texts further out, by the differences they share with a block of texts."""
+    unit = 2 * (ratio.numerator + ratio.denominator)
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, place = np.unique(frame["doc_id"].to_numpy(), return_inverse=True)
+        outer = frame["outer"].to_numpy()
+        out, different = frame["out"].to_numpy(), [np.frombuffer(x, np.uint64) for x in frame["different"]]
+        block = np.flatnonzero(~outer)
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        owner = np.repeat(np.arange(len(block)), [len(different[k]) for k in block])
+        values = np.concatenate([np.zeros(0, np.uint64), *[different[k] for k in block]])
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        for i in np.flatnonzero(outer):
+            first, last = np.searchsorted(values, different[i], "left"), np.searchsorted(values, different[i], "right")
+            n = last - first
+            at = np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())
+            together = out[i] + out[block]
+            found = (unit * np.bincount(owner[at], minlength=len(block)) >= together) & (together > 0) & (place[block] != place[i])
+            if found.any():
+                links[place[i]] += int(found.sum())
+                links[place[block[found & (out[block] <= 0)]]] += 1  # those further out count for themselves
+                joined = np.isin(root, root[np.append(place[block[found]], place[i])])
+                root[joined] = root[joined].min()
+        return pd.DataFrame({"doc_id": ids, "links": links, "root": ids[root]})
+
+    return compare
+
+
+def _compare_large(texts: DataFrame, threshold: float) -> DataFrame:
+    """Links and roots inside components of any size."""
+    ratio = Fraction(str(threshold))
+    place = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    sample = texts.select("component", "doc_id").withColumn("place", place).where(F.col("place") <= CENTRE_TEXTS)
+    sample = broadcast_if_bounded(sample.select(F.col("doc_id").alias("_id")))
+    centres = texts.join(sample, F.col("doc_id") == F.col("_id"), "left_semi").groupBy("component").applyInPandas(_centre, "of long, centre binary")
+    placed = texts.join(centres, F.col("component") == F.col("of"))
+    schema = "component long, size long, doc_id long, out long, different binary"
+    placed = materialize(placed.select("component", "size", "doc_id", "text", "centre").mapInPandas(_differences(ratio), schema))
+
+    blocks = F.ceil(F.col("size") / TEXTS_PER_BLOCK)
+    dealt = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    columns = ["component", "doc_id", "out", "different"]
+    outer = dealt.where("out > 0").select(*columns, F.lit(True).alias("outer"), F.col("block").alias("a"), F.col("other").alias("b"))
+    inner = dealt.select(*columns, F.lit(False).alias("outer"), F.col("other").alias("a"), F.col("block").alias("b"))
+    inner = inner.join(broadcast_if_bounded(outer.select("component", "a").distinct()), ["component", "a"], "left_semi").select(outer.columns)
+    found = outer.unionByName(inner).groupBy("component", "a", "b").applyInPandas(_compare_outer(ratio), "doc_id long, links long, root long")
+    return _surely_linked(placed).unionByName(found)
+
+
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The class of near-duplicates of each document.
 
@@ -143,7 +245,8 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
 
     A text of one to four words has one gram, all its words. Texts that are NULL
     or without words are never linked. Rows that share an id are compared by one
-    of their texts. Other columns are ignored. An empty table gives an empty result.
+    of their texts. Texts of any length are compared whole. Other columns are
+    ignored. An empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("text"))
     signed = materialize(clear_ids(fill_ids(texts).mapInPandas(_signed, "doc_id long, copy binary, bands array<long>")))
@@ -153,18 +256,16 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataF
     firsts = materialize(firsts)
     found = _candidates(firsts)
     members = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
-    blocks = F.ceil(F.col("size") / BLOCK)
-    members = (
-        members.join(members.groupBy("root").agg(F.count("*").alias("size")), "root")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("node", F.col("root").alias("component"), "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    compared = materialize(
-        texts.join(members, F.col("doc_id") == F.col("node"))
-        .groupBy("component", "low", "high")
-        .applyInPandas(_compare_cell(threshold), "doc_id long, links long, root long")
-    )
+    members = members.join(members.groupBy("root").agg(F.count("*").alias("size")), "root").select("node", F.col("root").alias("component"), "size")
+    members = materialize(members)
+    gathered = texts.join(members, F.col("doc_id") == F.col("node")).select("component", "size", "doc_id", "text")
+    crowded = not members.where(F.col("size") > SMALL).isEmpty()
+    gathered = materialize(gathered.dropDuplicates(["doc_id"])) if crowded else gathered
+    small = gathered.where(F.col("size") <= SMALL).groupBy("component")
+    compared = small.applyInPandas(_compare_small(threshold), "doc_id long, links long, root long")
+    if crowded:
+        compared = compared.unionByName(_compare_large(gathered.where(F.col("size") > SMALL), threshold))
+    compared = materialize(compared)
     classes = connected_components(compared.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
     known = (

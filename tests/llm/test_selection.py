@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from cabflow.llm import near
 from cabflow.llm.components import connected_components
 from cabflow.llm.exact import drop_exact_duplicates, exact_duplicates
 from cabflow.llm.mixing import mix_sources, take_mix
@@ -58,7 +59,10 @@ def _grams(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_have_every_link(documents, texts):
+@pytest.mark.parametrize("small, block", [(400, 400), (1, 400), (1, 3)])
+def test_near_duplicates_have_every_link(documents, texts, monkeypatch, small, block):
+    monkeypatch.setattr(near, "SMALL", small)
+    monkeypatch.setattr(near, "TEXTS_PER_BLOCK", block)
     sets = [_grams(t) for t in texts]
     group = list(range(len(texts)))
     links = [set() for _ in texts]
@@ -72,6 +76,23 @@ def test_near_duplicates_have_every_link(documents, texts):
     assert drop_near_duplicates(documents).count() == len(set(group))
 
 
+def test_links_in_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(near, "SMALL", 50)
+    monkeypatch.setattr(near, "TEXTS_PER_BLOCK", 70)
+    # Made-up variants of one text with 0 to 12 words changed, some in the same places.
+    rng = random.Random(8)
+    base, rows = _words(rng, 150), []
+    for i in range(200):
+        words = list(base)
+        for k in rng.sample(range(150), rng.randint(0, 4)) + rng.choice([[], list(range(20, 28))]):
+            words[k] = f"new{k}-{rng.randint(0, 1)}"
+        rows.append((i, " ".join(words)))
+    sets = [_grams(text) for _, text in rows]
+    links = [len({frozenset(b) for b in sets if len(a & b) / len(a | b) >= 0.8} - {frozenset(a)}) for a in sets]
+    got = {r.doc_id: r.links for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(links)) and 50 < max(links) < 199
+
+
 def test_pruning_keeps_pairs_that_may_still_reach_the_threshold():
     needed = least_agreement(0.8)
     assert list(needed) == sorted(needed) and all(0 < m < 0.8 * 24 * (k + 1) for k, m in enumerate(needed))
