@@ -5,7 +5,9 @@ copies. The whole part is taken as it is. The fraction is a probability, and
 these are rounded in pairs: words move at random from one document of a pair to
 the other until one of them is a full copy or none, and the other goes on to
 the next pair. No words are gained or lost on the way, so a source ends within
-one document of its target, while each document keeps its own probability.
+one document of its target, while each document keeps its own probability. That
+document may be a long one, so a few others of the source are turned around to settle
+the difference, longest first.
 
 Documents are rounded in blocks of about 64. Each block leaves one document
 undecided; those are rounded in blocks again, and so on up a tree, so a source
@@ -19,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.words import word_count
+from cabflow.operators.joins import broadcast_if_bounded
 from cabflow.sources.workspace import materialize
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2.0
 BLOCK = 64
+SETTLING = 1_000  # documents of a source that may be turned around
 SOURCES_TO_BROADCAST = 10_000
 
 
@@ -88,15 +92,41 @@ def _round_blocks(items: DataFrame, level: int) -> DataFrame:
     return materialize(blocks.select("source", "blocks", "block", folded).select("source", "blocks", "block", "folded.*"))
 
 
+def _settle(rounded: DataFrame, targets: DataFrame) -> DataFrame:
+    """Turn documents around where that brings their source nearer to its target.
+
+    About ``SETTLING`` documents of each source are tried, chosen by a hash of the id.
+    """
+    copies = F.col("whole") + F.col("part")
+    taken = rounded.groupBy(F.col("source").alias("of")).agg(F.sum(copies * F.col("size")).alias("taken"))
+    left = targets.join(taken, F.col("of").eqNullSafe(F.col("source"))).select("of", (F.col("target") - F.col("taken")).alias("left"), "documents")
+    left = broadcast_if_bounded(materialize(left), SOURCES_TO_BROADCAST)
+    known = rounded.join(left, F.col("of").eqNullSafe(F.col("source")))
+    tried = F.col("open") & (F.pmod(F.xxhash64("doc_id", F.lit("settle")), F.ceil(F.col("documents") / SETTLING)) == 0)
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("size")).alias("rank"), "doc_id", "size", "whole", "part")))
+
+    def turn(state: Column, item: Column) -> Column:
+        change = F.when(item["part"] > 0, item["size"]).otherwise(-item["size"])
+        better = F.abs(state["left"] + change) < F.abs(state["left"])
+        turned = F.when(better, item.withField("part", 1 - item["part"])).otherwise(item)
+        return F.struct((state["left"] + F.when(better, change).otherwise(0.0)).alias("left"), F.concat(state["done"], F.array(turned)).alias("done"))
+
+    sources = known.where(tried).groupBy("source").agg(ordered.alias("items"), F.first("left").alias("left"))
+    start = F.struct("left", F.slice("items", 1, 0).alias("done"))
+    settled = sources.select("source", F.explode(F.aggregate("items", start, turn)["done"]).alias("x"))
+    columns = ["source", "doc_id", "size", "whole", "part"]
+    return known.where(~tried).select(*columns).unionByName(settled.select("source", "x.doc_id", "x.size", "x.whole", "x.part"))
+
+
 def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """How many copies of each document the mix takes.
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``. Returns these with
     ``source_size``, ``target`` and ``copies`` (0 to 2), one row per input row.
-    Documents of size 0 get the whole part of their expected copies. The last
-    open document of a source goes to the nearer side. NULL sources form one
-    source; repeated rows are separate documents. An empty table gives an empty
-    result.
+    Documents of size 0 get the whole part of their expected copies. A source with
+    short documents ends nearer to its target than the shortest of them is long.
+    NULL sources form one source; repeated rows are separate documents. Texts of any
+    length are taken whole or not. An empty table gives an empty result.
     """
     sizes = materialize(sizes.select("doc_id", "source", F.col("size").cast("long").alias("size")))
     targets = materialize(source_targets(sizes, weights, share))
@@ -111,12 +141,12 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: flo
         F.pmod(F.xxhash64("doc_id", "size"), blocks).alias("block"),
     )
     whole = (F.col("part") <= 0) | (F.col("size") <= 0)
-    decided = [items.where(whole).select("source", "doc_id", "size", "whole", F.lit(0.0).alias("part"))]
+    decided = [items.where(whole).select("source", "doc_id", "size", "whole", F.lit(0.0).alias("part"), F.lit(False).alias("open"))]
     items, level, most = items.where(~whole), 1, -(-largest // BLOCK)
     while True:
         rounded = _round_blocks(items, level)
         done = rounded.select("source", F.explode("done").alias("x"))
-        decided.append(done.select("source", "x.doc_id", "x.size", "x.whole", "x.part"))
+        decided.append(done.select("source", "x.doc_id", "x.size", "x.whole", "x.part", F.lit(True).alias("open")))
         left = rounded.select("source", "blocks", "block", "open.*")
         if most <= 1:
             break
@@ -125,10 +155,11 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: flo
             "doc_id", "source", "size", "whole", "part",
             F.ceil(F.col("blocks") / BLOCK).alias("blocks"), F.floor(F.col("block") / BLOCK).alias("block"),
         )
-    decided.append(left.select("source", "doc_id", "size", "whole", F.round("part").alias("part")))
+    decided.append(left.select("source", "doc_id", "size", "whole", F.round("part").alias("part"), F.lit(True).alias("open")))
     result = decided[0]
     for part in decided[1:]:
         result = result.unionByName(part)
+    result = _settle(result, targets)
     totals = targets.select(F.col("source").alias("of"), "source_size", "target")
     return result.join(totals, F.col("of").eqNullSafe(F.col("source"))).select(
         "doc_id", "source", F.col("size").cast("long").alias("size"), "source_size", "target",

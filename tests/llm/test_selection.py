@@ -10,7 +10,7 @@ import pytest
 from cabflow.llm import near
 from cabflow.llm.components import connected_components
 from cabflow.llm.exact import drop_exact_duplicates, exact_duplicates
-from cabflow.llm.mixing import mix_sources, take_mix
+from cabflow.llm.mixing import document_sizes, mix_sources, take_mix
 from cabflow.llm.near import drop_near_duplicates, least_agreement, near_duplicates
 from cabflow.llm.substrings import remove_repeats
 
@@ -128,12 +128,39 @@ def test_mix_meets_targets_and_repeats(spark):
         own = [r for r in got if r.source == source]
         assert {r.source_size for r in own} == {sum(s for _, x, s in rows if x == source)}
         targets[source] = own[0].target
-        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 90
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 2
         assert own[0].target <= 2 * own[0].source_size and max(r.copies for r in own) <= 2
     assert abs(sum(targets.values()) - 1.5 * total) < 1e-6
     assert sorted(got, key=lambda r: r.doc_id) == sorted(mix_sources(sizes.repartition(7)).collect(), key=lambda r: r.doc_id)
 
 
+def _targets(sizes, weights=(5, 2, 1), share=1.5):
+    """Targets by handing out what is left until no source is above twice its size."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full = set()
+    while True:
+        left = share * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        level = left / sum(weight[s] for s in order if s not in full)
+        over = {s for s in order if s not in full and level * weight[s] > 2 * sizes[s]}
+        if not over:
+            return {s: 2 * sizes[s] if s in full else level * weight[s] for s in order}
+        full |= over
+
+
+def test_given_sources_end_near_their_targets(spark, sf01):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet")
+    got = mix_sources(document_sizes(documents)).collect()
+    sizes = {}
+    for row in got:
+        sizes[row.source] = sizes.get(row.source, 0) + row.size
+    for source, target in _targets(sizes).items():
+        own = [r for r in got if r.source == source]
+        taken = sum(r.copies * r.size for r in own)
+        assert own[0].target == pytest.approx(target) and 0 <= min(r.copies for r in own) <= max(r.copies for r in own) <= 2
+        assert abs(taken - target) <= 0.01 * target
+
+
 def test_empty_tables_and_missing_ids(spark, documents):
     empty = documents.limit(0)
     for operator in (exact_duplicates, drop_exact_duplicates, near_duplicates, drop_near_duplicates, remove_repeats, take_mix):
