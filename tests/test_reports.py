@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from cabflow.operators import reports
 from cabflow.operators.cleaning import clean_trips, clean_weather
 from cabflow.operators.summary import daily_summary
 from cabflow.sources.tables import read_trips, read_weather, read_zones
+from tests.builders import trips
 from tests.conftest import duck
 from tests.oracle import assert_same_rows
 
@@ -68,3 +71,10 @@ def test_hourly_profile(inputs):
 def test_zone_daily_trips(inputs):
     kept, weather, summary, zones, con = inputs
     assert_same_rows(_rows(reports.zone_daily_trips(kept, zones)), con.sql(reports.ZONE_DAILY_TRIPS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("text, band", [("99999999999", None), ("9" * 400, None), ("-0.5", -10), ("39.9", 30), (" 39", None)])
+def test_temperature_bands_of_odd_readings(spark, text, band):
+    days = spark.createDataFrame([(datetime.date(2016, 3, 1), text)], "date date, average_temperature string")
+    got = reports.temperature_demand_report(clean_trips(trips(spark, dict(trip_id=1))), days).collect()
+    assert [tuple(r) for r in got] == [(band, 1, 1, 1.0)]
