@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,11 @@ IDS_PER_RANGE = 5_000_000
 _PLACES = T.StructType([T.StructField("id_range", T.LongType()), T.StructField("place", T.IntegerType())])
 
 
+def range_of_ids(ids_per_range: int = IDS_PER_RANGE) -> Column:
+    """The range that a row's ``trip_id`` falls into."""
+    return F.floor(F.coalesce("trip_id", F.lit(0)) / ids_per_range)
+
+
 def _read_places(spark: SparkSession, path: str, schema: T.StructType, places: dict[int, int]) -> DataFrame:
     if not places:
         return spark.createDataFrame([], schema)
@@ -36,14 +41,14 @@ def read_ranges(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def merge_ranges(
     batch: DataFrame, batch_id: int, path: str, schema: T.StructType, merge: Callable[[DataFrame, DataFrame], DataFrame],
     ids_per_range: int = IDS_PER_RANGE,
-) -> None:
-    """Replace the ranges that ``batch`` has ids of by ``merge(stored rows, batch)``.
+) -> DataFrame:
+    """Replace the ranges that ``batch`` has ids of by ``merge(stored rows, batch)``, and return their rows.
 
     Both have a ``trip_id``, by which rows are merged: the result for an id may
     depend on that id's rows only.
     """
     spark = batch.sparkSession
-    id_range = F.floor(F.coalesce("trip_id", F.lit(0)) / ids_per_range)
+    id_range = range_of_ids(ids_per_range)
     places = dict(map(tuple, read_current(spark, f"{path}/places", _PLACES, before=batch_id).collect()))
     touched = [row[0] for row in batch.select(id_range.alias("id_range")).distinct().collect()]
     held = _read_places(spark, path, schema, {r: places[r] for r in touched if r in places})
@@ -54,3 +59,4 @@ def merge_ranges(
         writer = merged.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("id_range", "place").parquet(f"{path}/rows")
     store_current(spark.createDataFrame(sorted((places | new).items()), _PLACES), f"{path}/places", batch_id)
+    return _read_places(spark, path, schema, new)

@@ -10,6 +10,7 @@ from cabflow.operators.deliveries import RECORD_VERSIONS_SQL, records_as_of
 from cabflow.plans.gate import DELIVERY_GATE_SQL, PUBLISHED, QUARANTINE, delivery_quality_gate, gate_deliveries, read_gated
 from cabflow.streaming.alarms import OVERDUE_DELIVERY_SQL, overdue_delivery_alarm
 from cabflow.streaming.history import trip_record_history
+from cabflow.streaming.live_figures import LIVE_FIGURES_SQL, delivery_to_daily_figures
 from cabflow.streaming.trip_store import CURRENT_TRIPS_SQL, TRIP_RECORD_DDL, trip_store_upsert
 from tests.conftest import duck
 from tests.oracle import assert_same_rows
@@ -138,3 +139,31 @@ def test_alarms_over_deliveries_that_come_in_pieces(spark, scratch):
 
     assert deliver(1, 4, 8, 9) == [(4, 2), (9, 4)]
     assert deliver(20, 21) == [(4, 2), (9, 4), (21, 6)]
+
+
+def test_live_figures_match_sql(spark, odd, sf001, scratch):
+    for name, folder in (("odd", odd), ("given", sf001)):
+        expected = duck(folder).sql(LIVE_FIGURES_SQL).fetchall()
+        for _ in range(2):  # a second run finds nothing new
+            got = delivery_to_daily_figures(spark, folder, f"{scratch}/{name}", ids_per_range=100)
+            assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_live_figures_follow_each_delivery(spark, scratch):
+    source, output = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+
+    def deliver(name, *rows):
+        _feed(spark, rows).coalesce(1).write.parquet(f"{source}/trip_feed_{name}.parquet")
+        got = delivery_to_daily_figures(spark, source, output, ids_per_range=10).collect()
+        return {r.pickup_date.day: (r.trips, r.revenue, r.avg_fare, r.avg_trip_duration) for r in got}
+
+    first = [(i, 2, *GOOD) for i in range(20)]
+    assert deliver("a", *first) == {1: (20, 240.0, 10.0, 10.0)}
+    # Trip 3 was on another day; trip 4 comes with a fault and keeps its earlier record.
+    moved = (3, 3, "2016-03-02 08:00:00", "2016-03-02 08:30:00", 1.0, 20.0, None)
+    later = [moved, (4, 3, None, *GOOD[1:]), *[(i, 3, *GOOD) for i in range(30, 38)]]
+    after = {1: (27, 324.0, 10.0, 10.0), 2: (1, None, 20.0, 30.0)}
+    assert deliver("b", *later) == after
+    # Two faulty rows of ten are too many, and an old delivery sent again changes nothing.
+    assert deliver("c", *[(i, 4, None, *GOOD[1:]) for i in (50, 51)], *[(i, 4, *GOOD) for i in range(52, 60)]) == after
+    assert deliver("a_again", *first) == after
