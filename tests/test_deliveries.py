@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime
 import glob
 import os
+from unittest import mock
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from cabflow.operators.deliveries import RECORD_VERSIONS_SQL, records_as_of
 from cabflow.plans.gate import DELIVERY_GATE_SQL, PUBLISHED, QUARANTINE, delivery_quality_gate, gate_deliveries, read_gated
+from cabflow.streaming import live_figures
 from cabflow.streaming.alarms import OVERDUE_DELIVERY_SQL, overdue_delivery_alarm
 from cabflow.streaming.history import trip_record_history
 from cabflow.streaming.live_figures import LIVE_FIGURES_SQL, delivery_to_daily_figures
@@ -167,3 +172,25 @@ def test_live_figures_follow_each_delivery(spark, scratch):
     # Two faulty rows of ten are too many, and an old delivery sent again changes nothing.
     assert deliver("c", *[(i, 4, None, *GOOD[1:]) for i in (50, 51)], *[(i, 4, *GOOD) for i in range(52, 60)]) == after
     assert deliver("a_again", *first) == after
+
+
+def test_live_figures_after_a_stopped_run(spark, scratch):
+    source, output = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+
+    def deliver(name, *rows):
+        _feed(spark, rows).coalesce(1).write.parquet(f"{source}/trip_feed_{name}.parquet")
+
+    def figures():
+        return {r.pickup_date.day: r.trips for r in delivery_to_daily_figures(spark, source, output, ids_per_range=10).collect()}
+
+    deliver("a", (1, 2, None, *GOOD[1:]))
+    assert figures() == {}
+    deliver("b", (1, 3, *GOOD), (2, 3, *GOOD), (12, 3, *GOOD))
+    assert figures() == {1: 3}
+    deliver("c", (2, 4, "2016-03-02 08:00:00", *GOOD[1:]), (3, 4, *GOOD))
+    # The trips are stored, but the run stops before it publishes the figures.
+    with mock.patch.object(live_figures, "store_current", side_effect=InterruptedError), pytest.raises(StreamingQueryException):
+        figures()
+    assert {r.pickup_date.day: r.trips for r in live_figures.read_daily_figures(spark, output).collect()} == {1: 3}
+    for _ in range(2):
+        assert figures() == {1: 3, 2: 1}
