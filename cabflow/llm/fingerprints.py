@@ -12,7 +12,6 @@ fingerprints are compared by the Jaccard index of their sets.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -170,47 +169,6 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     return clear_ids(fill_ids(with_next(documents)).mapInPandas(compare, schema))
 
 
-def _spot_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "spots": [spots(text).astype(np.int64) for text in frame["text"]]})
-
-
-def similar_documents(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Links between documents whose fingerprints have a likeness of at least ``threshold``.
-
-    Returns ``a``, ``b`` and ``likeness``. Documents with equal fingerprints are
-    linked to the smallest id among them, which alone is compared with others.
-
-    Sets are partitioned by size so that sets that can be similar are in the same
-    or in neighbouring partitions. Two such sets share one of their rarest
-    spots, so only pairs that do are compared. Rows without an id and empty texts
-    have no links. The threshold is above 0 and at most 1.
-    """
-    texts = documents.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialize(texts.mapInPandas(_spot_sets, "doc_id long, spots array<long>"))
-    firsts = materialize(sets.groupBy("spots").agg(F.min("doc_id").alias("id")))
-    copies = sets.join(firsts, "spots").where("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"), F.lit(1.0).alias("likeness"))
-
-    size = F.size("spots")
-    single = firsts.select("id", size.alias("size"), F.explode("spots").alias("spot"))
-    ranked = single.join(single.groupBy("spot").agg(F.count("*").alias("n")), "spot").groupBy("id", "size")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("ranked"))
-    # A little is taken off, so that rounding never loses a pair at the threshold.
-    rarest = F.slice("ranked", 1, (F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1).cast("int"))
-    part = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
-    keys = materialize(ranked.select("id", "size", part.alias("part"), F.explode(rarest.getField("spot")).alias("spot")))
-    small = keys.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "spot", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
-    large = keys.select(F.col("id").alias("b"), F.col("size").alias("size_b"), "spot", "part")
-    ordered = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
-    pairs = small.join(large, ["part", "spot"]).where(ordered & (F.col("size_a") >= F.col("size_b") * threshold - 1e-6)).select("a", "b").distinct()
-    pairs = pairs.join(firsts.select(F.col("id").alias("a"), F.col("spots").alias("spots_a")), "a")
-    pairs = pairs.join(firsts.select(F.col("id").alias("b"), F.col("spots").alias("spots_b")), "b")
-    common = F.size(F.array_intersect("spots_a", "spots_b"))
-    index = common / (F.size("spots_a") + F.size("spots_b") - common)
-    links = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), index.alias("likeness"))
-    return links.where(F.col("likeness") >= threshold).unionByName(copies.distinct())
-
-
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited copy and the next document."""
     return compare_with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet"))

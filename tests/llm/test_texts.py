@@ -89,22 +89,6 @@ def test_fingerprints_across_ranges(spark, documents, monkeypatch):
     assert fingerprints.compare_with_edits(documents.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_similar_documents_are_all_pairs_above_the_threshold(spark, documents, threshold):
-    rows = [(i, r.text) for i, r in enumerate(documents.orderBy("doc_id").limit(100).collect()) if r.text]
-    rows += [(1000 + i, fingerprints.edit(text, "other words")) for i, text in rows[:20]] + [(2000 + i, text) for i, text in rows[:5]]
-    sets = {i: fingerprints.spots(text) for i, text in rows}
-    first = {}
-    for i in sorted(sets):
-        first.setdefault(sets[i].tobytes(), i)
-    expected = {(first[s.tobytes()], i) for i, s in sets.items() if first[s.tobytes()] != i}
-    ids = sorted(first.values())
-    expected |= {(a, b) for a in ids for b in ids if a < b and fingerprints.likeness(sets[a], sets[b]) >= threshold}
-    found = fingerprints.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), threshold).collect()
-    assert len(found) == len(expected) >= 5 and {(r.a, r.b) for r in found} == expected
-    assert all(math.isclose(r.likeness, fingerprints.likeness(sets[r.a], sets[r.b])) for r in found)
-
-
 def test_every_word_of_a_text_without_common_words_counts():
     words = [f"slovo{i}" for i in range(200)]
     whole = fingerprints.spots(" ".join(words))
