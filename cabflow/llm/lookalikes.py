@@ -11,7 +11,8 @@ their Jaccard index:
 3. Sets that share an early spot are compared with one of them, the centre. Those
    alike join its class, so that a group of near copies costs one comparison each.
 4. Pairs of different classes that still share an early spot are compared last. A
-   pair that shares too few early spots to be alike is dropped unseen.
+   pair is dropped unseen if it shares too few early spots to be alike, or if too many
+   spots of one set occur in no other.
 """
 
 from __future__ import annotations
@@ -56,47 +57,61 @@ def _rest(size: Column, threshold: float) -> Column:
     return F.ceil(size * threshold - ROUNDING) - 1
 
 
+def _together(threshold: float) -> Column:
+    """How many spots two sets must share for their likeness to reach the threshold."""
+    return (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - ROUNDING
+
+
 def _early_spots(sets: DataFrame, threshold: float) -> DataFrame:
-    """A row for each early spot that several sets have, in each partition where the set meets others."""
+    """A row for each early spot that several sets have, in each partition where the set meets others.
+
+    ``most`` is how many spots of the set occur in others at all.
+    """
     single = sets.select("id", F.explode("spots").alias("spot"))
     repeated = single.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
     ranked = single.join(repeated, "spot").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("ranked"))
     ranked = ranked.join(sets.select("id", F.size("spots").alias("size")), "id")
     early = F.size("ranked") - _rest(F.col("size"), threshold)
     part = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
-    early = ranked.where(early > 0).select("id", "size", part.alias("own"), F.explode(F.slice("ranked", 1, early.cast("int")).getField("spot")).alias("spot"))
+    early = ranked.where(early > 0).select(
+        "id", "size", F.size("ranked").alias("most"), part.alias("own"),
+        F.explode(F.slice("ranked", 1, early.cast("int")).getField("spot")).alias("spot"),
+    )
     return early.withColumn("part", F.explode(F.array("own", F.col("own") + 1))).withColumn("guest", F.col("part") > F.col("own")).drop("own")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those pairs, given once for each early spot they share, whose likeness reaches the threshold."""
-    together = (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - ROUNDING
+    together = _together(threshold)
     pairs = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("early"))
-    pairs = pairs.where(F.least("size_a", "size_b") >= together).where(F.col("early") + F.greatest(_rest(F.col("size_a"), threshold), _rest(F.col("size_b"), threshold)) >= together)
+    pairs = pairs.where(F.col("early") + F.greatest(_rest(F.col("size_a"), threshold), _rest(F.col("size_b"), threshold)) >= together)
     pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("spots").alias("spots_a")), "a")
     pairs = pairs.join(sets.select(F.col("id").alias("b"), F.col("spots").alias("spots_b")), "b")
     return pairs.where(F.size(F.array_intersect("spots_a", "spots_b")) >= together).select("a", "b")
 
 
-def _with_centres(early: DataFrame, turn: int) -> DataFrame:
+def _with_centres(early: DataFrame, turn: int, threshold: float) -> DataFrame:
     """Pairs of sets and the centre of each early spot they have. Each turn has other centres."""
-    centre = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size", "class", "guest")).alias("centre")
+    centre = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size", "most", "class", "guest")).alias("centre")
     met = early.join(early.groupBy("part", "spot").agg(centre), ["part", "spot"]).where("class <> centre.class and not (guest and centre.guest)")
-    own, other = F.struct("id", "size"), F.struct(F.col("centre.id").alias("id"), F.col("centre.size").alias("size"))
+    own, other = F.struct("id", "size", "most"), F.struct(*[F.col(f"centre.{c}").alias(c) for c in ("id", "size", "most")])
     pairs = met.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"))
+    pairs = pairs.select(*[F.col(f"{x}.{c}").alias(f"{c}_{x}") for x in "ab" for c in ("id", "size", "most")])
+    return pairs.withColumnsRenamed({"id_a": "a", "id_b": "b"}).where(F.least("most_a", "most_b") >= _together(threshold))
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select("part", "spot", *[F.col(c).alias(f"{c}_{name}") for c in ("class", "size", "guest")], F.col("id").alias(name))
+    return rows.select("part", "spot", *[F.col(c).alias(f"{c}_{name}") for c in ("class", "size", "most", "guest")], F.col("id").alias(name))
 
 
-def _between_classes(early: DataFrame) -> DataFrame:
-    """Pairs of sets of different classes, once for each early spot they share."""
-    classes = early.select("part", "spot", F.col("class").alias("class_a")).distinct()
-    meeting = classes.join(classes.withColumnRenamed("class_a", "class_b"), ["part", "spot"]).where("class_a < class_b")
+def _between_classes(early: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets of different classes that may be alike, once for each early spot they share."""
+    enough = F.least("most_a", "most_b") >= _together(threshold)
+    classes = early.groupBy("part", "spot", "class").agg(F.min("size").alias("size"), F.max("most").alias("most"))
+    a, b = (classes.withColumnsRenamed({c: f"{c}_{x}" for c in ("class", "size", "most")}) for x in "ab")
+    meeting = a.join(b, ["part", "spot"]).where("class_a < class_b").where(enough).select("part", "spot", "class_a", "class_b")
     pairs = _side(early, "a").join(meeting, ["part", "spot", "class_a"]).join(_side(early, "b"), ["part", "spot", "class_b"])
-    return pairs.where("not (guest_a and guest_b)")  # two guests meet in their own partition
+    return pairs.where("not (guest_a and guest_b)").where(enough)  # two guests meet in their own partition
 
 
 def similar_documents(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,11 +131,11 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
     early = materialize(_early_spots(sets, threshold))
     classed, found = early.withColumn("class", F.col("id")), None
     for turn in range(TURNS):
-        alike = materialize(_alike(_with_centres(classed, turn), sets, threshold))
+        alike = materialize(_alike(_with_centres(classed, turn, threshold), sets, threshold))
         found = alike if found is None else found.unionByName(alike)
         classes = connected_components(found)
         classed = early.join(classes, F.col("id") == F.col("node"), "left").withColumn("class", F.coalesce("root", "id")).drop("node", "root")
-    found = found.unionByName(_alike(_between_classes(classed), sets, threshold))
+    found = found.unionByName(_alike(_between_classes(classed, threshold), sets, threshold))
     classes = connected_components(links.unionByName(found))
     return ids.join(classes, F.col("id") == F.col("node"), "left").select(F.col("id").alias("doc_id"), F.coalesce("root", "id").alias("class_id"))
 
