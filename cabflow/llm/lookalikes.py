@@ -122,7 +122,8 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD) -> Dat
     ``threshold`` connects it to. The threshold is above 0 and at most 1.
 
     Documents whose text is NULL or empty, and rows without an id, are alone in
-    their class. Rows that share an id are in one class. Texts of any length are read
+    their class. Rows that share an id are in one class and are compared with others
+    by one of their texts, or by copies of any. Texts of any length are read
     whole. Other columns are ignored. An empty table gives an empty result.
     """
     ids = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
