@@ -13,6 +13,9 @@ their Jaccard index:
 4. Pairs of different classes that still share an early spot are compared last. A
    pair is dropped unseen if it shares too few early spots to be alike, or if too many
    spots of one set occur in no other.
+
+Spark takes an array for one element when it estimates a table's size, so it would
+broadcast sets that don't fit the driver. Joins with spots are therefore merge joins.
 """
 
 from __future__ import annotations
@@ -69,7 +72,7 @@ def _early_spots(sets: DataFrame, threshold: float) -> DataFrame:
     """
     single = sets.select("id", F.explode("spots").alias("spot"))
     repeated = single.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = single.join(repeated, "spot").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("ranked"))
+    ranked = single.join(repeated.hint("merge"), "spot").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("ranked"))
     ranked = ranked.join(sets.select("id", F.size("spots").alias("size")), "id")
     early = F.size("ranked") - _rest(F.col("size"), threshold)
     part = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
@@ -85,8 +88,8 @@ def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     together = _together(threshold)
     pairs = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("early"))
     pairs = pairs.where(F.col("early") + F.greatest(_rest(F.col("size_a"), threshold), _rest(F.col("size_b"), threshold)) >= together)
-    pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("spots").alias("spots_a")), "a")
-    pairs = pairs.join(sets.select(F.col("id").alias("b"), F.col("spots").alias("spots_b")), "b")
+    pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("spots").alias("spots_a")).hint("merge"), "a")
+    pairs = pairs.join(sets.select(F.col("id").alias("b"), F.col("spots").alias("spots_b")).hint("merge"), "b")
     return pairs.where(F.size(F.array_intersect("spots_a", "spots_b")) >= together).select("a", "b")
 
 

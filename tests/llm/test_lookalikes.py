@@ -55,3 +55,15 @@ def test_shared_and_missing_ids_and_empty_tables(spark):
     got = sorted(map(tuple, lookalikes.similar_documents(table).collect()), key=str)
     assert got == sorted([(None, None)] * 2 + [(7, 3)] * 3 + [(9, 3), (3, 3)], key=str)
     assert lookalikes.similar_documents(table.limit(0)).count() == 0
+
+
+def test_spots_are_not_broadcast(spark, scratch):
+    """Texts of made-up words, two of each, whose spots take more than a broadcast may."""
+    words = "transform(sequence(1, 4000), i -> pmod(hash(id div 2, i), 1000))"
+    spark.range(600).selectExpr("id AS doc_id", f"concat_ws(' ', {words}, id) AS text").write.parquet(f"{scratch}/texts")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "32m")
+    try:
+        got = lookalikes.similar_documents(spark.read.parquet(f"{scratch}/texts")).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(map(tuple, got)) == [(i, i - i % 2) for i in range(600)]
