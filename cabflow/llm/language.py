@@ -29,6 +29,7 @@ from cabflow.llm.words import utf8
 TEXTS_PER_LANGUAGE = 300
 MOST_LANGUAGES = 200
 LEAST_CONTEXT = 3
+TELLING_CHARS = 200
 CHUNK = 1 << 20
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE r'\p{L}'"
@@ -101,6 +102,12 @@ def code_lengths(trees: ContextTrees, text: bytes) -> np.ndarray:
     return total
 
 
+def predict(trees: ContextTrees, text: bytes) -> tuple[str, float]:
+    """The language that codes a text in the fewest bits, and its probability."""
+    bits = code_lengths(trees, text)
+    return trees.languages[int(bits.argmin())], float(1 / np.exp2(np.maximum(bits.min() - bits, -1000)).sum())
+
+
 def sample_texts(documents: DataFrame, usable: Column, most: int = TEXTS_PER_LANGUAGE) -> dict[str, list[bytes]]:
     """At most ``most`` texts of each language among the usable rows, chosen by a hash of the id.
 
@@ -129,16 +136,8 @@ def identify(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trees = shared.value
         for frame in frames:
-            names, scores = [], []
-            for text in frame["text"]:
-                if text is None or not trees.languages:
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                bits = code_lengths(trees, text)
-                names.append(trees.languages[int(bits.argmin())])
-                scores.append(float(1 / np.exp2(np.maximum(bits.min() - bits, -1000)).sum()))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names, "score": scores})
+            found = [(UNDETERMINED, 0.0) if text is None or not trees.languages else predict(trees, text) for text in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
 
     text = F.expr(f"CASE WHEN {HAS_LETTER} THEN CAST(text AS BINARY) END").alias("text")
     return clear_ids(fill_ids(documents.select("doc_id", text)).mapInPandas(score, "doc_id long, lang_pred string, score double"))
@@ -150,20 +149,26 @@ def learn_languages(documents: DataFrame) -> ContextTrees:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose text has a language, with the prediction where ``lang`` is missing.
+    """The documents whose text has a language, with that language in ``lang``.
 
-    Texts that are NULL or have no letter are dropped. If no document names a
-    language to learn, none can be judged and all stay. Rows that share an id get
-    one language. An empty table gives an empty result.
+    The text decides, whatever ``lang`` said before. Two kinds of documents keep the
+    language they came with: those of fewer than ``TELLING_CHARS`` characters, which
+    say too little, and those in a language that wasn't learned. Texts that are NULL or
+    have no letter are dropped. If no document names a language to learn, none can
+    be judged and all stay. An empty table gives an empty result.
     """
     trees = learn_languages(documents)
     if not trees.languages:
         return documents
-    found = identify(documents.where("lang is null"), trees).where(F.col("lang_pred") != UNDETERMINED)
-    found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.min("lang_pred").alias("_lang"))
-    written = documents.where(HAS_LETTER)
-    filled = written.where("lang is null").join(found, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("lang", F.col("_lang"))
-    return written.where("lang is not null").unionByName(filled.select(documents.columns))
+    shared = documents.sparkSession.sparkContext.broadcast(trees)
+
+    @F.pandas_udf("string")
+    def predicted(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else predict(shared.value, text)[0] for text in texts], dtype=object)
+
+    telling = F.col("lang").isNull() | (F.col("lang").isin(trees.languages) & (F.length("text") >= TELLING_CHARS))
+    found = predicted(F.when(telling, F.col("text").cast("binary")))
+    return documents.where(HAS_LETTER).withColumn("lang", F.coalesce(found, "lang"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

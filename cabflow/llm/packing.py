@@ -81,31 +81,36 @@ def batches_of_chars(texts: list[str], most: int = BATCH_CHARS) -> Iterator[slic
         yield slice(start, len(texts))
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, apart: str | None = None) -> DataFrame:
     """The token ids of each document, cut into pieces of at most ``length``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before
     it), ``length`` and ``ids`` (little-endian unsigned 32-bit). Id 0 ends every
     document; NULL and empty texts have nothing else. Of a longer document only
-    the first piece may be shorter than ``length``.
+    the first piece may be shorter than ``length``. The string column ``apart``, if
+    given, follows ``doc_id``.
     """
 
+    kept = [apart] if apart else []
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenize = byte_tokenizer(tokenizer_path)
         for frame in frames:
             texts = frame["text"].tolist()
             for part in batches_of_chars(texts):
                 rows = []
-                for doc_id, ids in zip(frame["doc_id"].iloc[part], map(tokenize, texts[part])):
+                documents = frame[["doc_id", *kept]].iloc[part].itertuples(index=False, name=None)
+                for document, ids in zip(documents, map(tokenize, texts[part])):
                     ids += END_OF_DOCUMENT
                     n = len(ids) // 4
                     starts = [0, *range(n % length or length, n, length)]
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                        rows.append((doc_id, k, a, b - a, ids[4 * a : 4 * b]))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                        rows.append((*document, k, a, b - a, ids[4 * a : 4 * b]))
+                yield pd.DataFrame(rows, columns=["doc_id", *kept, "piece", "start", "length", "ids"])
 
-    texts = fill_ids(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    return clear_ids(texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary"))
+    texts = fill_ids(documents.select("doc_id", *kept, F.coalesce("text", F.lit("")).alias("text")))
+    schema = ", ".join(["doc_id long", *(f"`{c}` string" for c in kept), "piece int, start long, length long, ids binary"])
+    return clear_ids(texts.mapInPandas(cut, schema))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -168,10 +173,11 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
             return bins
 
 
-def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, apart: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``length``.
 
-    The pieces of a sequence follow each other from offset 0 without gaps.
+    The pieces of a sequence follow each other from offset 0 without gaps. They have
+    the same value in the column ``apart``, if it is given; NULL counts as a value.
     Repeated rows are separate pieces. An empty table gives an empty result.
     """
     pieces = materialize(pieces)
@@ -180,7 +186,13 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     def pack_group(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("row", ignore_index=True)
         lengths = frame["length"].to_numpy()
-        frame["bin"] = local_search(lengths, best_fit(lengths, length), length)
+        kinds = pd.factorize(frame[apart], use_na_sentinel=False)[0] if apart else np.zeros(len(frame), np.int64)
+        bins, used = np.empty(len(frame), np.int64), 0
+        for kind in range(kinds.max() + 1):
+            own = np.flatnonzero(kinds == kind)
+            bins[own] = used + local_search(lengths[own], best_fit(lengths[own], length), length)
+            used = bins[own].max() + 1
+        frame["bin"] = bins
         frame["sequence_id"] = frame["bin"] * groups + frame["part"]
         frame["offset"] = frame.groupby("bin")["length"].cumsum() - frame["length"]
         return frame[columns]
@@ -192,10 +204,14 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     return dealt.groupBy("part").applyInPandas(pack_group, schema)
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The place of every piece of every document, with a checksum of its ids."""
-    pieces = token_pieces(documents, tokenizer_path, length).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return clear_ids(pack(fill_ids(pieces), length))
+def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, apart: str | None = None) -> DataFrame:
+    """The place of every piece of every document, with a checksum of its ids.
+
+    Documents that differ in the string column ``apart``, if it is given, don't share
+    a sequence.
+    """
+    pieces = token_pieces(documents, tokenizer_path, length, apart).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return clear_ids(pack(fill_ids(pieces), length, apart))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Turn a table of documents into packed training sequences.
 
 Documents without a language go first, then exact copies, then near copies; the
-rest is mixed to the sources' target weights and packed. Each stage takes the
+rest is mixed to the sources' target weights and packed. The language found in the
+first stage decides which documents may share a sequence in the last. Each stage takes the
 documents that the stage before it kept. All stages but the last return the
 columns of the documents, so a caller can store and reread their output.
 
@@ -24,7 +25,7 @@ from cabflow.sources.workspace import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is missing or has no letter, and name the language of the others where it is missing."""
+    """Drop documents whose text is missing or has no letter, and name the language of the others by their text."""
     return keep_identified(docs)
 
 
@@ -44,8 +45,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of a document its place in a sequence of 2,048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Give each piece of a document its place in a sequence of 2,048 tokens, all in one language."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), apart="lang")
 
 
 STAGES = [

@@ -52,3 +52,11 @@ def test_every_stage_takes_effect(spark, folder):
 def test_run_gives_the_last_stage(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} <= {*range(10, 120), *range(200, 210)} and packed.count() > 120
+
+
+def test_sequences_hold_one_language(spark, folder):
+    """Documents 201 to 209 with odd ids are German, though their ``lang`` says English."""
+    languages = {}
+    for r in corpus_pipeline.run(spark, folder).collect():
+        languages.setdefault(r.sequence_id, set()).add((r.lang, ["en", "de"][r.doc_id % 2]))
+    assert set(map(frozenset, languages.values())) == {frozenset([("en", "en")]), frozenset([("de", "de")])}
